@@ -21,6 +21,11 @@ def is_blank(text: ColumnOrName) -> Column:
     return F.coalesce(F.trim(text) == "", F.lit(True))
 
 
+def named_struct(**fields: object) -> Column:
+    """A struct of columns or plain values."""
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+
 def evaluated_once(expensive: Column) -> Column:
     """The same value, for use in a `select`, shielded from being copied into later filters.
 

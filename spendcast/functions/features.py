@@ -5,8 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendcast.functions.numbers import finite
-from spendcast.schemas import FEATURES, WHOLE_NUMBER_FEATURES
+from spendcast.functions.numbers import finite, is_finite
+from spendcast.schemas import FEATURES, TARGET, WHOLE_NUMBER_FEATURES
 
 
 def stored_feature(name: str) -> Column:
@@ -19,6 +19,16 @@ def stored_features(names: Iterable[str] = FEATURES) -> list[Column]:
     return [stored_feature(name) for name in names]
 
 
+def finite_features(names: Iterable[str] = FEATURES) -> list[Column]:
+    """Each feature as a double under its own name, with NaN and infinities as null."""
+    return [stored_feature(name).cast("double").alias(name) for name in names]
+
+
+def has_label() -> Column:
+    """Whether a training row has a finite target."""
+    return is_finite(TARGET)
+
+
 def feature_array(names: Iterable[str] = FEATURES) -> Column:
     """The feature columns as one array of doubles, the form that models take."""
     return F.array(*names).cast("array<double>")

@@ -27,6 +27,12 @@ def add_months(day: date, months: int) -> date:
     return day.replace(year=year, month=month + 1, day=min(day.day, calendar.monthrange(year, month + 1)[1]))
 
 
+def month_starts(first: date, last: date) -> list[date]:
+    """The first day of every month from that of `first` to that of `last`."""
+    count = (last.year - first.year) * 12 + last.month - first.month + 1
+    return [add_months(first.replace(day=1), offset) for offset in range(count)]
+
+
 def instant(moment: date) -> Column:
     """A zone-free timestamp literal; `lit` would read the value in the machine's zone."""
     return F.expr(f"TIMESTAMP_NTZ '{as_datetime(moment).isoformat()}'")

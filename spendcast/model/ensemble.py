@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from spendcast.functions.features import feature_array
 from spendcast.model import tree_walk
 from spendcast.model.scaler import Scaler
-from spendcast.schemas import TABLES
-from spendcast.sources.tables import read_table, small_frame
+from spendcast.schemas import FEATURES, TABLES
+from spendcast.sources import folders
+from spendcast.sources.tables import read_table, small_frame, write_table
 
 cloudpickle.register_pickle_by_value(tree_walk)
 
+_SAVED = "ensemble"
+
 
 class Node(NamedTuple):
     """A leaf, or a split that sends scaled values below `threshold` from node k to 2k + 1 and others to 2k + 2."""
@@ -55,9 +58,14 @@ class ValueModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ValueModel":
         """The model that `save` wrote."""
-        (row,) = read_table(spark, path, "model_versions").toArrow().to_pylist()
+        (row,) = read_table(spark, f"{path}/{_SAVED}", "model_versions").toArrow().to_pylist()
         return cls.from_row(row)
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether `save` wrote a model at a path."""
+        return not folders.is_file(spark, path) and folders.exists(spark, f"{path}/{_SAVED}")
+
     def to_row(self) -> dict:
         """The model's part of a registry row."""
         return {
@@ -70,7 +78,7 @@ class ValueModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write trees, scaler and training error as one row, so that they cannot get out of step."""
-        small_frame(spark, [self.to_row()], TABLES["model_versions"]).write.mode("overwrite").parquet(path)
+        write_table(small_frame(spark, [self.to_row()], TABLES["model_versions"]), f"{path}/{_SAVED}")
 
     @property
     def tree_count(self) -> int:
@@ -88,24 +96,37 @@ class ValueModel:
         """
         stages, width = self._stages, len(self.scaler.features)
 
-        def predict_batch(raw, *shifts):
-            *_, predictions = stages(raw, sum(tree_walk.to_matrix(shift, width) for shift in shifts))
+        def predict_batch(*arrays):
+            *_, predictions = stages(*(tree_walk.to_matrix(array, width) for array in arrays))
             return pa.array(predictions)
 
         features = feature_array(self.scaler.features) if features is None else features
         return F.arrow_udf(predict_batch, "double")(features, *([] if noise is None else [noise]))
 
+    def predict_with_each_zeroed(self) -> Column:
+        """An array of predictions for the row's feature columns, the k-th with the k-th feature set to 0."""
+        stages, width = self._stages, len(self.scaler.features)
+
+        def predict_batch(features):
+            raw, variants = tree_walk.to_matrix(features, width), []
+            for zeroed in np.eye(width, dtype=bool):
+                *_, predictions = stages(np.where(zeroed[:, None], 0.0, raw))
+                variants.append(predictions)
+            offsets = np.arange(len(features) + 1, dtype=np.int32) * width
+            return pa.ListArray.from_arrays(offsets, np.column_stack(variants).ravel())
+
+        return F.arrow_udf(predict_batch, "array<double>")(feature_array(self.scaler.features))
+
     @cached_property
     def _stages(self):
-        """A function from a batch of feature arrays to its staged predictions, holding only NumPy data."""
+        """A function from a matrix of unscaled features to its staged predictions, holding only NumPy data."""
         means, scales = np.array(self.scaler.means, dtype=np.float64), np.array(self.scaler.scales, dtype=np.float64)
         base_score = self.base_score
         by_tree = groupby(sorted(self.nodes, key=lambda node: node.tree), key=lambda node: node.tree)
         trees = [_nest({node.node: node for node in nodes}, self.scaler.features) for _, nodes in by_tree]
 
         def stages(raw, shift=0):
-            scaled = tree_walk.scale(tree_walk.to_matrix(raw, len(means)), means, scales)
-            return tree_walk.staged_predictions(scaled + shift, base_score, trees)
+            return tree_walk.staged_predictions(tree_walk.scale(raw, means, scales) + shift, base_score, trees)
 
         return stages
 
@@ -121,9 +142,9 @@ def staged_errors(rows: DataFrame, models: Sequence[ValueModel], target: str) ->
         row_count, errors = 0, dict.fromkeys(stages_by_version, 0.0)
         for batch in batches:
             row_count += batch.num_rows
-            actual = batch["actual"].to_numpy()
+            raw, actual = tree_walk.to_matrix(batch["features"], len(FEATURES)), batch["actual"].to_numpy()
             for version, stages in stages_by_version.items():
-                errors[version] += np.array([np.square(actual - staged).sum() for staged in stages(batch["features"])])
+                errors[version] += np.array([np.square(actual - staged).sum() for staged in stages(raw)])
         if row_count:
             for version, sums in errors.items():
                 yield pa.RecordBatch.from_pylist([{"model_version": version, "row_count": row_count, "errors": sums}])

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendcast.functions.features import finite_features
 from spendcast.functions.numbers import finite
 from spendcast.operators.reshape import summarize_features
 from spendcast.schemas import FEATURES
@@ -43,9 +44,9 @@ class Scaler:
         return cls(*(tuple(entry[field] for entry in ordered) for field in ("feature", "mean", "scale")))
 
     def entries(self) -> list[dict]:
-        """The form in which the registry stores a scaler."""
+        """The form in which the registry stores a scaler. No tree splits on a feature without a mean, so 0 will do."""
         return [
-            {"feature": feature, "mean": mean, "scale": scale}
+            {"feature": feature, "mean": mean or 0.0, "scale": scale}
             for feature, mean, scale in zip(self.features, self.means, self.scales, strict=True)
         ]
 
@@ -59,9 +60,8 @@ class Scaler:
 
 def feature_statistics(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """One row per feature: the columns of `STATISTICS`, and its `least` and `greatest` finite value."""
-    values = rows.select(*(finite(name).cast("double").alias(name) for name in features))
     summary = summarize_features(
-        values,
+        rows.select(*finite_features(features)),
         [],
         features,
         lambda name: {

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcast.functions.columns import ColumnOrName, as_column
+from spendcast.functions.columns import ColumnOrName, as_column, holds
 from spendcast.operators.ranking import average_rank, score_ladder
+from spendcast.operators.skew import broadcast_if_small
+from spendcast.session import checkpoint
 
 # A total this small beside its terms is zero but for floating-point rounding.
 _CANCELLED = 1e-14
+_GINI_BINS = 2**9
 
 
 def squared_error(actual: ColumnOrName, prediction: ColumnOrName) -> Column:
@@ -58,3 +61,32 @@ def prediction_metrics(scored: DataFrame, groups: Sequence[str], actual: str, pr
         F.sqrt(F.sum("error") / count).alias("rmse"),
         gini().alias("gini"),
     )
+
+
+def approximate_gini(scored: DataFrame, groups: Sequence[str], actual: str, prediction: str) -> DataFrame:
+    """Per group: `row_count`, the summed `actual`, and `gini` to within 0.003 * sum(|y|) / |sum(y)|.
+
+    A quantile sketch cuts each group into narrow bins whose rows are treated as tied. A prediction that equals an
+    edge gets a bin of its own, so heavy ties cost no accuracy. Only sketches and bin sums are shuffled.
+    """
+    rows = checkpoint(scored.select(F.struct(*groups).alias("_group"), actual, prediction))
+    shares = F.expr(f"array({', '.join(f'{edge / _GINI_BINS}D' for edge in range(1, _GINI_BINS))})")
+    edges = rows.groupBy("_group").agg(F.percentile_approx(prediction, shares).alias("_edges"))
+
+    # Binary search for the number of edges below the prediction.
+    located, below = rows.join(broadcast_if_small(edges), "_group").withColumn("_below", F.lit(0)), F.col("_below")
+    step = _GINI_BINS
+    while step := step // 2:
+        skips = F.get("_edges", below + (step - 1)) < F.col(prediction)
+        located = located.withColumn("_below", F.when(skips, below + step).otherwise(below))
+    on_edge = holds(F.get("_edges", below) == F.col(prediction))
+
+    bins = located.groupBy("_group", (2 * below + on_edge.cast("int")).alias("_bin")).agg(
+        F.count("*").alias("row_count"), F.sum(actual).alias("actual"), F.sum(F.abs(actual)).alias("magnitude")
+    )
+    totals = (
+        with_bin_ranks(bins, ["_group"], F.desc("_bin"))
+        .groupBy("_group")
+        .agg(gini().alias("gini"), F.sum("row_count").alias("row_count"), F.sum("actual").alias("actual"))
+    )
+    return totals.select("_group.*", "row_count", "actual", "gini")

@@ -59,6 +59,17 @@ def score_ladder(rows: DataFrame, groups: Sequence[str], score: str, **sums: Col
     return ranked.withColumnRenamed("_rows_total", "group_size").drop("_rows_through")
 
 
+def quantile_edges(rows: DataFrame, groups: Sequence[str], value: str, bins: int) -> DataFrame:
+    """Per group, `edges`: for k from 1 to bins - 1, the exact ceil(k * n / bins)-th smallest of its n values."""
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).count()
+    ladder = with_running_totals(counts, groups, [value], count="count")
+    through, total = F.col("count_through"), F.col("count_total")
+    edges_below = floor_div((through - F.col("count")) * bins, total)
+    edges_here = F.least(floor_div(through * bins, total), F.lit(bins - 1)) - edges_below
+    on_edge = ladder.where(edges_here > 0).withColumn("_edges", F.array_repeat(value, edges_here.cast("int")))
+    return on_edge.groupBy(*groups).agg(F.sort_array(F.flatten(F.collect_list("_edges"))).alias("edges"))
+
+
 def average_rank(last_position: Column, tied_rows: Column) -> Column:
     """The mean position of `tied_rows` neighbours that end at `last_position`."""
     return last_position - (tied_rows - 1) / 2

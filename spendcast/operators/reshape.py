@@ -1,11 +1,17 @@
 """Between wide rows, with a column per feature or attribute, and long rows, with one per name."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def stacked(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, with null in the columns that a table lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def one_row_each(label: str, value: str, columns: Mapping[object, Column]) -> Column:
     """A generator for `select` that emits a (`label`, `value`) row for each entry of `columns`."""
     cells = [cell for name, column in columns.items() for cell in (F.lit(name), column)]
@@ -24,3 +30,10 @@ def summarize_features(
         for feature in features
     ]
     return rows.groupBy(*groups).agg(F.array(*summaries).alias("_summaries")).select(*groups, F.inline("_summaries"))
+
+
+def with_overall(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    """Add aggregates over all rows to each row. `rows` is computed twice, so it should be cheap or checkpointed."""
+    summary = rows.agg(*(column.alias(name) for name, column in aggregates.items()))
+    figures = summary.first()
+    return rows.withColumns({field.name: F.lit(figures[field.name]).cast(field.dataType) for field in summary.schema})

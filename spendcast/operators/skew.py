@@ -47,8 +47,18 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     execution needs in order to split a skewed join.
     """
     summary = checkpoint(summary)
-    size = summary.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(summary) if (size or 0) <= MAX_BROADCAST_BYTES else summary
+    return F.broadcast(summary) if _fits_broadcast(summary) else summary
+
+
+def without_known_keys(new: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `new`, which holds each key once, whose key is not in the much larger table `known`.
+
+    A plain anti join would shuffle `known`. Here it is only scanned, as long as `new` is small enough to broadcast.
+    """
+    new = checkpoint(new)
+    wanted = new.select(*keys)
+    found = known.select(*keys).join(F.broadcast(wanted) if _fits_broadcast(wanted) else wanted, list(keys), "left_semi")
+    return new.join(found, list(keys), "left_anti")
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
@@ -58,3 +68,8 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
     in_chunk = F.least(F.col(count) - F.col("_done"), F.lit(_COPIES_PER_TASK))
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), in_chunk))).drop(count, "_done", "_copy")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.errors import MissingInput
 
+_MAX_CONCURRENT_ACTIONS = 6
+
 
 def build_session(app_name: str = "spendcast", settings: dict[str, str] | None = None) -> SparkSession:
     """A session in UTC with adaptive execution. Master, memory and partitions are left to spark-submit."""
@@ -41,6 +46,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def run_side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Submit independent Spark actions together, so that one's idle cores serve the others. Returns their results."""
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,15 +1,15 @@
 """The JSON-lines and CSV files exchanged with other teams: requests, scores, training files, lists and reports."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from spendcast.errors import MissingInput
 from spendcast.schemas import FEATURES, TABLES, TARGET
 from spendcast.sources import folders
-from spendcast.sources.tables import read_table, small_frame
+from spendcast.sources.tables import read_table
 
 # How columns are spelled in exchanged files.
 EXCHANGE_NAMES = {
@@ -63,7 +63,9 @@ def read_training_file(spark: SparkSession, path: str) -> DataFrame:
     return rows.withColumns(filled).select(*declared.names)
 
 
-def write_scores(scored: DataFrame, path: str, prediction: str = "clv_prediction", *partition_by: str) -> None:
+def write_scores(
+    scored: DataFrame, path: str, prediction: str = "clv_prediction", partition_by: Sequence[str] = ()
+) -> None:
     """Replace a score set: one JSON line with CustomerID and CLV_Prediction per row."""
     lines = scored.select("customer_id", F.col(prediction).alias("clv_prediction"), *partition_by)
     writer = lines.withColumnsRenamed(EXCHANGE_NAMES).write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -94,14 +96,14 @@ def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
     writer.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def write_report(spark: SparkSession, report: Mapping, schema: str, path: str) -> None:
-    """Replace a report: a folder with one JSON document."""
-    small_frame(spark, [report], schema).write.mode("overwrite").json(path, ignoreNullFields=False)
+def write_report(report: DataFrame, path: str) -> None:
+    """Replace a report: a folder with one JSON document per row, in which undefined figures appear as null."""
+    report.write.mode("overwrite").json(path, ignoreNullFields=False)
 
 
-def read_report(spark: SparkSession, path: str, schema: str) -> Row:
-    """The document that `write_report` wrote."""
-    return spark.read.json(path, schema, mode="FAILFAST").first()
+def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The documents that `write_report` wrote. Absent members are null."""
+    return spark.read.json(path, schema, mode="FAILFAST")
 
 
 def _format_of(name: str) -> str | None:

@@ -1,6 +1,6 @@
 """Looking at folders through Hadoop's file system layer. Nothing here removes anything."""
 
-from collections.abc import Callable
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file."""
+    files, location = _resolve(spark, path)
+    return files.exists(location) and files.getFileStatus(location).isFile()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without the hidden ones that Spark skips; none if it does not exist."""
     files, location = _resolve(spark, folder)
@@ -39,6 +45,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, and the folders above it, unless it exists."""
+    files, location = _resolve(spark, path)
+    files.createNewFile(location)
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a folder has the marker that Spark, or `mark_finished`, leaves after a complete write."""
     return exists(spark, f"{folder}/{_FINISHED}")
@@ -46,8 +58,7 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Leave the marker of a complete write in a folder."""
-    files, location = _resolve(spark, f"{folder}/{_FINISHED}")
-    files.createNewFile(location)
+    touch(spark, f"{folder}/{_FINISHED}")
 
 
 def finished_children(spark: SparkSession, folder: str) -> list[str]:
@@ -55,12 +66,10 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in children(spark, folder) if is_finished(spark, f"{folder}/{name}")]
 
 
-def run_once(spark: SparkSession, output: str, step: str, work: Callable[[], object]) -> None:
-    """Do one step of a restartable job, unless an earlier attempt with the same `output` finished it."""
-    marker = f"{output}/_steps/{step}"
-    if not is_finished(spark, marker):
-        work()
-        mark_finished(spark, marker)
+def last_finished_child(spark: SparkSession, folder: str) -> list[str]:
+    """The last of `finished_children`, if there is one, without checking those before it."""
+    newest_first = (name for name in reversed(children(spark, folder)) if is_finished(spark, f"{folder}/{name}"))
+    return list(islice(newest_first, 1))
 
 
 def _resolve(spark: SparkSession, path: str):

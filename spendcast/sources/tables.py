@@ -1,6 +1,6 @@
 """Parquet tables with declared schemas."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +29,12 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def read_output(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A job's Parquet output; empty if nothing has been written there yet."""
-    if not folders.exists(spark, path):
-        return small_frame(spark, [], schema)
-    return spark.read.schema(schema).parquet(path)
+    return read_folders(spark, [path] if folders.exists(spark, path) else [], schema)
+
+
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    """Any number of Parquet folders, even none, as one table."""
+    return spark.read.schema(schema).parquet(*paths) if paths else small_frame(spark, [], schema)
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from spendcast.operators.newest import newest_per_key
 from spendcast.sources import folders
-from spendcast.sources.tables import small_frame
+from spendcast.sources.tables import read_folders
 
 _FULL, _CHANGES = "full", "changes"
 _MAX_CHANGE_FOLDERS = 100
@@ -41,10 +41,8 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The table as of the last finished write."""
         live = self._live()
-        if not live:
-            return small_frame(self.spark, [], self.schema)
         stored = self._stored(live)
-        return (stored if len(live) == 1 else self._winners(stored)).drop("_write_no")
+        return (self._winners(stored) if len(live) > 1 else stored).drop("_write_no")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update `rows`, which hold each key once: all of them or, after a stop, none."""
@@ -78,7 +76,7 @@ class KeyedTable:
         return sum(changes) >= full or len(changes) >= _MAX_CHANGE_FOLDERS
 
     def _stored(self, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, _write_no int").parquet(*paths)
+        return read_folders(self.spark, paths, f"{self.schema}, _write_no int")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return newest_per_key(rows, self.keys, [*self.newest_by, "_write_no"])
@@ -106,9 +104,7 @@ class BlockTable:
         """The table, or some of its blocks, as of the last finished write."""
         copies = self._copies()
         paths = [copies[block][-1] for block in (copies if blocks is None else blocks) if block in copies]
-        if not paths:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return read_folders(self.spark, paths, self.schema)
 
     def replace_blocks(self, rows: DataFrame) -> None:
         """Replace every block that the `block` column of `rows` names."""
