@@ -111,6 +111,10 @@ EXACT_COUNTRY_GINI = f"""
     NATURAL JOIN (SELECT run_date, run_kind, country, {_EXACT_SUM}::DOUBLE AS total_spend, sum(abs(y)) AS magnitude
                   FROM located GROUP BY ALL)"""
 
+SORTED_FEATURE_VALUES = f"""
+    SELECT event_time::DATE AS event_date, feature, list(value ORDER BY value) AS ordered
+    FROM {cells("feature_snapshots")} WHERE value IS NOT NULL GROUP BY ALL"""
+
 EXACT_TRAILING_ACTIVITY = """
     SELECT event_date, width_days, count(*) AS event_count, count(DISTINCT customer_id) AS active_customers,
            count(DISTINCT session_id) AS session_count

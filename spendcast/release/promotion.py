@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.model.registry import PRODUCTION, READY_FOR_CANARY, Registry
-from spendcast.release.contest import Contest
 from spendcast.session import checkpoint, new_run_folder
 from spendcast.sources.exchange import write_scores
 from spendcast.sources.tables import table_path
@@ -19,16 +18,18 @@ def run_promotion(
     The stage moves are one write. Promoting the version that is in production already changes nothing.
     """
     versions = Registry.open(spark, registry)
-    contest = Contest.of(versions, version, READY_FOR_CANARY)
-    versions.move(contest.challenger.version, PRODUCTION, archive_others=True)
+    old = versions.in_stage(PRODUCTION) if PRODUCTION in versions.stages().values() else None
+    versions.move(versions.pick(version, READY_FOR_CANARY).version, PRODUCTION, archive_others=True)
+    new = Registry.open(spark, registry).in_stage(PRODUCTION)
 
-    models = {"old": contest.champion, "new": Registry.open(spark, registry).in_stage(PRODUCTION)}
-    customers = read_serving_features(spark, store).where("readable")
+    customers, features = read_serving_features(spark, store).where("readable"), F.col("features")
     scored = checkpoint(
         customers.select(
             "customer_id",
-            *(F.lit(model.version).cast("bigint").alias(f"{age}_version") for age, model in models.items()),
-            *(model.predict(F.col("features")).alias(f"{age}_prediction") for age, model in models.items()),
+            F.lit(old and old.version).cast("bigint").alias("old_version"),
+            F.lit(new.version).cast("bigint").alias("new_version"),
+            (old.predict(features) if old else F.lit(None).cast("double")).alias("old_prediction"),
+            new.predict(features).alias("new_prediction"),
         )
     )
     write_scores(scored, output, "new_prediction")

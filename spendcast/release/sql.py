@@ -25,6 +25,12 @@ SHADOW_OUTCOME = f"""
     FROM (SELECT count(*) AS scored_lines, avg(a.p) AS champion_mean, avg(b.p) AS challenger_mean
           FROM {REQUESTS} JOIN {_BY_PRODUCTION} a USING (customer_id) JOIN {_BY_STAGING} b USING (customer_id))"""
 
+# The A/B test's members without their group, which is drawn at random.
+EXPERIMENT_SCORES = f"""
+    SELECT customer_id, a.p AS champion_prediction, b.p AS challenger_prediction
+    FROM {ACTIVE_CUSTOMERS}
+    LEFT JOIN {_BY_PRODUCTION} a USING (customer_id) LEFT JOIN {_BY_CANARY} b USING (customer_id)"""
+
 CAMPAIGN_LISTS = f"""
     SELECT segment, customer_id, row_number() OVER (PARTITION BY segment ORDER BY p DESC, customer_id) AS list_position,
            p AS clv_prediction

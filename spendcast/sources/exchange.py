@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from spendcast.errors import MissingInput
-from spendcast.schemas import FEATURES, TABLES, TARGET
+from spendcast.schemas import FEATURES, TARGET
 from spendcast.sources import folders
-from spendcast.sources.tables import read_table
+from spendcast.sources.tables import declared_columns, read_table
 
 # How columns are spelled in exchanged files.
 EXCHANGE_NAMES = {
@@ -29,6 +29,8 @@ _SUFFIX_FORMATS = {"parquet": "parquet", "csv": "csv", "json": "json", "jsonl":
 
 def file_format(spark: SparkSession, path: str, *accepted: str) -> str:
     """The format at a path, told from its name or that of a file inside. Any other than `accepted` is refused."""
+    if not folders.exists(spark, path):
+        raise MissingInput(f"there is nothing at {path}")
     found = _format_of(path.rstrip("/").rpartition("/")[2]) or _format_of(folders.first_file(spark, path) or "")
     if found not in accepted:
         raise MissingInput(f"expected {' or '.join(accepted)} files at {path}")
@@ -50,17 +52,16 @@ def read_training_file(spark: SparkSession, path: str) -> DataFrame:
     """Labelled feature rows from Parquet, or from CSV whose header names the columns in any order."""
     if file_format(spark, path, "csv", "parquet") == "parquet":
         return read_table(spark, path, "labelled_features")
-    declared = StructType.fromDDL(TABLES["labelled_features"])
-    types = {field.name: field.dataType for field in declared}
     header = spark.read.csv(path, header=True).columns
-    schema = StructType([StructField(name, types.get(OWN_NAMES.get(name, name), StringType())) for name in header])
-    options = {"header": True, "enforceSchema": False, "nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
-    rows = spark.read.csv(path, schema, mode="FAILFAST", **options).withColumnsRenamed(OWN_NAMES)
+    as_text = StructType([StructField(name, StringType()) for name in header])
+    rows = spark.read.csv(path, as_text, header=True, enforceSchema=False, mode="FAILFAST").withColumnsRenamed(OWN_NAMES)
     if lacking := [name for name in (*FEATURES, TARGET) if name not in rows.columns]:
         raise MissingInput(f"the training file at {path} lacks {', '.join(lacking)}")
     optional = {"row_id": F.monotonically_increasing_id(), "customer_id": F.lit(None), "event_time": F.lit(None)}
-    filled = {name: value.cast(types[name]) for name, value in optional.items() if name not in rows.columns}
-    return rows.withColumns(filled).select(*declared.names)
+    filled = {name: value for name, value in optional.items() if name not in rows.columns}
+    # Other tools write counts as 3.0 once a column has gaps, and spell NaN and infinity in ways that only a cast knows.
+    numeric = rows.withColumns(filled | {name: F.col(name).cast("double") for name in FEATURES})
+    return numeric.select(*declared_columns("labelled_features"))
 
 
 def write_scores(
@@ -87,7 +88,7 @@ def read_score_log(spark: SparkSession, path: str) -> DataFrame:
         return read_table(spark, path, "prediction_log")
     schema = f"{_SCORE_LINE}, run_date date, run_kind string, model_version bigint"
     scores = spark.read.json(path, schema, mode="FAILFAST").withColumnsRenamed(OWN_NAMES)
-    return scores.fillna({"run_kind": "production"}).select(*StructType.fromDDL(TABLES["prediction_log"]).names)
+    return scores.fillna({"run_kind": "production"}).select(*declared_columns("prediction_log"))
 
 
 def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:

@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +28,11 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def declared_columns(table: str) -> list[Column]:
+    """A table's columns cast to their declared types, for rows from a source with looser ones."""
+    return [F.col(field.name).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(TABLES[table])]
+
+
 def read_output(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A job's Parquet output; empty if nothing has been written there yet."""
     return read_folders(spark, [path] if folders.exists(spark, path) else [], schema)

@@ -25,13 +25,13 @@ _ALERTS = "event_date date, feature string, row_count bigint, psi double, alert
 
 
 def run_store_stream(
-    spark: SparkSession, *, source: str, store: str, progress: str, continuous: bool = False
+    spark: SparkSession, *, source: str, target: str, progress: str, continuous: bool = False
 ) -> DataFrame:
-    """Append text records to <store>/record_history by event date, and keep each customer's current one.
+    """Append text records to <target>/record_history by event date, and keep each customer's current one.
 
     Both writes can be repeated without effect, so a batch that stopped between them is mended by its replay.
     """
-    history, online = f"{store}/record_history", current_records_table(spark, store)
+    history, online = f"{target}/record_history", current_records_table(spark, target)
 
     def write(records: DataFrame, batch_no: int) -> None:
         filed = records.withColumns({"event_date": day_of("event_time"), "batch": F.lit(batch_no)})
@@ -92,7 +92,7 @@ def run_drift_stream(
 def stream_online_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's current text record after all writes have streamed in, and the size of their history."""
     source, run = table_path(data_dir, "feature_records"), new_run_folder(spark, "record-stream")
-    return run_store_stream(spark, source=source, store=f"{run}/store", progress=f"{run}/progress")
+    return run_store_stream(spark, source=source, target=f"{run}/store", progress=f"{run}/progress")
 
 
 def stream_score_feature_updates(spark: SparkSession, data_dir: str) -> DataFrame:
