@@ -11,6 +11,7 @@ from spendcast.features.customers import with_site_features
 from spendcast.features.purchases import WINDOW_DAYS, purchase_feature_columns
 from spendcast.features.site import SITE_WINDOW, known_events, site_features
 from spendcast.features.windows import purchase_ledger
+from spendcast.functions.columns import array_literal
 from spendcast.functions.times import day_of, during, instant, month_starts
 from spendcast.schemas import FEATURES
 from spendcast.session import new_run_folder
@@ -87,9 +88,9 @@ def _purchase_features(lines: DataFrame, days: Sequence[date]) -> DataFrame:
 
 def _site_features(events: DataFrame, days: Sequence[date]) -> DataFrame:
     relevant = known_events(events).where(during("event_timestamp", min(days) - SITE_WINDOW, max(days)))
-    age = F.datediff("as_of", day_of("event_timestamp"))
-    return site_features(relevant.withColumn("as_of", _each(days)).where(age.between(1, SITE_WINDOW.days)), _KEYS)
+    copies = relevant.withColumn("event_date", day_of("event_timestamp")).withColumn("as_of", _each(days))
+    return site_features(copies.where(F.datediff("as_of", "event_date").between(1, SITE_WINDOW.days)), _KEYS)
 
 
 def _each(days: Sequence[date]) -> Column:
-    return F.explode(F.lit(sorted(set(days))))
+    return F.explode(array_literal(sorted(set(days)), "date"))

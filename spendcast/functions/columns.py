@@ -1,5 +1,8 @@
 """Small general-purpose column helpers."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +24,11 @@ def is_blank(text: ColumnOrName) -> Column:
     return F.coalesce(F.trim(text) == "", F.lit(True))
 
 
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """A constant array, sent to the JVM in one piece; `lit` would send it element by element."""
+    return F.from_json(F.lit(json.dumps(values, default=str)), f"array<{element_type}>")
+
+
 def named_struct(**fields: object) -> Column:
     """A struct of columns or plain values."""
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

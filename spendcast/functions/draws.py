@@ -5,30 +5,29 @@ every row the same draw on every run. Each use names its purpose, so that two us
 """
 
 import math
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendcast.functions.columns import ColumnOrName
-
 SEED = 42
 
 
-def shuffle_key(purpose: str, seed: int, *keys: ColumnOrName) -> Column:
+def shuffle_key(purpose: str, seed: int, *keys: str) -> Column:
     """A 64-bit number that puts keys in a pseudo-random order."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
+    return F.expr(_hash(purpose, seed, keys))
 
 
-def uniform(purpose: str, seed: int, *keys: ColumnOrName) -> Column:
+def uniform(purpose: str, seed: int, *keys: str) -> Column:
     """A draw from the open interval (0, 1)."""
-    return (F.shiftrightunsigned(shuffle_key(purpose, seed, *keys), 12) + 0.5) / float(2**52)
+    return F.expr(_uniform(purpose, seed, keys))
 
 
-def standard_normal(purpose: str, seed: int, *keys: ColumnOrName) -> Column:
+def standard_normal(purpose: str, seed: int, *keys: str) -> Column:
     """A normal draw with mean 0 and deviation 1, by the Box-Muller transform."""
-    radius = F.sqrt(-2 * F.log(uniform(f"{purpose}:radius", seed, *keys)))
-    return radius * F.cos(math.tau * uniform(f"{purpose}:angle", seed, *keys))
+    radius, angle = (_uniform(f"{purpose}:{part}", seed, keys) for part in ("radius", "angle"))
+    return F.expr(f"sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle})")
 
 
 def unit_poisson(draw: Column) -> Column:
@@ -38,3 +37,11 @@ def unit_poisson(draw: Column) -> Column:
     for count, bound in enumerate(cumulative[1:], start=1):
         counts = counts.when(draw < bound, count)
     return counts.otherwise(len(cumulative))
+
+
+def _hash(purpose: str, seed: int, keys: Sequence[str]) -> str:
+    return f"xxhash64('{purpose}:{seed}', {', '.join(keys)})"
+
+
+def _uniform(purpose: str, seed: int, keys: Sequence[str]) -> str:
+    return f"((shiftrightunsigned({_hash(purpose, seed, keys)}, 12) + 0.5D) / {2**52})"

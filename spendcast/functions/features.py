@@ -5,23 +5,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendcast.functions.columns import array_literal
 from spendcast.functions.numbers import finite, is_finite
-from spendcast.schemas import FEATURES, TARGET, WHOLE_NUMBER_FEATURES
-
-
-def stored_feature(name: str) -> Column:
-    """A feature in its stored type, with NaN and infinities as null."""
-    return F.col(name) if name in WHOLE_NUMBER_FEATURES else finite(name).alias(name)
-
-
-def stored_features(names: Iterable[str] = FEATURES) -> list[Column]:
-    """`stored_feature` for each name."""
-    return [stored_feature(name) for name in names]
+from spendcast.schemas import FEATURES, TARGET
 
 
 def finite_features(names: Iterable[str] = FEATURES) -> list[Column]:
-    """Each feature as a double under its own name, with NaN and infinities as null."""
-    return [stored_feature(name).cast("double").alias(name) for name in names]
+    """Each feature in its own type and under its own name, with NaN and infinities as null."""
+    return [finite(name) for name in names]
 
 
 def has_label() -> Column:
@@ -31,9 +22,14 @@ def has_label() -> Column:
 
 def feature_array(names: Iterable[str] = FEATURES) -> Column:
     """The feature columns as one array of doubles, the form that models take."""
-    return F.array(*names).cast("array<double>")
+    return F.expr(f"cast(array({', '.join(names)}) AS array<double>)")
 
 
-def feature_columns(array: Column, names: Iterable[str] = FEATURES) -> list[Column]:
+def feature_columns(array: str = "features") -> list[Column]:
     """A feature array as one column per feature."""
-    return [array[index].alias(name) for index, name in enumerate(names)]
+    return [F.expr(f"{array}[{index}] AS {name}") for index, name in enumerate(FEATURES)]
+
+
+def feature_names() -> Column:
+    """The names that go with the positions of a feature array."""
+    return array_literal(FEATURES, "string")

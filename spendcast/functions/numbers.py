@@ -1,31 +1,28 @@
 """Finite values, exact money and numbers written as text."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendcast.functions.columns import ColumnOrName, as_column
+from spendcast.functions.columns import ColumnOrName
 
+_IS_FINITE = "`{0}` > double('-inf') AND `{0}` < double('inf')"
 # Sign, digits, fraction and exponent in ASCII. Possessive, so that very long text is refused in linear time.
 _DECIMAL_TEXT = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
-def is_finite(number: ColumnOrName) -> Column:
+def is_finite(name: str) -> Column:
     """False for NaN and infinities, null for null. Written as a range, which Parquet scans can apply."""
-    number = as_column(number)
-    return (number > -math.inf) & (number < math.inf)
+    return F.expr(_IS_FINITE.format(name))
 
 
-def finite(number: ColumnOrName) -> Column:
-    """The number, or null if it is NaN or infinite."""
-    number = as_column(number)
-    return F.when(is_finite(number), number)
+def finite(name: str) -> Column:
+    """The column under its own name, with NaN and infinities as null."""
+    return F.expr(f"if({_IS_FINITE.format(name)}, `{name}`, NULL) AS `{name}`")
 
 
-def cents(amount: ColumnOrName) -> Column:
+def cents(name: str) -> Column:
     """A finite amount as whole cents, else 0. Integer sums are exact whatever the partitioning."""
-    return F.coalesce(F.rint(finite(amount) * 100).cast("bigint"), F.lit(0))
+    return F.expr(f"if({_IS_FINITE.format(name)}, bigint(rint(`{name}` * 100)), 0)")
 
 
 def from_cents(total: ColumnOrName) -> Column:
@@ -48,7 +45,9 @@ def ceil_div(dividend: Column, divisor: int) -> Column:
     return floor_div(dividend + (divisor - 1), divisor)
 
 
-def parse_decimal(text: Column) -> Column:
-    """A finite decimal number read from text, else null. Stricter than a cast, which also takes 'NaN' or '1d'."""
-    number = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
-    return F.get(F.filter(F.array(number), is_finite), 0)
+def parse_decimal(name: str) -> Column:
+    """A decimal number read from text, else null. Stricter than a cast, which also takes 'NaN' or '1d'.
+
+    A number beyond the range of a double comes out infinite.
+    """
+    return F.expr(f"if(`{name}` RLIKE r'{_DECIMAL_TEXT}', try_cast(`{name}` AS double), NULL)")

@@ -64,14 +64,12 @@ def feature_statistics(rows: DataFrame, features: Sequence[str] = FEATURES) -> D
         rows.select(*finite_features(features)),
         [],
         features,
-        lambda name: {
-            "row_count": F.count("*"),
-            "value_count": F.count(name),
-            "mean": F.avg(name),
-            "std": F.stddev_pop(name),
-            "least": F.min(name),
-            "greatest": F.max(name),
-        },
+        row_count="count(*)",
+        value_count="count({name})",
+        mean="avg({name})",
+        std="stddev_pop({name})",
+        least="double(min({name}))",
+        greatest="double(max({name}))",
     )
     constant = F.col("least") == F.col("greatest")
     std = F.when(constant, 0.0).otherwise(F.col("std"))

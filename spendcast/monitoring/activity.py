@@ -12,6 +12,8 @@ from spendcast.sources.tables import load
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%, and is all but exact for small counts.
 _SKETCH_BITS = 14
+# A sketch is shuffled once for each block of this many days that it matters to, not once for each window.
+_BLOCK_DAYS = 16
 
 
 def trailing_activity(events: DataFrame, widths: Sequence[int] = WINDOW_DAYS) -> DataFrame:
@@ -24,20 +26,22 @@ def trailing_activity(events: DataFrame, widths: Sequence[int] = WINDOW_DAYS) ->
         .groupBy(day_of("event_timestamp").alias("day"))
         .agg(F.count("*").alias("events"), _sketch("customer_id"), _sketch("session_id"))
     )
+    first_block, last_block = (_block_of(F.date_add("day", age)) for age in (0, max(widths) - 1))
     in_windows = (
-        days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(widths) - 1))))
-        .withColumn("event_date", F.date_add("day", "age"))
-        .repartition(shuffle_partitions(events.sparkSession), "event_date")
+        days.withColumn("block", F.explode(F.sequence(first_block, last_block)))
+        .repartition(shuffle_partitions(events.sparkSession), "block")
         .withColumn("width_days", F.explode(F.lit(list(widths))))
-        .where(F.col("age") < F.col("width_days"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("width_days") - 1)))
+        .withColumn("event_date", F.date_add("day", "age"))
+        .where(_block_of(F.col("event_date")) == F.col("block"))
     )
-    windows = in_windows.groupBy("event_date", "width_days").agg(
+    windows = in_windows.groupBy("block", "event_date", "width_days").agg(
         F.min("age").alias("idle_days"),
         F.sum("events").alias("event_count"),
         F.hll_sketch_estimate(F.hll_union_agg("customer_id")).alias("active_customers"),
         F.hll_sketch_estimate(F.hll_union_agg("session_id")).alias("session_count"),
     )
-    return windows.where(F.col("idle_days") == 0).drop("idle_days")
+    return windows.where(F.col("idle_days") == 0).drop("block", "idle_days")
 
 
 def approx_trailing_activity(spark: SparkSession, data_dir: str, widths: Sequence[int] = WINDOW_DAYS) -> DataFrame:
@@ -45,6 +49,10 @@ def approx_trailing_activity(spark: SparkSession, data_dir: str, widths: Sequenc
     return trailing_activity(load(spark, data_dir, "behavior_events"), widths)
 
 
+def _block_of(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / _BLOCK_DAYS)
+
+
 def _sketch(name: str) -> Column:
     """Values are hashed first, because the sketch would skip empty text."""
     return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _SKETCH_BITS).alias(name)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.evaluation.holdout import labelled_rows
-from spendcast.functions.features import finite_features
+from spendcast.functions.columns import array_literal
+from spendcast.functions.features import feature_names, finite_features
 from spendcast.functions.times import day_of, during
 from spendcast.model.scaler import feature_statistics
 from spendcast.operators.reshape import summarize_features
@@ -60,7 +61,7 @@ class FeatureBaseline:
         """The stability index and alert level of each day and feature."""
         drift = daily_counts.select(
             "event_date",
-            F.lit(list(FEATURES))[F.col("feature_no")].alias("feature"),
+            feature_names()[F.col("feature_no")].alias("feature"),
             "row_count",
             stability_index("counts", _of_feature(self.counts, "bigint")).alias("psi"),
         )
@@ -82,20 +83,18 @@ def serving_skew(training: DataFrame, records: DataFrame) -> DataFrame:
     0, and `out_of_range` those beyond anything seen in training.
     """
     statistics = feature_statistics(training)
-    seen = {row.feature: row for row in statistics.collect()}
-
-    def served(feature: str) -> dict[str, Column]:
-        index = FEATURES.index(feature)
-        value = F.col("features")[index]
-        return {
-            "serving_count": F.count("*"),
-            "serving_mean": F.avg(value),
-            "defaulted": F.count_if(F.col("absent")[index]),
-            "out_of_range": F.count_if(~value.between(seen[feature].least, seen[feature].greatest)),
-        }
-
-    serving = summarize_features(current_features(records).where("readable"), [], FEATURES, served)
-    trained = small_frame(training.sparkSession, (row.asDict() for row in seen.values()), statistics.schema)
+    seen = sorted((row.asDict() for row in statistics.collect()), key=lambda row: FEATURES.index(row["feature"]))
+    ranges = {end: array_literal([feature[end] for feature in seen], "double") for end in ("least", "greatest")}
+    serving = summarize_features(
+        current_features(records).where("readable").withColumns(ranges),
+        [],
+        FEATURES,
+        serving_count="count(*)",
+        serving_mean="avg(features[{index}])",
+        defaulted="count_if(absent[{index}])",
+        out_of_range="count_if(features[{index}] < least[{index}] OR features[{index}] > greatest[{index}])",
+    )
+    trained = small_frame(training.sparkSession, seen, statistics.schema)
     return serving.join(trained, "feature").select(
         "feature",
         F.col("value_count").alias("training_count"),
@@ -110,21 +109,22 @@ def serving_skew(training: DataFrame, records: DataFrame) -> DataFrame:
 
 def feature_quantiles(snapshots: DataFrame, percentiles: Sequence[int] = PROFILE_PERCENTILES) -> DataFrame:
     """Approximate percentiles of each feature's finite values per day, from mergeable sketches and without a sort."""
-    shares = [percentile / 100 for percentile in percentiles]
+    shares = ", ".join(str(percentile / 100) for percentile in percentiles)
     sketched = summarize_features(
         snapshots.select(day_of("event_time").alias("event_date"), *finite_features()),
         ["event_date"],
         FEATURES,
-        lambda name: {"value_count": F.count(name), "values": F.percentile_approx(name, shares, _QUANTILE_ACCURACY)},
+        value_count="count({name})",
+        quantiles=f"percentile_approx(double({{name}}), array({shares}), {_QUANTILE_ACCURACY})",
     )
-    quantiles = sketched.select("*", F.posexplode("values").alias("index", "quantile_value"))
-    percentile = F.lit(list(percentiles))[F.col("index")].alias("percentile")
+    quantiles = sketched.select("*", F.posexplode("quantiles").alias("index", "quantile_value"))
+    percentile = array_literal(percentiles, "int")[F.col("index")].alias("percentile")
     return quantiles.select("event_date", "feature", percentile, "value_count", "quantile_value")
 
 
 def run_feature_drift(spark: SparkSession, *, snapshots: str, output: str) -> DataFrame:
-    """Write the drift report of the stored feature history against its earliest day."""
-    return write_table(snapshot_drift(read_table(spark, snapshots, "feature_snapshots")), output)
+    """Write the drift of the stored feature history from its earliest day to <output>/feature_drift."""
+    return write_table(snapshot_drift(read_table(spark, snapshots, "feature_snapshots")), f"{output}/feature_drift")
 
 
 def feature_drift_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,4 +153,4 @@ def _in_feature_order(lists: DataFrame) -> list[list]:
 
 
 def _of_feature(lists: list[list], element_type: str) -> Column:
-    return F.array(*(F.lit(values).cast(f"array<{element_type}>") for values in lists))[F.col("feature_no")]
+    return array_literal(lists, f"array<{element_type}>")[F.col("feature_no")]

@@ -3,23 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.functions.columns import named_struct
-from spendcast.operators.ranking import decile, with_tied_ranks
+from spendcast.functions.columns import array_literal, named_struct
+from spendcast.operators.ranking import decile, score_ladder
+from spendcast.operators.skew import broadcast_if_small
 from spendcast.scoring.log import best_scores, production_scores, run_dates
+from spendcast.session import checkpoint
 from spendcast.sources.tables import load
 
 # The decile of a customer who is not in a run.
 ABSENT = 0
 
 
+def with_deciles(scores: DataFrame, run: str) -> DataFrame:
+    """Add each score's `decile` within the column `run`. Only distinct scores are ranked, to find the boundaries."""
+    ladder = score_ladder(scores, [run], "clv_prediction").withColumn("decile", decile())
+    floors = (F.expr(f"min(clv_prediction) FILTER (WHERE decile <= {number})") for number in range(1, 10))
+    boundaries = broadcast_if_small(ladder.groupBy(run).agg(F.array(*floors).alias("floors")))
+    floors_above = " + ".join(f"if(floors[{index}] <= clv_prediction, 0, 1)" for index in range(9))
+    return scores.join(boundaries, run).selectExpr(*scores.columns, f"1 + {floors_above} AS decile")
+
+
 def decile_moves(scores: DataFrame) -> DataFrame:
     """For each run but the first, the customers per pair of `from_decile` in the run before and `to_decile`."""
     days = run_dates(scores)
-    calendar = F.lit(days).cast("array<date>")
-    ranked = with_tied_ranks(best_scores(scores, "run_date"), ["run_date"], "clv_prediction", "customer_id")
-    placed = ranked.select(
-        "customer_id", F.array_position(calendar, F.col("run_date")).cast("int").alias("run_no"), decile().alias("decile")
-    )
+    calendar = array_literal(days, "date")
+    numbered = scores.withColumn("run_no", F.array_position(calendar, F.col("run_date")).cast("int"))
+    placed = with_deciles(checkpoint(best_scores(numbered, "run_no")), "run_no")
     # A score ends the move into its run and starts the move into the next. Pairing the halves needs no join.
     halves = F.array(
         named_struct(run_no=F.col("run_no"), from_decile=ABSENT, to_decile=F.col("decile")),

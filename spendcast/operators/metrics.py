@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcast.functions.columns import ColumnOrName, as_column, holds
+from spendcast.functions.columns import ColumnOrName, array_literal, as_column, holds
 from spendcast.operators.ranking import average_rank, score_ladder
 from spendcast.operators.skew import broadcast_if_small
 from spendcast.session import checkpoint
@@ -70,7 +70,7 @@ def approximate_gini(scored: DataFrame, groups: Sequence[str], actual: str, pred
     edge gets a bin of its own, so heavy ties cost no accuracy. Only sketches and bin sums are shuffled.
     """
     rows = checkpoint(scored.select(F.struct(*groups).alias("_group"), actual, prediction))
-    shares = F.expr(f"array({', '.join(f'{edge / _GINI_BINS}D' for edge in range(1, _GINI_BINS))})")
+    shares = array_literal([edge / _GINI_BINS for edge in range(1, _GINI_BINS)], "double")
     edges = rows.groupBy("_group").agg(F.percentile_approx(prediction, shares).alias("_edges"))
 
     # Binary search for the number of edges below the prediction.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendcast.functions.columns import ColumnOrName, as_column
 from spendcast.functions.numbers import floor_div
-from spendcast.session import checkpoint
+from spendcast.session import checkpoint, shuffle_partitions
 
 _RANGE = "_range"
 
@@ -110,4 +110,6 @@ def _totals_by_range(
         in_range = F.sum(F.when(is_data, as_column(column))).over(so_far)
         totals[f"{name}_through"] = F.first(f"_opening.{name}_before").over(so_far) + in_range
         totals[f"{name}_total"] = F.first(f"_opening.{name}_total").over(so_far)
-    return ranged.unionByName(openings, allowMissingColumns=True).withColumns(totals).where(is_data).drop("_opening")
+    opened = ranged.unionByName(openings, allowMissingColumns=True)
+    one_range_each = opened.repartitionById(shuffle_partitions(rows.sparkSession), _RANGE)
+    return one_range_each.withColumns(totals).where(is_data).drop("_opening")

@@ -1,6 +1,6 @@
 """Between wide rows, with a column per feature or attribute, and long rows, with one per name."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,18 +18,17 @@ def one_row_each(label: str, value: str, columns: Mapping[object, Column]) -> Co
     return F.stack(F.lit(len(columns)), *cells).alias(label, value)
 
 
-def summarize_features(
-    rows: DataFrame, groups: Sequence[str], features: Sequence[str], aggregates: Callable[[str], dict[str, Column]]
-) -> DataFrame:
-    """One row per group and `feature`, holding the named aggregates that `aggregates` builds for that feature.
+def summarize_features(rows: DataFrame, groups: Sequence[str], features: Sequence[str], **aggregates: str) -> DataFrame:
+    """One row per group and `feature`, holding the named SQL aggregates.
 
-    All features are aggregated side by side in one pass, and only the result is turned into long rows.
+    In these, {name} stands for the feature's name and {index} for its position. All features are aggregated side by
+    side in one pass, and only the result is turned into long rows.
     """
-    summaries = [
-        F.struct(F.lit(feature).alias("feature"), *(column.alias(name) for name, column in aggregates(feature).items()))
-        for feature in features
-    ]
-    return rows.groupBy(*groups).agg(F.array(*summaries).alias("_summaries")).select(*groups, F.inline("_summaries"))
+    fields = ", ".join(f"{aggregate} AS `{alias}`" for alias, aggregate in aggregates.items())
+    summaries = ", ".join(
+        f"struct('{name}' AS feature, {fields.format(name=name, index=index)})" for index, name in enumerate(features)
+    )
+    return rows.groupBy(*groups).agg(F.expr(f"array({summaries}) AS _summaries")).select(*groups, F.inline("_summaries"))
 
 
 def with_overall(rows: DataFrame, **aggregates: Column) -> DataFrame:

@@ -30,7 +30,8 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, how: str = "left") -> DataFrame:
     """Left or inner join of `rows` to a table with one row per key, of any size.
 
-    Rows with a hot or null key are salted by `row_id`, and only the lookup rows of hot keys are replicated.
+    Rows with a hot or null key are salted by `row_id`, and only the lookup rows of hot keys are replicated. `rows` is
+    read twice, so it should be cheap or checkpointed.
     """
     hot = F.col(key).isin(hot_keys(rows, key))
     salts = shuffle_partitions(rows.sparkSession)

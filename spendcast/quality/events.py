@@ -57,9 +57,9 @@ def event_quality(events: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def run_event_quality(spark: SparkSession, *, events: str, profiles: str, output: str) -> DataFrame:
-    """Write the daily quality report on site events."""
+    """Write the daily quality report on site events to <output>/event_quality."""
     sources = read_table(spark, events, "behavior_events"), read_table(spark, profiles, "customer_profiles")
-    return write_table(event_quality(*sources), output)
+    return write_table(event_quality(*sources), f"{output}/event_quality")
 
 
 def behavior_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

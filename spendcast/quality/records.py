@@ -1,8 +1,9 @@
 """Checking the online store's text records against the declared feature types, to find writers that break scoring."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendcast.functions.features import feature_names
 from spendcast.functions.times import day_of
 from spendcast.operators.rules import failure_counts
 from spendcast.schemas import FEATURES, WHOLE_NUMBER_FEATURES
@@ -15,16 +16,10 @@ def record_quality(records: DataFrame) -> DataFrame:
 
     Only the last two make a feature not `ok`, since scoring has a rule for the others.
     """
-
-    def is_repeated(feature: Column) -> Column:
-        return F.size("names") - F.size(F.array_remove("names", feature)) > 1
-
-    decoded = with_decoded_features(records.withColumn("names", F.col("entries.feature_name")))
+    repeated = (F.expr(f"size(names) - size(array_remove(names, '{name}')) > 1") for name in FEATURES)
+    decoded = with_decoded_features(records).withColumn("names", F.col("entries.feature_name"))
     per_record = decoded.select(
-        day_of("event_time").alias("event_date"),
-        "features",
-        "absent",
-        F.transform(F.lit(list(FEATURES)), is_repeated).alias("repeated"),
+        day_of("event_time").alias("event_date"), "features", "absent", F.array(*repeated).alias("repeated")
     )
     cells = per_record.select("*", F.posexplode("features").alias("index", "value"))
     index, value = F.col("index"), F.col("value")
@@ -36,7 +31,7 @@ def record_quality(records: DataFrame) -> DataFrame:
     }
     counts = cells.groupBy("event_date", index).agg(F.count("*").alias("record_count"), *failure_counts(faults))
     ok = F.col("unreadable") + F.col("not_whole") == 0
-    feature = F.lit(list(FEATURES))[index]
+    feature = feature_names()[index]
     return counts.select("event_date", feature.alias("feature"), "record_count", *faults, ok.alias("ok"))
 
 

@@ -24,6 +24,12 @@ CONTROL, TREATMENT = GROUPS = ("control", "treatment")
 TEST_DAYS = 30
 
 _LAST_TEST_START = date(2025, 6, 1)
+# Merging partial variances leaves rounding noise, so a constant's variance is set to exactly 0.
+_MOMENTS = {
+    "count": "count({name})",
+    "mean": "avg({name})",
+    "variance": "var_samp({name}) * int(min({name}) < max({name}))",
+}
 
 
 def random_group(seed: int = SEED) -> Column:
@@ -46,7 +52,7 @@ def read_assignments(spark: SparkSession, path: str) -> DataFrame:
 def group_balance(members: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per feature, both groups' counts and means, and their difference in pooled standard deviations."""
     values = members.join(latest_snapshots(snapshots), "customer_id").select("ab_group", *finite_features())
-    moments = summarize_features(values, ["ab_group"], FEATURES, _moments)
+    moments = summarize_features(values, ["ab_group"], FEATURES, **_MOMENTS)
     features = small_frame(members.sparkSession, ({"feature": name} for name in FEATURES), "feature string")
     both = features.join(moments, "feature", "left").groupBy("feature").agg(*_side_by_side("count", "mean", "variance"))
     pooled = F.sqrt((F.col("control_variance") + F.col("treatment_variance")) / 2)
@@ -58,8 +64,7 @@ def group_balance(members: DataFrame, snapshots: DataFrame) -> DataFrame:
 def readout(members: DataFrame, lines: DataFrame, start: date, days: int = TEST_DAYS) -> DataFrame:
     """One row: members, buyers and mean spend of both groups, the difference of the means and its standard error."""
     spending = with_spend_during(members, lines, start, start + timedelta(days), "spend")
-    figures = _moments("spend") | {"buyers": F.count_if(F.col("spend") > 0)}
-    groups = spending.groupBy("ab_group").agg(*(column.alias(name) for name, column in figures.items()))
+    groups = summarize_features(spending, ["ab_group"], ["spend"], **_MOMENTS, buyers="count_if(spend > 0)")
     both = groups.withColumnRenamed("count", "members").agg(*_side_by_side("members", "buyers", "mean", "variance"))
     variance = sum(F.col(f"{group}_variance") / F.col(f"{group}_members") for group in GROUPS)
     return both.select(
@@ -131,12 +136,6 @@ def ab_test_readout(spark: SparkSession, data_dir: str, start: date = _LAST_TEST
     return readout(members, load(spark, data_dir, "invoice_lines"), start)
 
 
-def _moments(value: str) -> dict[str, Column]:
-    """Merging partial variances leaves rounding noise, so a constant's variance is set to exactly 0."""
-    varies = (F.min(value) < F.max(value)).cast("int")
-    return {"count": F.count(value), "mean": F.avg(value), "variance": F.var_samp(value) * varies}
-
-
 def _side_by_side(*figures: str) -> list[Column]:
     return [
         F.max(F.when(F.col("ab_group") == group, F.col(figure))).alias(f"{group}_{figure}")

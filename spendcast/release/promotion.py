@@ -15,7 +15,8 @@ def run_promotion(
 ) -> DataFrame:
     """Move a version, by default the Ready-for-Canary one, to Production, archive its predecessors, and rescore.
 
-    The stage moves are one write. Promoting the version that is in production already changes nothing.
+    The new scores go to <output>/scores. The stage moves are one write. Promoting the version that is in
+    production already changes nothing.
     """
     versions = Registry.open(spark, registry)
     old = versions.in_stage(PRODUCTION) if PRODUCTION in versions.stages().values() else None
@@ -32,7 +33,7 @@ def run_promotion(
             new.predict(features).alias("new_prediction"),
         )
     )
-    write_scores(scored, output, "new_prediction")
+    write_scores(scored, f"{output}/scores", "new_prediction")
     return scored
 
 
@@ -41,4 +42,4 @@ def promote_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "promotion")
     registry = Registry.of_tables(spark, data_dir).copy_to(f"{run}/registry")
     store = table_path(data_dir, "feature_records")
-    return run_promotion(spark, registry=registry.path, store=store, output=f"{run}/scores")
+    return run_promotion(spark, registry=registry.path, store=store, output=run)

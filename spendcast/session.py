@@ -10,13 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.errors import MissingInput
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 _MAX_CONCURRENT_ACTIONS = 6
 
 
 def build_session(app_name: str = "spendcast", settings: dict[str, str] | None = None) -> SparkSession:
     """A session in UTC with adaptive execution. Master, memory and partitions are left to spark-submit."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.enabled": "true", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=_SETTINGS | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

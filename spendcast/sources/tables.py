@@ -1,6 +1,7 @@
 """Parquet tables with declared schemas."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,12 @@ from spendcast.schemas import TABLES
 from spendcast.sources import folders
 
 
+@cache
+def parse_schema(ddl: str) -> StructType:
+    """A schema string as a type."""
+    return StructType.fromDDL(ddl)
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where one of the shop's tables lies in a folder that holds them all."""
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
@@ -24,13 +31,12 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Parquet files with the declared columns of one of the shop's tables, and no others."""
-    schema = StructType.fromDDL(TABLES[table])
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(TABLES[table]).parquet(path).selectExpr(*parse_schema(TABLES[table]).names)
 
 
 def declared_columns(table: str) -> list[Column]:
     """A table's columns cast to their declared types, for rows from a source with looser ones."""
-    return [F.col(field.name).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(TABLES[table])]
+    return [F.col(field.name).cast(field.dataType).alias(field.name) for field in parse_schema(TABLES[table])]
 
 
 def read_output(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -56,5 +62,5 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType | str) -> DataFrame:
     """A few rows of parameters or results as a DataFrame. Going through Arrow starts no Python workers."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = parse_schema(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

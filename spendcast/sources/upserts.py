@@ -9,11 +9,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spendcast.operators.newest import newest_per_key
 from spendcast.sources import folders
-from spendcast.sources.tables import read_folders
+from spendcast.sources.tables import parse_schema, read_folders
 
 _FULL, _CHANGES = "full", "changes"
 _MAX_CHANGE_FOLDERS = 100
@@ -83,7 +82,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, fold_in: Sequence[str] = ()) -> None:
         number = _next_number(self.spark, self.path)
-        rows = rows.to(StructType.fromDDL(self.schema)).withColumn("_write_no", F.lit(number))
+        rows = rows.to(parse_schema(self.schema)).withColumn("_write_no", F.lit(number))
         if fold_in:
             rows = self._winners(self._stored(fold_in).unionByName(rows))
         _write_new_folder(rows, f"{self.path}/{number:08d}-{kind}")

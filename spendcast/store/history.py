@@ -7,7 +7,7 @@ row as a whole, so a null is never filled from an older snapshot.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.functions.features import stored_features
+from spendcast.functions.features import finite_features
 from spendcast.operators.newest import newest_per_key
 from spendcast.operators.skew import hot_keys
 from spendcast.operators.timeline import Timeline
@@ -21,7 +21,7 @@ _TRACKED_FEATURES = tuple(name for name in FEATURES if name != "tenure")
 
 def feature_rows(snapshots: DataFrame, *carried: str) -> DataFrame:
     """Snapshots without their write time, and with non-finite features as null."""
-    return snapshots.select(*carried, "customer_id", "write_id", "event_time", *stored_features())
+    return snapshots.select(*carried, "customer_id", "write_id", "event_time", *finite_features())
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -59,20 +59,19 @@ def validity_intervals(snapshots: DataFrame) -> DataFrame:
     tracked = F.struct(*_TRACKED_FEATURES)
     rows = timeline.with_previous(standing_snapshots(snapshots), in_time, "before", tracked)
     changed_at = F.when(~tracked.eqNullSafe(F.col("before")), F.col("event_time"))
-    rows = timeline.with_previous(rows.withColumn("changed_at", changed_at), in_time, "since", F.col("changed_at"))
-
-    opens_period = F.col("changed_at").isNotNull()
-    periods = rows.groupBy("customer_id", F.coalesce("changed_at", "since").alias("valid_from")).agg(
+    marked = rows.withColumn("changed_at", changed_at).drop("before")
+    ending = timeline.with_next(marked, in_time, "valid_to", F.col("changed_at"))
+    periods = ending.groupBy("customer_id", "valid_to").agg(
+        F.min("event_time").alias("valid_from"),
         F.count("*").alias("snapshot_count"),
-        *(F.max(F.when(opens_period, F.col(name))).alias(name) for name in ("write_id", *FEATURES)),
+        *(F.min_by(name, "event_time").alias(name) for name in ("write_id", *FEATURES)),
     )
-    periods = timeline.with_next(periods, ["valid_from"], "valid_to", F.col("valid_from"))
     return periods.select("customer_id", "valid_from", "valid_to", "write_id", "snapshot_count", *FEATURES)
 
 
 def run_history_compaction(spark: SparkSession, *, snapshots: str, output: str) -> DataFrame:
-    """Write the feature history as periods during which a customer's features did not change."""
-    return write_table(validity_intervals(read_table(spark, snapshots, "feature_snapshots")), output)
+    """Write the feature history to <output>/periods, one row for each period in which a customer's features did not change."""
+    return write_table(validity_intervals(read_table(spark, snapshots, "feature_snapshots")), f"{output}/periods")
 
 
 def latest_feature_view(spark: SparkSession, data_dir: str) -> DataFrame:

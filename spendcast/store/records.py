@@ -4,11 +4,13 @@ Names match exactly and the last entry of a name counts. An absent feature is 0.
 number is null, and makes its record unreadable.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.functions.columns import evaluated_once
-from spendcast.functions.features import feature_columns
+from spendcast.functions.features import feature_columns, finite_features
 from spendcast.functions.numbers import parse_decimal
 from spendcast.operators.newest import newest_per_key
 from spendcast.schemas import FEATURES
@@ -20,28 +22,29 @@ from spendcast.store.history import latest_snapshots
 RECORD_ORDER = ("event_time", "put_id")
 
 
-def last_text(name: str) -> Column:
-    """The text of a record's last entry with that name, unchanged; null if there is none."""
-    named = F.filter("entries", lambda entry: entry["feature_name"] == name)
-    return F.try_element_at(named, F.lit(-1))["value_as_string"]
+def with_texts(records: DataFrame, names: Sequence[str], if_absent: str = "NULL") -> DataFrame:
+    """Add `<name>_text`, the unchanged text of the last entry of each name, and whether `<name>_absent`.
+
+    There is one expression per name because lambdas over the entries run several times slower.
+    """
+    backwards = records.selectExpr("*", "reverse(entries.feature_name) AS _names")
+    found = backwards.selectExpr(*records.columns, *(f"int(array_position(_names, '{name}')) AS _{name}" for name in names))
+    return found.selectExpr(
+        *records.columns,
+        *(f"if(_{name} = 0, {if_absent}, element_at(entries, -_{name}).value_as_string) AS {name}_text" for name in names),
+        *(f"_{name} = 0 AS {name}_absent" for name in names),
+    )
 
 
 def with_decoded_features(records: DataFrame) -> DataFrame:
     """Add `readable`, and two arrays in feature order: the `features` as numbers, and which were `absent`."""
-    backwards = records.withColumn("_names", F.reverse("entries.feature_name"))
-    places = F.transform(F.lit(list(FEATURES)), lambda name: F.array_position("_names", name).cast("int"))
-
-    def text_at(from_end: Column) -> Column:
-        return F.when(from_end == 0, "0").otherwise(F.element_at("entries", -from_end)["value_as_string"])
-
-    features = F.transform(F.transform("_places", text_at), parse_decimal)
-    decoded = backwards.withColumn("_places", places).withColumn("features", evaluated_once(features))
-    return decoded.select(
+    texts = with_texts(records, FEATURES, if_absent="'0'")
+    decoded = texts.withColumns({name: parse_decimal(f"{name}_text") for name in FEATURES}).select(
         *records.columns,
-        "features",
-        F.transform("_places", lambda place: place == 0).alias("absent"),
-        F.forall("features", F.isnotnull).alias("readable"),
+        evaluated_once(F.array(*finite_features())).alias("features"),
+        F.array(*(f"{name}_absent" for name in FEATURES)).alias("absent"),
     )
+    return decoded.withColumn("readable", F.expr(" AND ".join(f"isnotnull(features[{n}])" for n in range(len(FEATURES)))))
 
 
 def current_features(records: DataFrame) -> DataFrame:
@@ -65,8 +68,8 @@ def encode_records(rows: DataFrame) -> DataFrame:
 
 
 def run_record_export(spark: SparkSession, *, snapshots: str, output: str) -> DataFrame:
-    """Export each customer's newest features as a text record for the online store."""
-    return write_table(encode_records(latest_snapshots(read_table(spark, snapshots, "feature_snapshots"))), output)
+    """Export each customer's newest features to <output>/records, as text records for the online store."""
+    return write_table(encode_records(latest_snapshots(read_table(spark, snapshots, "feature_snapshots"))), f"{output}/records")
 
 
 def export_feature_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +96,7 @@ def decode_feature_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "put_id",
         "customer_id",
         "event_time",
-        *feature_columns(F.col("features")),
+        *feature_columns(),
         F.size(F.array_remove("absent", False)).alias("absent_count"),
         "readable",
     )

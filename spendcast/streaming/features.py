@@ -17,7 +17,7 @@ from spendcast.sources.tables import read_output, replace_partitions, table_path
 from spendcast.sources.upserts import KeyedTable
 from spendcast.store.history import latest_snapshots
 from spendcast.store.online import current_records_table
-from spendcast.store.records import RECORD_ORDER, last_text
+from spendcast.store.records import RECORD_ORDER, with_texts
 from spendcast.streaming.runner import for_each_batch, read_stream
 
 _SCORES = "customer_id bigint, write_id bigint, event_time timestamp_ntz, model_version bigint, clv_prediction double"
@@ -41,13 +41,8 @@ def run_store_stream(
     for_each_batch(read_stream(spark, source, "feature_records"), write, progress, continuous)
     stored = read_output(spark, history, TABLES["feature_records"])
     counts = stored.groupBy("customer_id").agg(F.count("*").alias("history_count"))
-    current = online.read().select(
-        "customer_id",
-        "put_id",
-        "event_time",
-        F.size("entries").alias("entry_count"),
-        last_text("frequency").alias("frequency_text"),
-        last_text("monetary").alias("monetary_text"),
+    current = with_texts(online.read(), ["frequency", "monetary"]).select(
+        "customer_id", "put_id", "event_time", F.size("entries").alias("entry_count"), "frequency_text", "monetary_text"
     )
     return current.join(counts, "customer_id")
 

@@ -6,10 +6,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from spendcast.schemas import TABLES
 from spendcast.sources import folders
+from spendcast.sources.tables import parse_schema
 
 FLUSH_INTERVAL = "300 seconds"
 
@@ -29,7 +29,7 @@ def read_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
     if folders.is_file(spark, path):
         # A file source wants a folder or a pattern, so the name is turned into a pattern that matches only itself.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    schema = StructType.fromDDL(TABLES[table])
+    schema = parse_schema(TABLES[table])
     return spark.readStream.schema(schema).parquet(path).select(*schema.names)
 
 

@@ -33,7 +33,7 @@ def test_the_report_of_a_saved_model_has_all_sections(spark, tiny, tmp_path, out
     Registry.of_tables(spark, tiny).in_stage("Production").save(spark, str(tmp_path / "model"))
     data, profiles = table_path(tiny, "labelled_features"), table_path(tiny, "customer_profiles")
     run_evaluation(spark, model=str(tmp_path / "model"), data=data, profiles=profiles, output=out)
-    report, noisy = document(out), noise_robustness(spark, tiny).first()
+    report, noisy = document(f"{out}/evaluation"), noise_robustness(spark, tiny).first()
     assert list(report) == [
         "model_performance",
         "overfitting_analysis",

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendcast.functions.draws import standard_normal, uniform, unit_poisson
-from spendcast.functions.numbers import cents, from_cents, parse_decimal
+from spendcast.functions.numbers import cents, finite, from_cents, parse_decimal
 from spendcast.functions.times import add_months, as_datetime, month_starts
 from spendcast.scoring.requests import parse_requests
 from spendcast.sources.tables import small_frame
@@ -21,7 +21,7 @@ def test_only_finite_ascii_decimals_are_numbers(spark):
     # Corrupted values, made up for the test.
     others = [None, "", "None", "NaN", "inf", "12,50", "1e999", "1d", "1f", "0x1p3", "١", "1\n", "\t1", ".", "1e", "- 1"]
     texts = small_frame(spark, ({"text": text} for text in [*numbers, *others, "1" * 10**5 + "x"]), "text string")
-    parsed = dict(texts.select("text", parse_decimal(F.col("text")).alias("number")).dropna().collect())
+    parsed = dict(texts.withColumn("number", parse_decimal("text")).select("text", finite("number")).dropna().collect())
     assert parsed == numbers
 
 

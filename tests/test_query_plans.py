@@ -7,9 +7,11 @@ import pytest
 
 from spendcast.commands import REPORTS
 from spendcast.features.customers import customer_features
-from spendcast.scoring.requests import skipped_score_requests
+from spendcast.schemas import FEATURES
+from spendcast.scoring.requests import valid_requests
 from spendcast.sources.tables import load
 from spendcast.store.history import latest_feature_view
+from spendcast.store.records import with_decoded_features
 from tests.compare import plan_of
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
@@ -35,4 +37,6 @@ def test_newest_rows_are_picked_before_the_shuffle(spark, tiny):
 
 
 def test_filters_do_not_make_text_be_parsed_again(spark, tiny):
-    assert plan_of(skipped_score_requests(spark, tiny)).count("from_json") == 1
+    assert plan_of(valid_requests(load(spark, tiny, "score_requests"))).count("from_json") == 1
+    readable = with_decoded_features(load(spark, tiny, "feature_records")).where("readable")
+    assert plan_of(readable).count("RLIKE") == len(FEATURES)

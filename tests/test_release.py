@@ -112,7 +112,7 @@ def test_promotion_archives_the_old_versions_once_and_needs_its_version(spark, t
     run_promotion(spark, registry=registry, store=store, output=out, version=3)
     assert len(promoted - untouched) == 1 and data_files(registry) == promoted
     assert Registry.open(spark, registry).stages() == {1: "Archived", 2: "Archived", 3: "Production"}
-    assert tuples(read_scores(spark, out))[:2] == [(0, 200.0), (1, 7.0)]
+    assert tuples(read_scores(spark, f"{out}/scores"))[:2] == [(0, 200.0), (1, 7.0)]
 
 
 def test_the_first_model_can_be_promoted_without_a_predecessor(spark, tmp_path, store, out):
