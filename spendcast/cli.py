@@ -24,7 +24,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, description=description, help=description.splitlines()[0].replace("%", "%%"))
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, description=description, help=summary)
         _add_options(command, function)
         command.add_argument("--save-result", metavar="PATH", help="write the result as Parquet to a new folder")
     return parser

@@ -70,7 +70,8 @@ def _resampled_metrics(banded: DataFrame, resamples: int, seed: int) -> DataFram
     """One row per `resample` and `metric`, with its `value`."""
     copies = banded.withColumn("resample", F.explode(F.sequence(F.lit(_ORIGINAL), F.lit(resamples))))
     drawn = copies.withColumn("draw", uniform("bootstrap", seed, "row_id", "resample"))
-    weighted = drawn.withColumn("weight", F.when(F.col("resample") == _ORIGINAL, 1).otherwise(unit_poisson(F.col("draw"))))
+    weight = F.when(F.col("resample") == _ORIGINAL, 1).otherwise(unit_poisson(F.col("draw")))
+    weighted = drawn.withColumn("weight", weight)
     terms = {
         "row_count": F.lit(1),
         "actual": F.col(TARGET),

@@ -23,7 +23,9 @@ REPORT_METRICS = f"""
     FROM (SELECT *, coalesce(disparate_impact_ratio > 0.8, false)::DOUBLE AS fairness_threshold_ok FROM overall)
     UNPIVOT INCLUDE NULLS (metric_value FOR metric IN (COLUMNS(*)))
     UNION ALL SELECT 'gini_by_' || attribute, slice, gini FROM sliced
-    UNION ALL SELECT 'critical_slice_ok', '', (gini > 0.25)::DOUBLE FROM sliced WHERE (attribute, slice) = ('country', 'DE')"""
+    UNION ALL SELECT 'critical_slice_ok', '', (gini > 0.25)::DOUBLE FROM sliced
+              WHERE attribute = 'country' AND slice = 'DE'
+"""
 
 GATE_RESULTS = f"""
     WITH judged AS MATERIALIZED {_BY_ALL_VERSIONS},

@@ -21,7 +21,8 @@ def gate_results(rows: DataFrame, profiles: DataFrame, models: Sequence[ValueMod
     """Per version: the gate's three figures, whether it overfits, the checks that it fails, and the verdict."""
     scored = checkpoint(by_version(with_profiles(rows, profiles), models, "country"))
     accuracy = prediction_metrics(scored, ["model_version"], TARGET, "prediction")
-    countries = scored.dropna(subset="country").groupBy("model_version", "country").agg(F.avg("prediction").alias("mean"))
+    located = scored.dropna(subset="country")
+    countries = located.groupBy("model_version", "country").agg(F.avg("prediction").alias("mean"))
     fairness = countries.groupBy("model_version").agg(impact_ratio("mean").alias("impact_ratio"))
 
     versions = version_table(rows.sparkSession, models)
@@ -40,13 +41,20 @@ def gate_results(rows: DataFrame, profiles: DataFrame, models: Sequence[ValueMod
     )
 
 
-def slice_results(rows: DataFrame, profiles: DataFrame, models: Sequence[ValueModel]) -> DataFrame:
+def slice_results(
+    rows: DataFrame,
+    profiles: DataFrame,
+    models: Sequence[ValueModel],
+    critical_country: str = limits.CRITICAL_COUNTRY,
+    critical_gini: float = limits.CRITICAL_GINI,
+) -> DataFrame:
     """Error and Gini per version within each country and channel, and the verdict on the critical country."""
     keys = ["model_version", "attribute", "slice"]
     sliced = by_slice(by_version(with_profiles(rows, profiles), models, *PROFILE_ATTRIBUTES))
-    is_critical = (F.col("attribute") == "country") & (F.col("slice") == limits.CRITICAL_COUNTRY)
-    critical_ok = F.when(is_critical, F.col("gini") > limits.CRITICAL_GINI).alias("critical_ok")
-    return prediction_metrics(sliced, keys, TARGET, "prediction").select(*keys, "row_count", "rmse", "gini", critical_ok)
+    is_critical = (F.col("attribute") == "country") & (F.col("slice") == critical_country)
+    critical_ok = F.when(is_critical, F.col("gini") > critical_gini).alias("critical_ok")
+    metrics = prediction_metrics(sliced, keys, TARGET, "prediction")
+    return metrics.select(*keys, "row_count", "rmse", "gini", critical_ok)
 
 
 def baseline_results(rows: DataFrame, models: Sequence[ValueModel]) -> DataFrame:

@@ -8,7 +8,8 @@ _PURCHASES = "(FROM invoice_lines WHERE customer_id IS NOT NULL AND invoice_date
 def purchase_features_at(times: str, visible: str = "true") -> str:
     """The purchase features at each `event_time` of a list, from the lines that meet a condition."""
     windows = ", ".join(
-        f"""count(DISTINCT invoice_no) FILTER (invoice_date >= event_time - INTERVAL {days} DAY) AS purchase_count_{days}d,
+        f"""count(DISTINCT invoice_no) FILTER (invoice_date >= event_time - INTERVAL {days} DAY)
+                AS purchase_count_{days}d,
             {spend(f"invoice_date >= event_time - INTERVAL {days} DAY")} AS total_spend_{days}d"""
         for days in (30, 90)
     )

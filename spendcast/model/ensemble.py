@@ -53,7 +53,8 @@ class ValueModel:
     def from_row(cls, row: Mapping) -> "ValueModel":
         """From a row of the registry."""
         nodes = tuple(Node(**node) for node in row["nodes"])
-        return cls(Scaler.from_entries(row["scaler"]), row["base_score"], nodes, row["train_rmse"], row["model_version"])
+        scaler = Scaler.from_entries(row["scaler"])
+        return cls(scaler, row["base_score"], nodes, row["train_rmse"], row["model_version"])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ValueModel":

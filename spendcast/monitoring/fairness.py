@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from spendcast.evaluation import limits
 from spendcast.evaluation.holdout import by_slice
 from spendcast.operators.metrics import impact_ratio
-from spendcast.operators.skew import join_lookup
 from spendcast.scoring.log import finite_scores
 from spendcast.sources.tables import load
 
@@ -14,12 +13,17 @@ from spendcast.sources.tables import load
 def run_fairness(log: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per run and profile attribute: the groups with the highest and lowest mean score, and the ratio of the two.
 
-    Of groups with equal means, the first by name is reported.
+    Of groups with equal means, the first by name is reported. Scores are summed per customer before the join, so
+    that nobody is a hot key in it.
     """
     keys = ["run_date", "run_kind", "attribute"]
-    scores = finite_scores(log).select("run_date", "run_kind", "customer_id", "clv_prediction")
-    sliced = by_slice(join_lookup(scores, profiles, "customer_id", "clv_prediction", "inner"))
-    groups = sliced.groupBy(*keys, "slice").agg(F.avg("clv_prediction").alias("mean"))
+    customers = (
+        finite_scores(log)
+        .groupBy("run_date", "run_kind", "customer_id")
+        .agg(F.sum("clv_prediction").alias("total"), F.count("*").alias("scores"))
+    )
+    sliced = by_slice(customers.join(profiles, "customer_id"))
+    groups = sliced.groupBy(*keys, "slice").agg((F.sum("total") / F.sum("scores")).alias("mean"))
     extremes = groups.groupBy(*keys).agg(
         F.count("*").alias("group_count"),
         F.min(F.struct(-F.col("mean"), "slice"))["slice"].alias("top_group"),

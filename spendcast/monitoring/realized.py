@@ -68,7 +68,8 @@ def realized_errors(scores: DataFrame, lines: DataFrame) -> DataFrame:
     """Error and Gini per run and version. A run is `degraded` if they would not pass the release gate."""
     run = ["run_date", "run_kind", "model_version"]
     realized = realized_scores(scores, lines, run_dates(scores), *run[1:])
-    metrics = prediction_metrics(realized.withColumn("spend", from_cents("future_cents")), run, "spend", "clv_prediction")
+    spent = realized.withColumn("spend", from_cents("future_cents"))
+    metrics = prediction_metrics(spent, run, "spend", "clv_prediction")
     degraded = ~(limits.is_accurate("rmse") & limits.ranks_well("gini"))
     return metrics.withColumnRenamed("row_count", "customer_count").withColumn("degraded", degraded)
 

@@ -91,7 +91,8 @@ DECILE_LIFT = f"""
     GROUP BY ALL"""
 
 GAIN_CURVE = f"""
-    SELECT DISTINCT p AS threshold, count(*) OVER w AS customers_reached, ({_EXACT_SUM} OVER w)::DOUBLE AS spend_reached,
+    SELECT DISTINCT p AS threshold, count(*) OVER w AS customers_reached,
+           ({_EXACT_SUM} OVER w)::DOUBLE AS spend_reached,
            customers_reached / count(*) OVER () AS customer_share,
            spend_reached / nullif({_EXACT_SUM} OVER (), 0) AS spend_share
     FROM (FROM {_REALIZED_IN_PRODUCTION} QUALIFY run_date = max(run_date) OVER ()) WINDOW w AS (ORDER BY p DESC)"""

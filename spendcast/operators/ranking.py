@@ -1,7 +1,6 @@
 """Exact ranks and running totals over groups of any size.
 
-A window partitioned by the group would sort a whole scoring run or country in one task. Here the rows are cut into
-ranges of about equal size, each range learns the totals of those before it, and the window runs per range.
+A window partitioned by the group would sort a whole scoring run or country in one task, so these work by `ranges`.
 """
 
 from collections.abc import Sequence
@@ -11,9 +10,8 @@ from pyspark.sql import functions as F
 
 from spendcast.functions.columns import ColumnOrName, as_column
 from spendcast.functions.numbers import floor_div
-from spendcast.session import checkpoint, shuffle_partitions
-
-_RANGE = "_range"
+from spendcast.operators.ranges import RANGE, cut_into_ranges, with_opening_rows
+from spendcast.session import checkpoint
 
 
 def with_running_totals(
@@ -23,12 +21,12 @@ def with_running_totals(
 
     `order` must tell the rows of a group apart, and measures must not be null.
     """
-    return _totals_by_range(rows, groups, order, measures).drop(_RANGE)
+    return _totals_by_range(rows, groups, order, measures).drop(RANGE)
 
 
 def with_positions(rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Add `list_position`, counted from 1 in each group, and `group_size`."""
-    return _positions_by_range(rows, groups, order).drop(_RANGE)
+    return _positions_by_range(rows, groups, order).drop(RANGE)
 
 
 def with_tied_ranks(rows: DataFrame, groups: Sequence[str], score: str, tie_break: str) -> DataFrame:
@@ -39,11 +37,13 @@ def with_tied_ranks(rows: DataFrame, groups: Sequence[str], score: str, tie_brea
     """
     placed = checkpoint(_positions_by_range(rows, groups, [F.desc(score), tie_break]))
     placed = placed.withColumn("_tie", F.struct(*groups, score))
-    pieces = placed.groupBy("_tie", _RANGE).agg(F.min("list_position").alias("_from"), F.max("list_position").alias("_to"))
+    pieces = placed.groupBy("_tie", RANGE).agg(
+        F.min("list_position").alias("_from"), F.max("list_position").alias("_to")
+    )
     tie = Window.partitionBy("_tie")
     first, last = F.min("_from").over(tie), F.max("_to").over(tie)
-    ends = pieces.select("_tie", _RANGE, ((first + last) / 2).alias("average_rank"), last.alias("last_position"))
-    return placed.join(ends, ["_tie", _RANGE]).drop("_tie", _RANGE)
+    ends = pieces.select("_tie", RANGE, ((first + last) / 2).alias("average_rank"), last.alias("last_position"))
+    return placed.join(ends, ["_tie", RANGE]).drop("_tie", RANGE)
 
 
 def score_ladder(rows: DataFrame, groups: Sequence[str], score: str, **sums: ColumnOrName) -> DataFrame:
@@ -59,9 +59,12 @@ def score_ladder(rows: DataFrame, groups: Sequence[str], score: str, **sums: Col
     return ranked.withColumnRenamed("_rows_total", "group_size").drop("_rows_through")
 
 
-def quantile_edges(rows: DataFrame, groups: Sequence[str], value: str, bins: int) -> DataFrame:
-    """Per group, `edges`: for k from 1 to bins - 1, the exact ceil(k * n / bins)-th smallest of its n values."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).count()
+def quantile_edges(rows: DataFrame, groups: Sequence[str], value: str, bins: int, copies: str = "1") -> DataFrame:
+    """Per group, `edges`: for k from 1 to bins - 1, the exact ceil(k * n / bins)-th smallest of its n values.
+
+    If rows have been counted already, `copies` names the column with their counts.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.expr(f"sum({copies}) AS count"))
     ladder = with_running_totals(counts, groups, [value], count="count")
     through, total = F.col("count_through"), F.col("count_total")
     edges_below = floor_div((through - F.col("count")) * bins, total)
@@ -89,27 +92,23 @@ def _positions_by_range(rows: DataFrame, groups: Sequence[str], order: Sequence[
 def _totals_by_range(
     rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], measures: dict[str, ColumnOrName]
 ) -> DataFrame:
-    # Range bounds come from a sample. The checkpoint makes both readers below see the same cut.
-    ranged = checkpoint(rows.repartitionByRange(*groups, *order).withColumn(_RANGE, F.spark_partition_id()))
-    sums = ranged.groupBy(*groups, _RANGE).agg(*(F.sum(column).alias(name) for name, column in measures.items()))
+    ranged = cut_into_ranges(rows, [*groups, *order])
+    sums = ranged.groupBy(*groups, RANGE).agg(*(F.sum(column).alias(name) for name, column in measures.items()))
 
-    ranges = Window.partitionBy(*groups).orderBy(_RANGE)
+    ranges = Window.partitionBy(*groups).orderBy(RANGE)
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     whole = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opening = F.struct(
         *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_before") for name in measures),
         *(F.sum(name).over(whole).alias(f"{name}_total") for name in measures),
     )
-    openings = sums.select(*groups, _RANGE, opening.alias("_opening"))
+    openings = sums.select(*groups, RANGE, opening.alias("_opening"))
 
-    # The opening balance travels as an extra first row of its range, which saves a join.
     is_data = F.col("_opening").isNull()
-    so_far = Window.partitionBy(*groups, _RANGE).orderBy(is_data, *order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*groups, RANGE).orderBy(is_data, *order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {}
     for name, column in measures.items():
         in_range = F.sum(F.when(is_data, as_column(column))).over(so_far)
         totals[f"{name}_through"] = F.first(f"_opening.{name}_before").over(so_far) + in_range
         totals[f"{name}_total"] = F.first(f"_opening.{name}_total").over(so_far)
-    opened = ranged.unionByName(openings, allowMissingColumns=True)
-    one_range_each = opened.repartitionById(shuffle_partitions(rows.sparkSession), _RANGE)
-    return one_range_each.withColumns(totals).where(is_data).drop("_opening")
+    return with_opening_rows(ranged, openings).withColumns(totals).where(is_data).drop("_opening")

@@ -28,7 +28,8 @@ def summarize_features(rows: DataFrame, groups: Sequence[str], features: Sequenc
     summaries = ", ".join(
         f"struct('{name}' AS feature, {fields.format(name=name, index=index)})" for index, name in enumerate(features)
     )
-    return rows.groupBy(*groups).agg(F.expr(f"array({summaries}) AS _summaries")).select(*groups, F.inline("_summaries"))
+    wide = rows.groupBy(*groups).agg(F.expr(f"array({summaries}) AS _summaries"))
+    return wide.select(*groups, F.inline("_summaries"))
 
 
 def with_overall(rows: DataFrame, **aggregates: Column) -> DataFrame:

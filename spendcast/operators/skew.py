@@ -58,7 +58,9 @@ def without_known_keys(new: DataFrame, known: DataFrame, keys: Sequence[str]) ->
     """
     new = checkpoint(new)
     wanted = new.select(*keys)
-    found = known.select(*keys).join(F.broadcast(wanted) if _fits_broadcast(wanted) else wanted, list(keys), "left_semi")
+    if _fits_broadcast(wanted):
+        wanted = F.broadcast(wanted)
+    found = known.select(*keys).join(wanted, list(keys), "left_semi")
     return new.join(found, list(keys), "left_anti")
 
 

@@ -2,30 +2,27 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcast.functions.times import clock_slot
-from spendcast.session import checkpoint
-
-_HOT_SLOT = timedelta(minutes=10)
+from spendcast.functions.columns import holds
+from spendcast.operators.ranges import RANGE, cut_into_ranges, with_opening_rows
 
 
 @dataclass(frozen=True)
 class Timeline:
     """Rows ordered in time within each `key`.
 
-    An ordinary key is one window partition. The `hot` keys (see `skew.hot_keys`) are cut into short time slots, and
-    one row per slot hands the value on from slot to slot. The result is the same whichever keys are named hot.
+    An ordinary key is one window partition, while the `hot` keys (see `skew.hot_keys`) are worked on by `ranges`. The
+    result is the same whichever keys are named hot.
     """
 
     key: str
     hot: Sequence = ()
 
     def with_previous(self, rows: DataFrame, order: Sequence[str], name: str, value: Column) -> DataFrame:
-        """Add `name`, the nearest non-null `value` among the key's earlier rows; `order` starts with a timestamp."""
+        """Add `name`, the nearest non-null `value` among the key's earlier rows."""
         return self._carry(rows, order, name, value, forward=True)
 
     def with_next(self, rows: DataFrame, order: Sequence[str], name: str, value: Column) -> DataFrame:
@@ -42,32 +39,33 @@ class Timeline:
         marks = versions.select(
             self.key, F.col(version_time).alias("_time"), F.lit(False).alias("_is_row"), version.alias("_version")
         )
-        probes = rows.withColumns({"_time": F.col(row_time), "_is_row": F.lit(True)})
+        # The hash lets a hot key's rows of one instant fall into different ranges.
+        probes = rows.withColumns({"_time": F.col(row_time), "_is_row": F.lit(True), "_hash": F.hash(*rows.columns)})
         merged = probes.unionByName(marks, allowMissingColumns=True)
-        carried = self.with_previous(merged, ["_time", "_is_row"], "_found", F.col("_version"))
+        carried = self.with_previous(merged, ["_time", "_is_row", "_hash"], "_found", F.col("_version"))
         return carried.where("_is_row").select(*rows.columns, "_found.*")
 
     def _carry(self, rows: DataFrame, order: Sequence[str], name: str, value: Column, forward: bool) -> DataFrame:
-        direction, outermost = (F.asc_nulls_first, F.max_by) if forward else (F.desc_nulls_first, F.min_by)
-
-        def nearest(partition: Sequence[str], by: Sequence[str]) -> Column:
-            window = Window.partitionBy(*partition).orderBy(*map(direction, by))
-            return F.last("_value", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-        valued = rows.withColumn("_value", value)
+        direction, outermost = (F.asc, F.max_by) if forward else (F.desc, F.min_by)
+        in_order = [direction(column) for column in order]
+        valued, is_hot = rows.withColumn("_value", value), F.col(self.key).isin(list(self.hot))
+        ordinary = valued.where(~holds(is_hot)).withColumn(name, _last_value([self.key], in_order)).drop("_value")
         if not self.hot:
-            return valued.withColumn(name, nearest([self.key], order)).drop("_value")
+            return ordinary
 
-        is_hot = F.col(self.key).isin(list(self.hot))
-        slot = [self.key, "_slot"]
-        slotted = checkpoint(valued.withColumn("_slot", F.when(is_hot, clock_slot(order[0], _HOT_SLOT))))
+        part = [self.key, RANGE]
+        ranged = cut_into_ranges(valued.where(is_hot), [self.key, *order])
         closing = outermost("_value", F.when(F.col("_value").isNotNull(), F.struct(*order)))
-        handovers = (
-            slotted.where(is_hot)
-            .groupBy(*slot)
+        openings = (
+            ranged.groupBy(*part)
             .agg(closing.alias("_value"))
-            .select(*slot, nearest([self.key], ["_slot"]).alias("_value"), F.lit(True).alias("_is_handover"))
+            .withColumns({"_value": _last_value([self.key], [direction(RANGE)]), "_opens": F.lit(True)})
         )
-        # A handover row has no time, so it sorts ahead of the rows of its slot.
-        carried = slotted.unionByName(handovers, allowMissingColumns=True).withColumn(name, nearest(slot, order))
-        return carried.where(F.col("_is_handover").isNull()).drop("_value", "_slot", "_is_handover")
+        is_data = F.col("_opens").isNull()
+        carried = with_opening_rows(ranged, openings).withColumn(name, _last_value(part, [is_data, *in_order]))
+        return ordinary.union(carried.where(is_data).select(*ordinary.columns))
+
+
+def _last_value(partition: Sequence[str], order: Sequence[Column]) -> Column:
+    earlier_rows = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.last("_value", ignorenulls=True).over(earlier_rows)

@@ -27,7 +27,7 @@ def source_coverage(
         "is_requested": valid_requests(requests),
     }
     numbered = list(enumerate(sources))
-    mentions = stacked(*(sources[flag].select("customer_id", F.lit(number).alias("source")) for number, flag in numbered))
+    mentions = stacked(*(sources[flag].selectExpr("customer_id", f"{number} AS source") for number, flag in numbered))
     customers = mentions.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
     rows = customers.agg(*(F.count_if(F.col("source") == number).alias(f"{flag}_rows") for number, flag in numbered))
     return rows.groupBy(*((F.col(f"{flag}_rows") > 0).alias(flag) for flag in sources)).agg(

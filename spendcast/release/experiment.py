@@ -1,6 +1,7 @@
 """A/B tests: assigning customers, checking that the groups are alike, and reading out the result."""
 
 from datetime import date, timedelta
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,10 +88,11 @@ def run_ab_setup(
 ) -> DataFrame:
     """Assign the active customers to control or treatment, and score them with champion and challenger.
 
-    Replaces `assignments`, `champion` and `challenger` in <output>/<run id>. The challenger is by default the
+    Replaces `assignments`, `champion` and `challenger` in <output>/run_id=<id>. The challenger is by default the
     Ready-for-Canary version. Customers without a readable record are assigned but not scored.
     """
-    contest, run = Contest.of(Registry.open(spark, registry), challenger_version, READY_FOR_CANARY), f"{output}/{run_id}"
+    contest = Contest.of(Registry.open(spark, registry), challenger_version, READY_FOR_CANARY)
+    run = f"{output}/run_id={quote(run_id, safe='')}"
     drawn = active_customers(read_requests(spark, requests)).withColumn("group", random_group(seed))
     write_csv(drawn.toDF("CustomerID", "group"), f"{run}/assignments")
 

@@ -44,7 +44,8 @@ _LATEST_RUN = f"""(
 RANKED_CUSTOMERS = f"""
     SELECT *, avg(list_position) OVER (PARTITION BY clv_prediction) AS average_rank,
            cume_dist() OVER (ORDER BY clv_prediction DESC) AS top_share
-    FROM (SELECT *, row_number() OVER (ORDER BY clv_prediction DESC, customer_id) AS list_position FROM {_LATEST_RUN})"""
+    FROM (SELECT *, row_number() OVER (ORDER BY clv_prediction DESC, customer_id) AS list_position
+          FROM {_LATEST_RUN})"""
 
 COUNTRY_LISTS = f"""
     SELECT customer_id, country,

@@ -9,6 +9,7 @@ from spendcast.operators.newest import newest_per_key
 from spendcast.scoring.log import on_dates, production_scores, run_dates
 from spendcast.session import new_run_folder
 from spendcast.sources.exchange import read_score_log
+from spendcast.sources.jdbc import connection_properties
 from spendcast.sources.progress import Progress
 from spendcast.sources.tables import read_output, replace_partitions, table_path
 from spendcast.sources.upserts import KeyedTable
@@ -61,10 +62,24 @@ class ScoreWarehouse:
         return flagged.select("run_date", "customer_id", "model_version", "clv_prediction", is_current)
 
 
-def run_warehouse_load(spark: SparkSession, *, scores: str, warehouse: str, reload: bool = False) -> DataFrame:
-    """Load production scores, from JSON lines or a Parquet log, into the warehouse; loaded runs are skipped."""
+def run_warehouse_load(
+    spark: SparkSession,
+    *,
+    scores: str,
+    warehouse: str,
+    reload: bool = False,
+    jdbc_url: str | None = None,
+    max_connections: int = 8,
+) -> DataFrame:
+    """Load production scores, from JSON lines or a Parquet log, into the warehouse; loaded runs are skipped.
+
+    With `jdbc_url`, the current scores also replace the table spendcast_current_scores of that database.
+    """
     target = ScoreWarehouse(spark, warehouse)
     target.load(read_score_log(spark, scores), reload)
+    if jdbc_url:
+        writer = target.current.read().write.options(truncate=True, numPartitions=max_connections)
+        writer.jdbc(jdbc_url, "spendcast_current_scores", mode="overwrite", properties=connection_properties())
     return target.flagged_history()
 
 

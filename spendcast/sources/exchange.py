@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from spendcast.errors import MissingInput
-from spendcast.schemas import FEATURES, TARGET
+from spendcast.functions.numbers import finite
+from spendcast.schemas import FEATURES, TARGET, WHOLE_NUMBER_FEATURES
 from spendcast.sources import folders
 from spendcast.sources.tables import declared_columns, read_table
 
@@ -54,14 +55,16 @@ def read_training_file(spark: SparkSession, path: str) -> DataFrame:
         return read_table(spark, path, "labelled_features")
     header = spark.read.csv(path, header=True).columns
     as_text = StructType([StructField(name, StringType()) for name in header])
-    rows = spark.read.csv(path, as_text, header=True, enforceSchema=False, mode="FAILFAST").withColumnsRenamed(OWN_NAMES)
+    lines = spark.read.csv(path, as_text, header=True, enforceSchema=False, mode="FAILFAST")
+    rows = lines.withColumnsRenamed(OWN_NAMES)
     if lacking := [name for name in (*FEATURES, TARGET) if name not in rows.columns]:
         raise MissingInput(f"the training file at {path} lacks {', '.join(lacking)}")
     optional = {"row_id": F.monotonically_increasing_id(), "customer_id": F.lit(None), "event_time": F.lit(None)}
     filled = {name: value for name, value in optional.items() if name not in rows.columns}
     # Other tools write counts as 3.0 once a column has gaps, and spell NaN and infinity in ways that only a cast knows.
     numeric = rows.withColumns(filled | {name: F.col(name).cast("double") for name in FEATURES})
-    return numeric.select(*declared_columns("labelled_features"))
+    countable = numeric.withColumns({name: finite(name) for name in WHOLE_NUMBER_FEATURES})
+    return countable.select(*declared_columns("labelled_features"))
 
 
 def write_scores(

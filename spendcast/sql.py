@@ -39,7 +39,9 @@ STANDING_SNAPSHOTS = newest("feature_snapshots", "customer_id, event_time", "wri
 def cells(table: str) -> str:
     """One row per row of `table` and `feature`, with the `value` if it is finite."""
     values = each("CASE WHEN isfinite({0}) THEN {0}::DOUBLE END")
-    return f"(SELECT * EXCLUDE ({FEATURE_LIST}), unnest({list(FEATURES)}) AS feature, unnest([{values}]) AS value FROM {table})"
+    return f"""(
+        SELECT * EXCLUDE ({FEATURE_LIST}), unnest({list(FEATURES)}) AS feature, unnest([{values}]) AS value
+        FROM {table})"""
 
 
 def json_object(text: str) -> str:
@@ -95,7 +97,9 @@ def leaves(table: str, key: str, versions: str = "true") -> str:
 
 def predictions(table: str, key: str, versions: str = "true") -> str:
     """`key`, `model_version` and prediction `p` for each row of `table` and each version that meets a condition."""
-    return f"(SELECT {key}, model_version, max(base_score) + sum(leaf) AS p FROM {leaves(table, key, versions)} GROUP BY ALL)"
+    return f"""(
+        SELECT {key}, model_version, max(base_score) + sum(leaf) AS p
+        FROM {leaves(table, key, versions)} GROUP BY ALL)"""
 
 
 def scored(table: str, key: str, stage: str = "Production") -> str:
@@ -105,7 +109,8 @@ def scored(table: str, key: str, stage: str = "Production") -> str:
 
 def average_rank(score: str, groups: str) -> str:
     """Window: the rank by descending score, with ties averaged."""
-    return f"(rank() OVER (PARTITION BY {groups} ORDER BY {score} DESC) + (count(*) OVER (PARTITION BY {groups}, {score}) - 1) / 2)"
+    tied = f"count(*) OVER (PARTITION BY {groups}, {score})"
+    return f"(rank() OVER (PARTITION BY {groups} ORDER BY {score} DESC) + ({tied} - 1) / 2)"
 
 
 def metrics(table: str, groups: str) -> str:
@@ -128,7 +133,7 @@ def slices(table: str) -> str:
 
 
 def drift(baseline: str, compared: str) -> str:
-    """`row_count`, `psi` and `alert` per `day` and `series` of `compared`; both tables hold a `series` and a `value`."""
+    """`row_count`, `psi` and `alert` per `day` and `series` of `compared`; both tables hold `series` and `value`."""
     bin_no = "if(value IS NULL, 10, len([e FOR e IN coalesce(edges, []) IF e < value]))"
     return f"""(
         WITH base AS {baseline}, later AS {compared},
@@ -138,8 +143,12 @@ def drift(baseline: str, compared: str) -> str:
         expected AS (
             SELECT series, bin, count(*) / sum(count(*)) OVER (PARTITION BY series) AS e
             FROM (SELECT series, {bin_no} AS bin FROM base LEFT JOIN cuts USING (series)) GROUP BY series, bin),
-        actual AS (SELECT day, series, {bin_no} AS bin, count(*) AS hits FROM later LEFT JOIN cuts USING (series) GROUP BY ALL),
-        bins AS (SELECT *, unnest(range(11)) AS bin FROM (SELECT day, series, count(*) AS row_count FROM later GROUP BY ALL))
+        actual AS (
+            SELECT day, series, {bin_no} AS bin, count(*) AS hits
+            FROM later LEFT JOIN cuts USING (series) GROUP BY ALL),
+        bins AS (
+            SELECT *, unnest(range(11)) AS bin
+            FROM (SELECT day, series, count(*) AS row_count FROM later GROUP BY ALL))
         SELECT day, series, row_count, sum((a - b) * ln(a / b)) AS psi,
                CASE WHEN psi > 0.25 THEN 'high' WHEN psi > 0.1 THEN 'medium' ELSE 'none' END AS alert
         FROM (SELECT *, greatest(hits / row_count, 0.0001) AS a, greatest(e, 0.0001) AS b

@@ -70,7 +70,7 @@ def validity_intervals(snapshots: DataFrame) -> DataFrame:
 
 
 def run_history_compaction(spark: SparkSession, *, snapshots: str, output: str) -> DataFrame:
-    """Write the feature history to <output>/periods, one row for each period in which a customer's features did not change."""
+    """Write the feature history to <output>/periods, one row for each period without a change."""
     return write_table(validity_intervals(read_table(spark, snapshots, "feature_snapshots")), f"{output}/periods")
 
 

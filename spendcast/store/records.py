@@ -27,13 +27,13 @@ def with_texts(records: DataFrame, names: Sequence[str], if_absent: str = "NULL"
 
     There is one expression per name because lambdas over the entries run several times slower.
     """
-    backwards = records.selectExpr("*", "reverse(entries.feature_name) AS _names")
-    found = backwards.selectExpr(*records.columns, *(f"int(array_position(_names, '{name}')) AS _{name}" for name in names))
-    return found.selectExpr(
-        *records.columns,
-        *(f"if(_{name} = 0, {if_absent}, element_at(entries, -_{name}).value_as_string) AS {name}_text" for name in names),
-        *(f"_{name} = 0 AS {name}_absent" for name in names),
-    )
+    backwards = records.withColumn("_names", F.reverse("entries.feature_name"))
+    from_end = [f"int(array_position(_names, '{name}')) AS _{name}" for name in names]
+    added = []
+    for name in names:
+        added.append(f"if(_{name} = 0, {if_absent}, element_at(entries, -_{name}).value_as_string) AS {name}_text")
+        added.append(f"_{name} = 0 AS {name}_absent")
+    return backwards.selectExpr(*records.columns, *from_end).selectExpr(*records.columns, *added)
 
 
 def with_decoded_features(records: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def with_decoded_features(records: DataFrame) -> DataFrame:
         evaluated_once(F.array(*finite_features())).alias("features"),
         F.array(*(f"{name}_absent" for name in FEATURES)).alias("absent"),
     )
-    return decoded.withColumn("readable", F.expr(" AND ".join(f"isnotnull(features[{n}])" for n in range(len(FEATURES)))))
+    readable = " AND ".join(f"features[{index}] IS NOT NULL" for index in range(len(FEATURES)))
+    return decoded.withColumn("readable", F.expr(readable))
 
 
 def current_features(records: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def encode_records(rows: DataFrame) -> DataFrame:
 
 def run_record_export(spark: SparkSession, *, snapshots: str, output: str) -> DataFrame:
     """Export each customer's newest features to <output>/records, as text records for the online store."""
-    return write_table(encode_records(latest_snapshots(read_table(spark, snapshots, "feature_snapshots"))), f"{output}/records")
+    newest = latest_snapshots(read_table(spark, snapshots, "feature_snapshots"))
+    return write_table(encode_records(newest), f"{output}/records")
 
 
 def export_feature_records(spark: SparkSession, data_dir: str) -> DataFrame:

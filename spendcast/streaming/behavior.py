@@ -59,11 +59,18 @@ def daily_behavior(events: DataFrame) -> DataFrame:
 
 
 def run_daily_behavior(
-    spark: SparkSession, *, source: str, target: str, progress: str, continuous: bool = False
+    spark: SparkSession,
+    *,
+    source: str,
+    target: str,
+    progress: str,
+    continuous: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a table of events, sessions, mean duration and cart additions per customer and day."""
     table = KeyedTable(spark, target, _DAILY, keys=["customer_id", "event_date"])
-    days = daily_behavior(read_stream(spark, source, "behavior_events"))
+    events = read_stream(spark, source, "behavior_events", files_per_batch)
+    days = daily_behavior(events)
     for_each_batch(days, lambda changed, _: table.upsert(changed), progress, continuous)
     return table.read()
 
@@ -95,10 +102,17 @@ def session_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def run_session_stream(
-    spark: SparkSession, *, source: str, target: str, progress: str, continuous: bool = False
+    spark: SparkSession,
+    *,
+    source: str,
+    target: str,
+    progress: str,
+    continuous: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Cut the event stream into sessions as it arrives, joining those that a delayed event bridges."""
-    for_each_batch(read_stream(spark, source, "behavior_events"), partial(extend_sessions, target), progress, continuous)
+    events = read_stream(spark, source, "behavior_events", files_per_batch)
+    for_each_batch(events, partial(extend_sessions, target), progress, continuous)
     return session_table(spark, target)
 
 

@@ -1,6 +1,6 @@
 """Keeping each event once although producers resend. Messages must come in order of arrival, batch by batch.
 
-    <target>/status=<kept|resend|late|rejected>/day=<date>/batch=<n>
+    <target>/status=<kept|resend|late|rejected>/day=<date>/batch=<n>  typed; late and rejected ones keep their payload
 
 A resend carries the id and timestamp of the original, and is late anyway once it arrives more than a day after that
 timestamp. The memory of seen events is therefore just the last day of the kept table: nothing piles up beside it, and
@@ -16,22 +16,23 @@ from pyspark.sql import functions as F
 from spendcast.functions.times import day_of, instant, span
 from spendcast.operators.skew import without_known_keys
 from spendcast.quality.events import MAX_DELAY
-from spendcast.schemas import TABLES
 from spendcast.session import new_run_folder
 from spendcast.sources import folders
 from spendcast.sources.tables import read_output, replace_partitions, table_path
-from spendcast.streaming.landing import parse_messages
+from spendcast.streaming.landing import PARSED_MESSAGES, parse_messages
 from spendcast.streaming.runner import for_each_batch, read_stream
 
 _EVENT = ["event_id", "event_timestamp"]
-_SORTED = f"{TABLES['event_messages']}, event_id string, event_timestamp timestamp_ntz, status string, day date, batch bigint"
+_SORTED = f"{PARSED_MESSAGES}, day date, batch bigint"
 
 
 def sort_batch(target: str, messages: DataFrame, batch_no: int) -> None:
     """Write a batch's messages by status. A replay replaces the batch's folders, and does not see them as earlier."""
     is_late = F.col("event_timestamp") < F.col("arrived_at") - span(MAX_DELAY)
     status = F.when(~F.col("is_object"), "rejected").when(is_late, "late").otherwise("kept")
-    parsed = parse_messages(messages, *_EVENT).withColumn("status", status).drop("is_object").persist()
+    payload = F.when(F.col("status") != "kept", F.col("payload"))
+    parsed = parse_messages(messages).withColumn("status", status).withColumn("payload", payload).drop("is_object")
+    parsed.persist()
     try:
         may_repeat = (F.col("status") == "kept") & F.col("event_id").isNotNull() & F.col("event_timestamp").isNotNull()
         originals = _originals(parsed.where(may_repeat), target, batch_no).withColumn("is_original", F.lit(True))
@@ -50,10 +51,17 @@ def sort_batch(target: str, messages: DataFrame, batch_no: int) -> None:
 
 
 def run_deduplication(
-    spark: SparkSession, *, source: str, target: str, progress: str, continuous: bool = False
+    spark: SparkSession,
+    *,
+    source: str,
+    target: str,
+    progress: str,
+    continuous: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Sort raw event messages into kept events, resends, late events and unreadable messages."""
-    for_each_batch(read_stream(spark, source, "event_messages"), partial(sort_batch, target), progress, continuous)
+    messages = read_stream(spark, source, "event_messages", files_per_batch)
+    for_each_batch(messages, partial(sort_batch, target), progress, continuous)
     return read_output(spark, target, _SORTED).select("sequence_no", *_EVENT, "status")
 
 
@@ -69,7 +77,8 @@ def _originals(events: DataFrame, target: str, batch_no: int) -> DataFrame:
     Joining back by message number, not by event, keeps a flood of resends from meeting in one task.
     """
     spark = events.sparkSession
-    firsts = events.groupBy(*_EVENT).agg(F.min(F.struct("arrived_at", "sequence_no"))["sequence_no"].alias("sequence_no"))
+    first_message = F.min_by("sequence_no", F.struct("arrived_at", "sequence_no"))
+    firsts = events.groupBy(*_EVENT).agg(first_message.alias("sequence_no"))
     stored_days = folders.children(spark, f"{target}/status=kept")
     earliest = events.groupBy(day_of("event_timestamp")).agg(F.min("event_timestamp")).collect() if stored_days else []
     relevant = {f"{target}/status=kept/day={day}": time for day, time in earliest if f"day={day}" in stored_days}

@@ -25,7 +25,13 @@ _ALERTS = "event_date date, feature string, row_count bigint, psi double, alert
 
 
 def run_store_stream(
-    spark: SparkSession, *, source: str, target: str, progress: str, continuous: bool = False
+    spark: SparkSession,
+    *,
+    source: str,
+    target: str,
+    progress: str,
+    continuous: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append text records to <target>/record_history by event date, and keep each customer's current one.
 
@@ -38,7 +44,8 @@ def run_store_stream(
         replace_partitions(filed, history, "event_date", "batch")
         online.upsert(newest_per_key(records, ["customer_id"], RECORD_ORDER))
 
-    for_each_batch(read_stream(spark, source, "feature_records"), write, progress, continuous)
+    writes = read_stream(spark, source, "feature_records", files_per_batch)
+    for_each_batch(writes, write, progress, continuous)
     stored = read_output(spark, history, TABLES["feature_records"])
     counts = stored.groupBy("customer_id").agg(F.count("*").alias("history_count"))
     current = with_texts(online.read(), ["frequency", "monetary"]).select(
@@ -48,7 +55,14 @@ def run_store_stream(
 
 
 def run_score_stream(
-    spark: SparkSession, *, source: str, registry: str, target: str, progress: str, continuous: bool = False
+    spark: SparkSession,
+    *,
+    source: str,
+    registry: str,
+    target: str,
+    progress: str,
+    continuous: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep one current production score per customer as feature rows arrive. A backfill never reverts a score."""
     model = Registry.open(spark, registry).in_stage(PRODUCTION)
@@ -58,12 +72,20 @@ def run_score_stream(
         scores = {"model_version": F.lit(model.version), "clv_prediction": model.predict()}
         table.upsert(latest_snapshots(snapshots).withColumns(scores))
 
-    for_each_batch(read_stream(spark, source, "feature_snapshots"), write, progress, continuous)
+    updates = read_stream(spark, source, "feature_snapshots", files_per_batch)
+    for_each_batch(updates, write, progress, continuous)
     return table.read()
 
 
 def run_drift_stream(
-    spark: SparkSession, *, source: str, training_data: str, target: str, progress: str, continuous: bool = False
+    spark: SparkSession,
+    *,
+    source: str,
+    training_data: str,
+    target: str,
+    progress: str,
+    continuous: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep <target>/alerts: the drift of incoming feature rows from the training data, per day and feature.
 
@@ -79,7 +101,8 @@ def run_drift_stream(
     Progress(spark, target).run_once("baseline", fix_baseline)
     baseline = FeatureBaseline.load(spark, f"{target}/baseline")
     table = KeyedTable(spark, f"{target}/alerts", _ALERTS, keys=["event_date", "feature"])
-    counts = baseline.daily_counts(read_stream(spark, source, "feature_snapshots"))
+    updates = read_stream(spark, source, "feature_snapshots", files_per_batch)
+    counts = baseline.daily_counts(updates)
     for_each_batch(counts, lambda changed, _: table.upsert(baseline.alerts(changed)), progress, continuous)
     return table.read()
 

@@ -40,11 +40,18 @@ def running_rfm(lines: DataFrame) -> DataFrame:
 
 
 def run_rfm_stream(
-    spark: SparkSession, *, source: str, target: str, progress: str, continuous: bool = False
+    spark: SparkSession,
+    *,
+    source: str,
+    target: str,
+    progress: str,
+    continuous: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a table of lifetime purchase figures, upserting the customers that each batch changes."""
     table = KeyedTable(spark, target, _CUSTOMERS, keys=["customer_id"])
-    customers = running_rfm(read_stream(spark, source, "invoice_lines"))
+    lines = read_stream(spark, source, "invoice_lines", files_per_batch)
+    customers = running_rfm(lines)
     for_each_batch(customers, lambda changed, _: table.upsert(changed), progress, continuous)
     return table.read()
 

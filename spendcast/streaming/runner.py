@@ -24,13 +24,17 @@ _STREAM_SETTINGS = {
 }
 
 
-def read_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The Parquet files that appear in a folder, or one file, as a stream with the table's declared schema."""
+def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that appear in a folder, or one file, as a stream with the table's declared schema.
+
+    A batch takes all new files, or the oldest `files_per_batch` of them, leaving the rest to the next batches.
+    """
     if folders.is_file(spark, path):
         # A file source wants a folder or a pattern, so the name is turned into a pattern that matches only itself.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
     schema = parse_schema(TABLES[table])
-    return spark.readStream.schema(schema).parquet(path).select(*schema.names)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(path).selectExpr(*schema.names)
 
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, progress: str, continuous: bool) -> None:

@@ -23,7 +23,7 @@ _BOUNDARIES = [
     for back in (-2, -1, 0, 29, 30, 89, 90)
 ]
 # The first of these does not exist on New York's clocks.
-_STRAY_TIMES = [at("2025-03-09 02:30"), at("1969-12-31 23:59:59.5"), at("1970-01-01"), at("2000-01-01"), at("2035-01-01")]
+_STRAY_TIMES = list(map(at, ("2025-03-09 02:30", "1969-12-31 23:59:59.5", "1970-01-01", "2000-01-01", "2035-01-01")))
 _EXTRACTS = [
     at(time)
     for time in (
@@ -40,7 +40,7 @@ _EXTRACTS = [
 _NUMBER_TEXTS = ["3.0", "1e1", " 12 ", "+7", "-0", ".5", "5.", "2.5", "1E-3"]
 _OTHER_TEXTS = [None, "", " ", "None", "NaN", "Infinity", "12,50", "1e999", "1d", "0x10", "١٢", "1\n", "9" * 400 + "x"]
 _NOT_OBJECTS = ["", " ", "12", "null", '"text"', "[]", '[{"CustomerID": 1}]', '{"CustomerID": 1', "{'CustomerID': 1}"]
-_NOT_ONE_OBJECT = ['{"CustomerID": 1} x', '{"CustomerID": 1}{"CustomerID": 2}', '{"CustomerID": 1},{}', '{"CustomerID": 1}]']
+_NOT_ONE_OBJECT = ['{"CustomerID": 1}' + rest for rest in (" x", '{"CustomerID": 2}', ",{}", "]")]
 _BAD_IDS = [None, 1.5, 2.0, "guest", "", "1.0", True, [1], {"id": 1}, 2**63, str(2**63)]
 
 
@@ -176,7 +176,8 @@ class AwkwardShop:
         ]
         lonely = scores[0] | {"run_date": date(2025, 6, 4), "clv_prediction": 0.0}
         unusable = scores[0] | {"run_date": date(2025, 6, 15), "run_kind": "production", "clv_prediction": math.nan}
-        return [*self._with_copies(scores), lonely | {"run_kind": "shadow"}, lonely | {"run_kind": "production"}, unusable]
+        single_pair = [lonely | {"run_kind": kind} for kind in ("shadow", "production")]
+        return [*self._with_copies(scores), *single_pair, unusable]
 
     def regression_cases(self):
         return [

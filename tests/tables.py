@@ -55,7 +55,8 @@ def event(customer_id, time, session_id="s1", seconds=60, kind="page_view", arri
 def record(put_id, customer_id, time="2025-06-30", **texts):
     """A text record with the given entries."""
     entries = [{"feature_name": name, "value_as_string": text} for name, text in texts.items()]
-    return {"put_id": put_id, "customer_id": customer_id, "event_time": at(time), "written_at": at(time), "entries": entries}
+    times = dict.fromkeys(("event_time", "written_at"), at(time))
+    return {"put_id": put_id, "customer_id": customer_id, "entries": entries, **times}
 
 
 def stump(version, stage, low=100.0, high=200.0):

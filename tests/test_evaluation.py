@@ -52,7 +52,8 @@ def test_the_report_of_a_saved_model_has_all_sections(spark, tiny, tmp_path, out
 
 def test_the_gate_at_its_limits(spark):
     figures = [(250, 0.3, 0.81), (250.01, 0.29, 0.8), (None, 0.5, None)]
-    verdicts = spark.range(1).select(*(failed_checks(*(F.lit(value).cast("double") for value in row)) for row in figures))
+    checks = (failed_checks(*(F.lit(value).cast("double") for value in row)) for row in figures)
+    verdicts = spark.range(1).select(*checks)
     assert tuple(verdicts.first()) == ("", "rmse,gini,fairness", "rmse,fairness")
 
 
@@ -62,7 +63,8 @@ def test_the_gate_at_its_limits(spark):
 def test_the_regression_suite_writes_its_summary(spark, tmp_path, out, allowed_error, summary):
     registry = add_file(tmp_path / "models", "model_versions", [stump(1, "Production"), stump(2, "Staging", low=150.0)])
     case = {"case_id": 1, "expected_spend": 100.0, "allowed_error": allowed_error}
-    run_regression_suite(spark, cases=add_file(tmp_path / "cases", "regression_cases", [case]), registry=registry, output=out)
+    cases = add_file(tmp_path / "cases", "regression_cases", [case])
+    run_regression_suite(spark, cases=cases, registry=registry, output=out)
     assert list(document(f"{out}/summary").values()) == summary
 
 
@@ -85,7 +87,8 @@ def test_noise_is_gaussian_repeatable_and_added_after_scaling(spark, request, ta
 
 
 def outcomes(spark, *pairs):
-    return small_frame(spark, ({"outcome": outcome, "score": score} for outcome, score in pairs), "outcome int, score double")
+    rows = ({"outcome": outcome, "score": score} for outcome, score in pairs)
+    return small_frame(spark, rows, "outcome int, score double")
 
 
 def test_a_score_on_an_edge_goes_to_the_lower_bin(spark):

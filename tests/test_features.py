@@ -65,7 +65,8 @@ def test_an_invoice_across_a_window_bound_counts_once_with_its_lines_inside(spar
 
 
 def test_a_label_is_zero_without_spend_and_null_until_its_year_is_over(spark):
-    lines = [line(1, 1, day="2024-01-01"), line(2, 2, day="2024-01-01"), line(3, 2, day="2024-07-01"), line(4, 2, day="2025-07-01")]
+    bought = [(1, "2024-01-01"), (2, "2024-01-01"), (2, "2024-07-01"), (2, "2025-07-01")]
+    lines = [line(number, customer, day=day) for number, (customer, day) in enumerate(bought)]
     july, august = date(2024, 7, 1), date(2024, 8, 1)
     labels = spend_labels(frame(spark, "invoice_lines", lines), [july, august], complete_until=date(2025, 7, 1))
     assert tuples(labels) == [(july, 1, 0.0), (july, 2, 10.0), (august, 1, None), (august, 2, None)]
@@ -73,7 +74,8 @@ def test_a_label_is_zero_without_spend_and_null_until_its_year_is_over(spark):
 
 def test_the_store_holds_each_snapshot_once_and_an_older_one_never_wins(spark, sources, out):
     noon_before = AS_OF - timedelta(days=20, hours=12)
-    written = [run_feature_job(spark, **sources, store=out, as_of=time) for time in (AS_OF, AS_OF, noon_before, ago(21))]
+    times = AS_OF, AS_OF, noon_before, ago(21)
+    written = [run_feature_job(spark, **sources, store=out, as_of=time) for time in times]
     assert written == [3, 3, 2, 2]
     history = read_table(spark, f"{out}/history", "feature_snapshots")
     online = FeatureStore(spark, out).online.read()

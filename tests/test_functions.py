@@ -19,7 +19,7 @@ from tests.tables import at, frame
 def test_only_finite_ascii_decimals_are_numbers(spark):
     numbers = {" 12 ": 12.0, "+7": 7.0, "1e1": 10.0, "-.5": -0.5, "5.": 5.0, "1e-999": 0.0}
     # Corrupted values, made up for the test.
-    others = [None, "", "None", "NaN", "inf", "12,50", "1e999", "1d", "1f", "0x1p3", "١", "1\n", "\t1", ".", "1e", "- 1"]
+    others = [None, "", "1\n", "\t1", "- 1", *"None NaN inf 12,50 1e999 1d 1f 0x1p3 ١ . 1e".split()]
     texts = small_frame(spark, ({"text": text} for text in [*numbers, *others, "1" * 10**5 + "x"]), "text string")
     parsed = dict(texts.withColumn("number", parse_decimal("text")).select("text", finite("number")).dropna().collect())
     assert parsed == numbers
@@ -60,7 +60,7 @@ REQUESTS = [
 
 
 def test_a_request_is_exactly_one_object_with_an_integer_id(spark):
-    lines = frame(spark, "score_requests", ({"line_id": number, "line": case[0]} for number, case in enumerate(REQUESTS)))
+    lines = frame(spark, "score_requests", ({"line_id": n, "line": case[0]} for n, case in enumerate(REQUESTS)))
     parsed = tuples(parse_requests(lines).select("line_id", "line", "is_object", "customer_id"))
     assert [row[1:] for row in parsed] == REQUESTS
 
@@ -88,7 +88,11 @@ def test_a_member_of_the_wrong_form_nulls_only_its_own_field(spark):
 def test_calendar_arithmetic():
     assert add_months(date(2024, 2, 29), 12) == date(2025, 2, 28)
     assert add_months(date(2024, 1, 31), -2) == date(2023, 11, 30)
-    assert month_starts(date(2024, 11, 20), date(2025, 1, 1)) == [date(2024, 11, 1), date(2024, 12, 1), date(2025, 1, 1)]
+    assert month_starts(date(2024, 11, 20), date(2025, 1, 1)) == [
+        date(2024, 11, 1),
+        date(2024, 12, 1),
+        date(2025, 1, 1),
+    ]
     assert as_datetime(datetime(2025, 1, 1, 2, tzinfo=timezone(timedelta(hours=2)))) == at("2025-01-01")
 
 

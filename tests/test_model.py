@@ -47,7 +47,8 @@ def test_a_converted_forest_predicts_what_spark_ml_does(spark, tiny):
 
 
 def test_three_rows_are_enough_to_fit_save_and_predict(spark, out):
-    rows = frame(spark, "labelled_features", [{"row_id": n, "recency": n, "tenure": n + 3, TARGET: 10.0 * n} for n in (1, 2, 3)])
+    three = [{"row_id": n, "recency": n, "tenure": n + 3, TARGET: 10.0 * n} for n in (1, 2, 3)]
+    rows = frame(spark, "labelled_features", three)
     train_model(rows, TreeSettings(max_depth=3, tree_count=50)).save(spark, out)
     model = ValueModel.load(spark, out)
     low, middle, high = (prediction for _, prediction in tuples(rows.select("row_id", model.predict())))

@@ -76,7 +76,8 @@ def test_quantile_edges_are_exact(rows):
     ],
 )
 def test_error_and_gini_of_known_cases(spark, actuals, predictions, rmse, gini):
-    scored = small_frame(spark, ({"y": y, "p": p} for y, p in zip(actuals, predictions, strict=True)), "y double, p double")
+    pairs = ({"y": y, "p": p} for y, p in zip(actuals, predictions, strict=True))
+    scored = small_frame(spark, pairs, "y double, p double")
     metrics = prediction_metrics(scored, [], "y", "p").first()
     assert (metrics.rmse, metrics.gini) == pytest.approx((rmse, gini))
 
@@ -88,7 +89,8 @@ def test_the_approximate_gini_keeps_its_error_bound(rows, monkeypatch, broadcast
     estimates, everything = approximate_gini(spiky, ["team"], "amount", "score").collect(), spiky.collect()
     assert len(estimates) == 4
     for estimate in estimates:
-        amounts, scores = zip(*((row.amount, row.score) for row in everything if row.team == estimate.team), strict=True)
+        team = [row for row in everything if row.team == estimate.team]
+        amounts, scores = [row.amount for row in team], [row.score for row in team]
         bound = 0.003 * sum(map(abs, amounts)) / abs(sum(amounts))
         assert estimate.gini == pytest.approx(brute_force.gini(amounts, scores), abs=bound)
 
@@ -159,5 +161,6 @@ def test_stability_index_and_alert_levels(spark):
         stability_index(F.lit([10, 30]), F.lit([1, 3])), stability_index(F.lit([1, 0]), F.lit([1, 1]))
     )
     assert tuple(psi.first()) == pytest.approx((0, 0.5 * math.log(2) + (0.0001 - 0.5) * math.log(0.0002)))
-    levels = spark.range(1).select(*(alert_level(F.lit(value).cast("double")) for value in (None, 0.1, 0.11, 0.25, 0.26)))
+    indexes = (F.lit(value).cast("double") for value in (None, 0.1, 0.11, 0.25, 0.26))
+    levels = spark.range(1).select(*map(alert_level, indexes))
     assert tuple(levels.first()) == ("none", "none", "medium", "medium", "high")

@@ -31,6 +31,10 @@ def registry_of(spark, tmp_path, *versions):
     return copy_registry(spark, source=export, target=str(tmp_path / "registry"))
 
 
+def groups_of(members):
+    return dict(members.select("customer_id", "ab_group").collect())
+
+
 def requests_for(tmp_path, *customers):
     path = tmp_path / "active.jsonl"
     path.write_text("".join(f'{{"CustomerID": {customer}}}\n' for customer in customers))
@@ -60,7 +64,7 @@ def test_every_active_customer_is_assigned_evenly_and_scored_by_both_models(spar
     data_dir = request.getfixturevalue(tables)
     members = ab_test_setup(spark, data_dir)
     assert_matches_sql(members.drop("ab_group"), data_dir, sql.EXPERIMENT_SCORES)
-    groups = dict(tuples(members.select("customer_id", "ab_group")))
+    groups = groups_of(members)
     ids = sorted(groups)
     for customers in (ids, ids[: len(ids) // 2], [customer for customer in ids if customer % 2 == 0]):
         control = sum(groups[customer] == "control" for customer in customers)
@@ -69,21 +73,22 @@ def test_every_active_customer_is_assigned_evenly_and_scored_by_both_models(spar
 
 def test_an_experiment_from_setup_to_readout(spark, tmp_path, store, out):
     registry = registry_of(spark, tmp_path, stump(1, "Production"), stump(2, "None"))
-    options = {"store": store, "registry": registry, "output": out, "run_id": "june", "challenger_version": 2}
-    everyone = dict(tuples(run_ab_setup(spark, requests=requests_for(tmp_path, *range(70)), **options).select("customer_id", "ab_group")))
+    options = {"store": store, "registry": registry, "output": out, "run_id": "../june 06:00", "challenger_version": 2}
+    everyone = groups_of(run_ab_setup(spark, requests=requests_for(tmp_path, *range(70)), **options))
     fewer = run_ab_setup(spark, requests=requests_for(tmp_path, *range(40, 0, -1), 7), **options)
-    assert dict(tuples(fewer.select("customer_id", "ab_group"))) == {number: everyone[number] for number in range(1, 41)}
-    assignments = f"{out}/june/assignments"
+    assert groups_of(fewer) == {number: everyone[number] for number in range(1, 41)}
+    assignments = f"{out}/run_id=..%2Fjune%2006%3A00/assignments"
     assert all(path.read_text().startswith("CustomerID,group\n") for path in data_files(assignments))
 
     treated = [number for number in range(1, 41) if everyone[number] == "treatment"]
-    invoices = add_file(tmp_path / "lines", "invoice_lines", [line(number, number, day="2025-06-02") for number in treated])
+    invoices = add_file(tmp_path / "lines", "invoice_lines", [line(n, n, day="2025-06-02") for n in treated])
     result = run_ab_readout(spark, assignments=assignments, invoices=invoices, start=date(2025, 6, 1)).first()
     assert tuple(result) == (40 - len(treated), len(treated), 0, len(treated), 0.0, 10.0, 10.0, 0.0)
 
     alike = [{"write_id": n, "customer_id": n, "event_time": at("2025-05-01"), "monetary": 0.1} for n in range(70)]
-    balance = run_ab_balance(spark, assignments=assignments, snapshots=add_file(tmp_path / "history", "feature_snapshots", alike))
-    assert tuples(balance.where("feature = 'monetary'").select("treatment_count", "standardized_diff")) == [(len(treated), None)]
+    snapshots = add_file(tmp_path / "history", "feature_snapshots", alike)
+    balance = run_ab_balance(spark, assignments=assignments, snapshots=snapshots).where("feature = 'monetary'")
+    assert tuples(balance.select("treatment_count", "standardized_diff")) == [(len(treated), None)]
 
 
 def test_campaign_lists_have_the_given_size_and_are_replaced(spark, tmp_path, store, out):
@@ -95,12 +100,15 @@ def test_campaign_lists_have_the_given_size_and_are_replaced(spark, tmp_path, st
 
     run_canary_prep(spark, store=store, registry=registry, output=out, campaign_size=59)
     assert len(listed("control")) == 59 and listed("canary") == [1, 2]
+    run_canary_prep(spark, store=store, registry=registry, output=out, campaign_size=20, exclusive=True)
+    assert listed("control")[-1] == 15 and listed("canary") == [16]
     run_canary_prep(spark, store=store, registry=registry, output=out, campaign_size=7)
     assert listed("control") == [0, 10, 20, 30, 40, 50, 1] and listed("canary") == []
 
 
 def test_promotion_archives_the_old_versions_once_and_needs_its_version(spark, tmp_path, store, out):
-    registry = registry_of(spark, tmp_path, stump(1, "Production"), stump(2, "Production"), stump(3, "Staging", low=7.0))
+    versions = stump(1, "Production"), stump(2, "Production"), stump(3, "Staging", low=7.0)
+    registry = registry_of(spark, tmp_path, *versions)
     untouched = data_files(registry)
     for missing in (None, 9):
         with pytest.raises(MissingInput):
@@ -116,5 +124,6 @@ def test_promotion_archives_the_old_versions_once_and_needs_its_version(spark, t
 
 
 def test_the_first_model_can_be_promoted_without_a_predecessor(spark, tmp_path, store, out):
-    scores = run_promotion(spark, registry=registry_of(spark, tmp_path, stump(1, "None")), store=store, output=out, version=1)
+    registry = registry_of(spark, tmp_path, stump(1, "None"))
+    scores = run_promotion(spark, registry=registry, store=store, output=out, version=1)
     assert tuples(scores)[0] == (0, None, 1, None, 200.0)

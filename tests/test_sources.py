@@ -22,6 +22,10 @@ def rows_of(spark, *rows):
     return small_frame(spark, (dict(zip(("key", "age", "value"), row, strict=True)) for row in rows), SCHEMA)
 
 
+def in_one_block(rows):
+    return rows.withColumn("block", F.lit(0))
+
+
 def failing_halfway(spark):
     value = F.when(F.col("id") < 7, "half").otherwise(F.raise_error("stopped on purpose"))
     return spark.range(0, 8, 1, 8).select(F.col("id").alias("key"), F.lit(9).alias("age"), value.alias("value"))
@@ -40,7 +44,7 @@ def test_a_keyed_table_keeps_the_newest_row_and_then_the_last_written(spark, out
 def test_a_stopped_write_leaves_the_previous_table_readable(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, keys=["key"])
     blocks = BlockTable(spark, str(tmp_path / "blocks"), SCHEMA)
-    writers = {keyed.read: keyed.upsert, blocks.read: lambda rows: blocks.replace_blocks(rows.withColumn("block", F.lit(0)))}
+    writers = {keyed.read: keyed.upsert, blocks.read: lambda rows: blocks.replace_blocks(in_one_block(rows))}
     for read, write in writers.items():
         write(rows_of(spark, (1, 1, "before")))
         with pytest.raises(SparkRuntimeException):
@@ -59,7 +63,8 @@ def test_the_training_file_survives_a_round_trip_through_csv(spark, awkward, out
 def test_a_csv_header_may_use_exchange_names_in_any_order(spark, tmp_path):
     others = [name for name in FEATURES if name not in ("tenure", "monetary")]
     header = ",".join([TARGET, "T", "monetary", "note", "CustomerID", "EventTime", *others])
-    lines = [f"{target},3.0,{monetary},x,101,2024-07-01 02:00:00{',1' * len(others)}" for target, monetary in (("5", "nan"), ("", "inf"))]
+    rest = "x,101,2024-07-01 02:00:00" + ",1" * len(others)
+    lines = [f"5,3.0,nan,{rest}", f",nan,inf,{rest}"]
     (tmp_path / "features.csv").write_text("\n".join([header, *lines]))
     first, second = read_training_file(spark, str(tmp_path)).orderBy("row_id").collect()
     assert (first[TARGET], first.tenure, first.customer_id, first.event_time.hour) == (5.0, 3, 101, 2)

@@ -40,7 +40,8 @@ def test_prepared_rows_are_scaled_by_the_training_side_alone(spark, request, tab
 def test_preparation_reads_csv_and_a_rerun_replaces_everything(spark, tiny, awkward, tmp_path, out):
     write_csv(load(spark, tiny, "labelled_features").repartition(3), str(tmp_path / "csv"))
     run_preparation(spark, data=table_path(awkward, "labelled_features"), output=out)
-    prepared = run_preparation(spark, data=str(tmp_path / "csv"), output=out)
+    prepared = run_preparation(spark, data=str(tmp_path / "csv"), output=out, csv=True)
+    assert spark.read.csv(f"{out}/scaled_csv", header=True).count() == prepared.count()
     assert_same_rows(prepared.toArrow(), prepare_training_data(spark, tiny).toArrow())
     assert spark.read.parquet(f"{out}/unscaled/split=test").count() == prepared.where("split = 'test'").count()
 
@@ -69,10 +70,12 @@ def test_the_model_beats_the_mean_on_held_out_rows(spark, sample):
 def test_held_out_rows_never_reach_the_model(spark, awkward, tmp_path):
     def train(data, name):
         scored = run_training(spark, data=data, output=str(tmp_path / name), max_depth=3, tree_count=10)
-        return scored.where("split = 'train'").toArrow(), [row.row_id for row in scored.where("split = 'test'").collect()]
+        test_ids = [row.row_id for row in scored.where("split = 'test'").collect()]
+        return scored.where("split = 'train'").toArrow(), test_ids
 
     before, held_out = train(table_path(awkward, "labelled_features"), "before")
-    changes = {name: F.when(F.col("row_id").isin(held_out), 1e6).otherwise(F.col(name)) for name in ("monetary", TARGET)}
+    is_held_out = F.col("row_id").isin(held_out)
+    changes = {name: F.when(is_held_out, 1e6).otherwise(F.col(name)) for name in ("monetary", TARGET)}
     load(spark, awkward, "labelled_features").withColumns(changes).write.parquet(str(tmp_path / "changed"))
     assert_same_rows(train(str(tmp_path / "changed"), "after")[0], before)
 
