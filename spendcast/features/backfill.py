@@ -11,7 +11,6 @@ from spendcast.features.customers import with_site_features
 from spendcast.features.purchases import WINDOW_DAYS, purchase_feature_columns
 from spendcast.features.site import SITE_WINDOW, known_events, site_features
 from spendcast.features.windows import purchase_ledger
-from spendcast.functions.columns import array_literal
 from spendcast.functions.times import day_of, during, instant, month_starts
 from spendcast.schemas import FEATURES
 from spendcast.session import new_run_folder
@@ -72,8 +71,8 @@ def _purchase_features(lines: DataFrame, days: Sequence[date]) -> DataFrame:
         windows.append(F.sum(F.col(f"opened_{width}") - left_window).alias(f"invoices_{width}d"))
         windows.append(F.sum(F.when(age <= width, F.col("cents"))).alias(f"cents_{width}d"))
     totals = (
-        ledger.withColumn("as_of", _each(days))
-        .where(age > 0)
+        ledger.withColumn("as_of", _as_of_days(days, "purchase_date < {day}"))
+        .dropna(subset="as_of")
         .groupBy(*_KEYS)
         .agg(
             F.min("purchase_date").alias("first_purchase"),
@@ -88,9 +87,12 @@ def _purchase_features(lines: DataFrame, days: Sequence[date]) -> DataFrame:
 
 def _site_features(events: DataFrame, days: Sequence[date]) -> DataFrame:
     relevant = known_events(events).where(during("event_timestamp", min(days) - SITE_WINDOW, max(days)))
-    copies = relevant.withColumn("event_date", day_of("event_timestamp")).withColumn("as_of", _each(days))
-    return site_features(copies.where(F.datediff("as_of", "event_date").between(1, SITE_WINDOW.days)), _KEYS)
+    in_window = _as_of_days(days, f"datediff({{day}}, event_date) BETWEEN 1 AND {SITE_WINDOW.days}")
+    copies = relevant.withColumn("event_date", day_of("event_timestamp")).withColumn("as_of", in_window)
+    return site_features(copies.dropna(subset="as_of"), _KEYS)
 
 
-def _each(days: Sequence[date]) -> Column:
-    return F.explode(array_literal(sorted(set(days)), "date"))
+def _as_of_days(days: Sequence[date], condition: str) -> Column:
+    """A generator of the days that meet an SQL condition on {day}, with null for each of the others."""
+    literals = (f"DATE '{day}'" for day in sorted(set(days)))
+    return F.explode(F.array(*(F.expr(f"if({condition.format(day=day)}, {day}, NULL)") for day in literals)))

@@ -35,9 +35,9 @@ def named_struct(**fields: object) -> Column:
 
 
 def evaluated_once(expensive: Column) -> Column:
-    """The same value, for use in a `select`, shielded from being copied into later filters.
+    """The same value, as a new column that later steps cannot cause to be computed again.
 
-    Catalyst pushes a filter below a projection by repeating the projected expression inside it, which would parse
-    a text twice. It cannot push a filter through a generator.
+    Spark repeats a projected expression inside each filter that it pushes down, and for each row that a later
+    `explode` makes, which would parse a text many times. It does neither with the output of a generator.
     """
     return F.explode(F.array(expensive))

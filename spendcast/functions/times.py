@@ -1,6 +1,7 @@
 """Zone-free instants, spans and calendar arithmetic."""
 
 import calendar
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -35,7 +36,12 @@ def month_starts(first: date, last: date) -> list[date]:
 
 def instant(moment: date) -> Column:
     """A zone-free timestamp literal; `lit` would read the value in the machine's zone."""
-    return F.expr(f"TIMESTAMP_NTZ '{as_datetime(moment).isoformat()}'")
+    return F.expr(_literal(moment))
+
+
+def at_any(timestamp: str, moments: Sequence[date]) -> Column:
+    """Whether a timestamp equals one of the moments."""
+    return F.expr(f"{timestamp} IN ({', '.join(map(_literal, moments))})" if moments else "false")
 
 
 def span(length: timedelta) -> Column:
@@ -58,3 +64,7 @@ def clock_slot(timestamp: ColumnOrName, length: timedelta) -> Column:
     """The number of the fixed slot, a whole number of seconds long, that a timestamp falls in."""
     seconds = (as_column(timestamp) - instant(datetime.min)).cast("bigint")
     return F.floor(seconds / int(length.total_seconds()))
+
+
+def _literal(moment: date) -> str:
+    return f"TIMESTAMP_NTZ '{as_datetime(moment).isoformat()}'"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.evaluation.holdout import labelled_rows
-from spendcast.functions.columns import array_literal
+from spendcast.functions.columns import array_literal, evaluated_once
 from spendcast.functions.features import feature_names, finite_features
 from spendcast.functions.times import day_of, during
 from spendcast.model.scaler import feature_statistics
@@ -53,7 +53,7 @@ class FeatureBaseline:
 
     def daily_counts(self, snapshots: DataFrame) -> DataFrame:
         """Per `event_date` and `feature_no`, the rows in each bin. Works on a stream too."""
-        cells = _feature_cells(snapshots, day_of("event_time").alias("event_date"))
+        cells = _feature_cells(snapshots.withColumn("event_date", evaluated_once(day_of("event_time"))), "event_date")
         with_edges = cells.withColumn("edges", _of_feature(self.edges, "double"))
         return bin_counts(with_edges, ["event_date", "feature_no"], "value")
 
@@ -143,7 +143,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_quantiles(load(spark, data_dir, "feature_snapshots"))
 
 
-def _feature_cells(rows: DataFrame, *carried: Column) -> DataFrame:
+def _feature_cells(rows: DataFrame, *carried: str) -> DataFrame:
     return rows.select(*carried, F.posexplode(F.array(*finite_features())).alias("feature_no", "value"))
 
 

@@ -1,4 +1,4 @@
-"""Finding hot keys, and joins that do not send a hot key to a single task."""
+"""Finding hot keys, and joins and writes that do not send a hot key to a single task."""
 
 from collections.abc import Sequence
 
@@ -13,6 +13,7 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _COPIES_PER_TASK = 100_000
+_PIECES_PER_FOLDER = 16
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -73,6 +74,15 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), in_chunk))).drop(count, "_done", "_copy")
 
 
+def gather_by_folder(rows: DataFrame, folder: Sequence[str], row_id: Sequence[str]) -> DataFrame:
+    """Lay rows out for a write that is partitioned by `folder`: in few files each, but never a whole folder per task.
+
+    Adaptive execution merges the salted pieces while they are small, and splits them further once they are large.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*row_id), F.lit(_PIECES_PER_FOLDER)))
+    return salted.hint("rebalance", *folder, "_salt").drop("_salt")
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (size or 0) <= MAX_BROADCAST_BYTES

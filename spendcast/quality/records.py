@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.functions.features import feature_names
 from spendcast.functions.times import day_of
-from spendcast.operators.rules import failure_counts
+from spendcast.operators.reshape import summarize_features
 from spendcast.schemas import FEATURES, WHOLE_NUMBER_FEATURES
 from spendcast.sources.tables import load
 from spendcast.store.records import with_decoded_features
@@ -16,23 +15,21 @@ def record_quality(records: DataFrame) -> DataFrame:
 
     Only the last two make a feature not `ok`, since scoring has a rule for the others.
     """
-    repeated = (F.expr(f"size(names) - size(array_remove(names, '{name}')) > 1") for name in FEATURES)
-    decoded = with_decoded_features(records).withColumn("names", F.col("entries.feature_name"))
-    per_record = decoded.select(
-        day_of("event_time").alias("event_date"), "features", "absent", F.array(*repeated).alias("repeated")
+    decoded = with_decoded_features(records).withColumns(
+        {"event_date": day_of("event_time"), "names": F.col("entries.feature_name")}
     )
-    cells = per_record.select("*", F.posexplode("features").alias("index", "value"))
-    index, value = F.col("index"), F.col("value")
-    faults = {
-        "absent": F.col("absent")[index],
-        "repeated": F.col("repeated")[index],
-        "unreadable": value.isNull(),
-        "not_whole": index.isin(*map(FEATURES.index, WHOLE_NUMBER_FEATURES)) & (value != F.rint(value)),
-    }
-    counts = cells.groupBy("event_date", index).agg(F.count("*").alias("record_count"), *failure_counts(faults))
-    ok = F.col("unreadable") + F.col("not_whole") == 0
-    feature = feature_names()[index]
-    return counts.select("event_date", feature.alias("feature"), "record_count", *faults, ok.alias("ok"))
+    counts = summarize_features(
+        decoded,
+        ["event_date"],
+        FEATURES,
+        record_count="count(*)",
+        absent="count_if(absent[{index}])",
+        repeated="count_if(size(names) - size(array_remove(names, '{name}')) > 1)",
+        unreadable="count_if(features[{index}] IS NULL)",
+        not_whole="count_if(features[{index}] != rint(features[{index}]))",
+    )
+    not_whole = F.when(F.col("feature").isin(*WHOLE_NUMBER_FEATURES), F.col("not_whole")).otherwise(0)
+    return counts.withColumn("not_whole", not_whole).withColumn("ok", F.col("unreadable") + F.col("not_whole") == 0)
 
 
 def validate_feature_records(spark: SparkSession, data_dir: str) -> DataFrame:

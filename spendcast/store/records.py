@@ -79,9 +79,8 @@ def export_feature_records(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = table_path(data_dir, "feature_snapshots")
     exported = run_record_export(spark, snapshots=snapshots, output=new_run_folder(spark, "records"))
     texts = F.map_from_entries("Record")
-    identified = exported.withColumns(
-        {"customer_id": texts["CustomerID"].cast("bigint"), "event_time": texts["EventTime"].cast("timestamp_ntz")}
-    )
+    identified = exported.withColumn("customer_id", evaluated_once(texts["CustomerID"].cast("bigint")))
+    identified = identified.withColumn("event_time", evaluated_once(texts["EventTime"].cast("timestamp_ntz")))
     entries = identified.select("customer_id", "event_time", F.inline("Record"))
     return entries.where(F.col("FeatureName").isin(*FEATURES)).select(
         "customer_id",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.functions.times import day_of, instant, span
-from spendcast.operators.skew import without_known_keys
+from spendcast.operators.skew import gather_by_folder, without_known_keys
 from spendcast.quality.events import MAX_DELAY
 from spendcast.session import new_run_folder
 from spendcast.sources import folders
@@ -44,7 +44,7 @@ def sort_batch(target: str, messages: DataFrame, batch_no: int) -> None:
                 "batch": F.lit(batch_no),
             }
         )
-        by_folder = judged.drop("is_original").hint("rebalance", "status", "day")
+        by_folder = gather_by_folder(judged.drop("is_original"), ["status", "day"], ["sequence_no"])
         replace_partitions(by_folder, target, "status", "day", "batch")
     finally:
         parsed.unpersist()
