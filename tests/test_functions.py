@@ -1,6 +1,9 @@
 """Column expressions: strict parsing, exact money, calendar arithmetic and keyed draws."""
 
+import json
 import math
+import random
+import re
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -38,6 +41,7 @@ REQUESTS = [
     ('{"Customer\\u0049D": 9223372036854775807}', True, 2**63 - 1),
     ('{"CustomerID": 1, "x": {"a": 1, "a": 2}}', True, 1),
     ('{"CustomerID": 1, "CustomerID": 2}', True, 2),
+    (json.dumps({"note": 'a"\n' * 50_000, "tags": ["x"] * 50_000, "CustomerID": 3}), True, 3),
     ('{"CustomerID": 9223372036854775808}', True, None),
     ('{"CustomerID": 1.0}', True, None),
     ('{"CustomerID": 1e2}', True, None),
@@ -65,6 +69,31 @@ def test_a_request_is_exactly_one_object_with_an_integer_id(spark):
     assert [row[1:] for row in parsed] == REQUESTS
 
 
+def test_damaged_lines_are_judged_as_the_standard_json_parser_does(spark):
+    def expected(text):
+        try:
+            request = json.loads(text, parse_constant=int)
+        except ValueError:
+            return False, None
+        customer = request.get("CustomerID") if isinstance(request, dict) else None
+        is_id = type(customer) in (int, str) and re.fullmatch("-?[0-9]+", str(customer))
+        return isinstance(request, dict), int(customer) if is_id else None
+
+    # Made up for the test: valid lines with a few characters replaced, added or dropped at random.
+    draw, texts = random.Random(5), []
+    values = ['120, "x": [1.5, {"y": "z"}]', '"12"', '{"a": 1, "a": 2}', '[1, null, {"a": true}], "b": 2']
+    valid = [f'{{"CustomerID": {value}}}' for value in values]
+    for _ in range(20_000):
+        characters = list(draw.choice(valid))
+        for _ in range(draw.randrange(3)):
+            place = draw.randrange(len(characters) + 1)
+            characters[place : place + draw.randrange(2)] = draw.choice(["", *'{}[]",:\\/ \t\n-+.e01é\0'])
+        texts.append("".join(characters))
+    lines = frame(spark, "score_requests", ({"line_id": number, "line": text} for number, text in enumerate(texts)))
+    for row in parse_requests(lines).collect():
+        assert (row.is_object, row.customer_id) == expected(row.line), row.line
+
+
 def test_a_member_of_the_wrong_form_nulls_only_its_own_field(spark):
     # Event payloads, made up for the test.
     payloads = [

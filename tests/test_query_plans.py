@@ -7,6 +7,7 @@ import pytest
 
 from spendcast.commands import REPORTS
 from spendcast.features.customers import customer_features
+from spendcast.functions.json_members import parse_object
 from spendcast.schemas import FEATURES
 from spendcast.scoring.requests import valid_requests
 from spendcast.sources.tables import load
@@ -37,6 +38,8 @@ def test_newest_rows_are_picked_before_the_shuffle(spark, tiny):
 
 
 def test_filters_do_not_make_text_be_parsed_again(spark, tiny):
-    assert plan_of(valid_requests(load(spark, tiny, "score_requests"))).count("from_json") == 1
+    requests = load(spark, tiny, "score_requests")
+    unfiltered = requests.select(parse_object("line", ["CustomerID"]).alias("request"))
+    assert plan_of(valid_requests(requests)).count("from_json") == plan_of(unfiltered).count("from_json") > 0
     readable = with_decoded_features(load(spark, tiny, "feature_records")).where("readable")
     assert plan_of(readable).count("RLIKE") == len(FEATURES)
