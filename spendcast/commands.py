@@ -37,8 +37,10 @@ from spendcast.monitoring.realized import (
 from spendcast.plans.full_cycle import run_full_cycle
 from spendcast.plans.retraining import run_retraining
 from spendcast.plans.weekly_training import run_weekly_training
+from spendcast.monitoring.triggers import retraining_triggers
 from spendcast.quality.coverage import customer_source_coverage, feature_freshness_audit
 from spendcast.quality.events import run_event_quality
+from spendcast.quality.parity import feature_store_parity
 from spendcast.quality.records import validate_feature_records
 from spendcast.release.agreement import logged_shadow_comparison, top_segment_overlap
 from spendcast.release.canary import run_canary_prep
@@ -139,8 +141,10 @@ REPORTS = (
     cumulative_gain_curve,
     lift_deciles,
     realized_error_monitor,
+    retraining_triggers,
     customer_source_coverage,
     feature_freshness_audit,
+    feature_store_parity,
     validate_feature_records,
     logged_shadow_comparison,
     top_segment_overlap,

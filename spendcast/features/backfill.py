@@ -14,8 +14,9 @@ from spendcast.features.windows import purchase_ledger
 from spendcast.functions.times import day_of, during, instant, month_starts
 from spendcast.schemas import FEATURES
 from spendcast.session import new_run_folder
+from spendcast.sources.exchange import read_events, read_purchases
 from spendcast.sources.progress import Progress
-from spendcast.sources.tables import read_table, table_path
+from spendcast.sources.tables import table_path
 from spendcast.store.feature_store import FeatureStore
 
 _KEYS = ("customer_id", "as_of")
@@ -42,7 +43,7 @@ def run_backfill(
     feature_store, progress = FeatureStore(spark, store), Progress(spark, f"{store}/backfill")
     pending = months if rerun else sorted(set(months).difference(progress.finished_days()))
     if pending:
-        sources = read_table(spark, invoices, "invoice_lines"), read_table(spark, events, "behavior_events")
+        sources = read_purchases(spark, invoices), read_events(spark, events)
         feature_store.write_history(features_on_days(*sources, pending))
         progress.finish(*pending)
     return feature_store.snapshots(months).select("customer_id", "event_time", *FEATURES)

@@ -10,7 +10,7 @@ from spendcast.scoring.log import finite_scores
 from spendcast.sources.tables import load
 
 
-def run_fairness(log: DataFrame, profiles: DataFrame) -> DataFrame:
+def group_fairness(log: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per run and profile attribute: the groups with the highest and lowest mean score, and the ratio of the two.
 
     Of groups with equal means, the first by name is reported. Scores are summed per customer before the join, so
@@ -37,4 +37,4 @@ def run_fairness(log: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def fairness_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which country and which acquisition channel get the highest and lowest mean prediction in each run."""
-    return run_fairness(load(spark, data_dir, "prediction_log"), load(spark, data_dir, "customer_profiles"))
+    return group_fairness(load(spark, data_dir, "prediction_log"), load(spark, data_dir, "customer_profiles"))

@@ -103,6 +103,15 @@ REALIZED_ERRORS = f"""
     SELECT * RENAME (n AS customer_count), rmse > 250 OR gini < 0.3 AS degraded
     FROM {metrics(_realized(_RUN_AND_VERSION), _RUN_AND_VERSION)}"""
 
+RETRAINING_ALERTS = f"""
+    SELECT run_date, psi, coalesce(drift.alert, 'none') AS alert, degraded,
+           concat_ws(',', if(psi > 0.25, 'drift', NULL), if(degraded, 'decay', NULL)) AS reasons,
+           reasons <> '' AS retrain
+    FROM (SELECT DISTINCT run_date FROM {PRODUCTION_SCORES})
+    LEFT JOIN ({PREDICTION_DRIFT}) drift USING (run_date)
+    LEFT JOIN (SELECT run_date, bool_or(degraded) AS degraded FROM ({REALIZED_ERRORS})
+               WHERE run_kind = 'production' GROUP BY ALL) USING (run_date)"""
+
 # The true values that the approximate queries estimate.
 EXACT_COUNTRY_GINI = f"""
     WITH located AS (

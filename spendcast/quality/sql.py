@@ -1,7 +1,7 @@
 """What the quality reports return, stated in DuckDB SQL for the tests."""
 
 from spendcast.schemas import WHOLE_NUMBER_FEATURES
-from spendcast.sql import ACTIVE_CUSTOMERS, RECORD_CELLS
+from spendcast.sql import ACTIVE_CUSTOMERS, RECORD_CELLS, STANDING_SNAPSHOTS, cells, newest
 
 EVENT_QUALITY = """
     WITH judged AS (
@@ -51,3 +51,15 @@ FEATURE_FRESHNESS = f"""
           LEFT JOIN (SELECT customer_id, max(event_time) AS feature_time FROM feature_records GROUP BY ALL)
           USING (customer_id))
     GROUP BY ALL"""
+
+STORE_PARITY = f"""
+    WITH online AS (
+        SELECT * REPLACE (if(entry_count = 0, NULL, value) AS value)
+        FROM {newest(RECORD_CELLS, "customer_id, event_time, feature", "put_id DESC")})
+    SELECT event_time::DATE AS event_date, feature, count(put_id) FILTER (write_id IS NOT NULL) AS paired,
+           count(*) FILTER (put_id IS NULL) AS offline_only, count(*) FILTER (write_id IS NULL) AS online_only,
+           count(put_id) FILTER (write_id IS NOT NULL AND (offline.value IS NULL) <> (online.value IS NULL))
+               AS one_sided,
+           count(*) FILTER (abs(offline.value - online.value) > 0.005) AS different,
+           max(abs(offline.value - online.value)) AS largest_difference
+    FROM {cells(STANDING_SNAPSHOTS)} offline FULL JOIN online USING (customer_id, event_time, feature) GROUP BY ALL"""

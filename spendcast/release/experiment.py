@@ -16,7 +16,7 @@ from spendcast.schemas import FEATURES
 from spendcast.scoring.log import PRODUCTION_RUN, on_dates
 from spendcast.scoring.requests import active_customers
 from spendcast.session import new_run_folder
-from spendcast.sources.exchange import read_requests, write_csv
+from spendcast.sources.exchange import read_purchases, read_requests, write_csv
 from spendcast.sources.tables import load, read_table, small_frame, table_path
 from spendcast.store.history import latest_snapshots
 from spendcast.store.online import read_serving_features
@@ -110,7 +110,7 @@ def run_ab_readout(
     spark: SparkSession, *, assignments: str, invoices: str, start: date, days: int = TEST_DAYS
 ) -> DataFrame:
     """Compare what the groups of an assignment file spent in the days from `start`."""
-    return readout(read_assignments(spark, assignments), read_table(spark, invoices, "invoice_lines"), start, days)
+    return readout(read_assignments(spark, assignments), read_purchases(spark, invoices), start, days)
 
 
 def ab_test_setup(spark: SparkSession, data_dir: str) -> DataFrame:

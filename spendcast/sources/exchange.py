@@ -1,4 +1,4 @@
-"""The JSON-lines and CSV files exchanged with other teams: requests, scores, training files, lists and reports."""
+"""The files exchanged with other teams: source exports, requests, scores, training files, lists and reports."""
 
 from collections.abc import Sequence
 
@@ -38,6 +38,17 @@ def file_format(spark: SparkSession, path: str, *accepted: str) -> str:
     return found
 
 
+def read_purchases(spark: SparkSession, path: str) -> DataFrame:
+    """What the features need of a Parquet table of invoice lines."""
+    return _read_columns(spark, path, "invoice_lines", ["customer_id", "invoice_no", "invoice_date", "sale_price"])
+
+
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """What the features need of a Parquet table of site events."""
+    needed = ["customer_id", "session_id", "event_timestamp", "session_duration_seconds", "event_type"]
+    return _read_columns(spark, path, "behavior_events", needed)
+
+
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """Score requests as (`line_id`, `line`), from JSON-lines files or a Parquet table of their lines.
 
@@ -57,8 +68,7 @@ def read_training_file(spark: SparkSession, path: str) -> DataFrame:
     as_text = StructType([StructField(name, StringType()) for name in header])
     lines = spark.read.csv(path, as_text, header=True, enforceSchema=False, mode="FAILFAST")
     rows = lines.withColumnsRenamed(OWN_NAMES)
-    if lacking := [name for name in (*FEATURES, TARGET) if name not in rows.columns]:
-        raise MissingInput(f"the training file at {path} lacks {', '.join(lacking)}")
+    _require_columns(rows, [*FEATURES, TARGET], path)
     optional = {"row_id": F.monotonically_increasing_id(), "customer_id": F.lit(None), "event_time": F.lit(None)}
     filled = {name: value for name, value in optional.items() if name not in rows.columns}
     # Other tools write counts as 3.0 once a column has gaps, and spell NaN and infinity in ways that only a cast knows.
@@ -110,5 +120,24 @@ def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.json(path, schema, mode="FAILFAST")
 
 
+def _read_columns(spark: SparkSession, path: str, table: str, needed: Sequence[str]) -> DataFrame:
+    """Columns in their declared types, whether the files use these or exchange names and looser types.
+
+    The files are looked at first, because a declared column that they lack would silently be read as null.
+    """
+    found = spark.read.parquet(path)
+    declared = read_table(spark, path, table).select(*needed)
+    if set(declared.dtypes) <= set(found.dtypes):
+        return declared
+    renamed = found.withColumnsRenamed(OWN_NAMES)
+    _require_columns(renamed, needed, path)
+    return renamed.select(*(F.col(name).cast(kind) for name, kind in declared.dtypes))
+
+
+def _require_columns(rows: DataFrame, needed: Sequence[str], path: str) -> None:
+    if lacking := [name for name in needed if name not in rows.columns]:
+        raise MissingInput(f"the table at {path} lacks {', '.join(lacking)}")
+
+
 def _format_of(name: str) -> str | None:
     return next((_SUFFIX_FORMATS[part] for part in reversed(name.split(".")[1:]) if part in _SUFFIX_FORMATS), None)

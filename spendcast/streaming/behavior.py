@@ -20,7 +20,7 @@ from spendcast.sources import folders
 from spendcast.sources.tables import read_folders, table_path, write_table
 from spendcast.sources.upserts import KeyedTable
 from spendcast.streaming.distinct import first_sightings
-from spendcast.streaming.runner import for_each_batch, read_stream
+from spendcast.streaming.runner import for_each_batch, read_stream, require_matching_progress
 
 _DAY = timedelta(days=1)
 # A day can receive events until a day after its end.
@@ -111,6 +111,7 @@ def run_session_stream(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Cut the event stream into sessions as it arrives, joining those that a delayed event bridges."""
+    require_matching_progress(spark, target, progress)
     events = read_stream(spark, source, "behavior_events", files_per_batch)
     for_each_batch(events, partial(extend_sessions, target), progress, continuous)
     return session_table(spark, target)

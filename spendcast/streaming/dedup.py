@@ -20,7 +20,7 @@ from spendcast.session import new_run_folder
 from spendcast.sources import folders
 from spendcast.sources.tables import read_output, replace_partitions, table_path
 from spendcast.streaming.landing import PARSED_MESSAGES, parse_messages
-from spendcast.streaming.runner import for_each_batch, read_stream
+from spendcast.streaming.runner import for_each_batch, read_stream, require_matching_progress
 
 _EVENT = ["event_id", "event_timestamp"]
 _SORTED = f"{PARSED_MESSAGES}, day date, batch bigint"
@@ -60,6 +60,7 @@ def run_deduplication(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Sort raw event messages into kept events, resends, late events and unreadable messages."""
+    require_matching_progress(spark, target, progress)
     messages = read_stream(spark, source, "event_messages", files_per_batch)
     for_each_batch(messages, partial(sort_batch, target), progress, continuous)
     return read_output(spark, target, _SORTED).select("sequence_no", *_EVENT, "status")

@@ -18,7 +18,7 @@ from spendcast.sources.upserts import KeyedTable
 from spendcast.store.history import latest_snapshots
 from spendcast.store.online import current_records_table
 from spendcast.store.records import RECORD_ORDER, with_texts
-from spendcast.streaming.runner import for_each_batch, read_stream
+from spendcast.streaming.runner import for_each_batch, read_stream, require_matching_progress
 
 _SCORES = "customer_id bigint, write_id bigint, event_time timestamp_ntz, model_version bigint, clv_prediction double"
 _ALERTS = "event_date date, feature string, row_count bigint, psi double, alert string"
@@ -38,6 +38,7 @@ def run_store_stream(
     Both writes can be repeated without effect, so a batch that stopped between them is mended by its replay.
     """
     history, online = f"{target}/record_history", current_records_table(spark, target)
+    require_matching_progress(spark, history, progress)
 
     def write(records: DataFrame, batch_no: int) -> None:
         filed = records.withColumns({"event_date": day_of("event_time"), "batch": F.lit(batch_no)})

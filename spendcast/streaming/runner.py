@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from spendcast.errors import CheckFailed
 from spendcast.schemas import TABLES
 from spendcast.sources import folders
 from spendcast.sources.tables import parse_schema
@@ -37,6 +38,12 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     return spark.readStream.schema(schema).options(**limit).parquet(path).selectExpr(*schema.names)
 
 
+def require_matching_progress(spark: SparkSession, target: str, progress: str) -> None:
+    """Refuse to count batches from 0 again for output that is filed by batch number; they would pass for replays."""
+    if folders.children(spark, target) and not folders.exists(spark, progress):
+        raise CheckFailed(f"{target} holds the output of an earlier stream, whose progress is not at {progress}")
+
+
 def run_stream(spark: SparkSession, writer: DataStreamWriter, progress: str, continuous: bool) -> None:
     """Process all input that `progress` has not recorded yet and stop, or with `continuous` keep flushing."""
     trigger = {"processingTime": FLUSH_INTERVAL} if continuous else {"availableNow": True}

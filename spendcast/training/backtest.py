@@ -13,8 +13,8 @@ from spendcast.model.boosting import RAW_TARGET_CAP, TreeSettings, train_model
 from spendcast.operators.metrics import prediction_metrics
 from spendcast.schemas import SITE_FEATURES, TARGET
 from spendcast.session import checkpoint, new_run_folder
-from spendcast.sources.exchange import write_report
-from spendcast.sources.tables import read_table, table_path, write_table
+from spendcast.sources.exchange import read_purchases, write_report
+from spendcast.sources.tables import table_path, write_table
 
 
 def labelled_purchases(lines: DataFrame, cutoff: date) -> DataFrame:
@@ -28,7 +28,7 @@ def run_backtest(spark: SparkSession, *, invoices: str, output: str, cutoff: dat
 
     Nothing dated from `cutoff` on reaches the model. Writes <output>/model, <output>/predictions and <output>/metrics.
     """
-    lines = read_table(spark, invoices, "invoice_lines")
+    lines = read_purchases(spark, invoices)
     past = checkpoint(labelled_purchases(lines, add_months(cutoff, -HORIZON_MONTHS)))
     model = train_model(past, TreeSettings(cap_quantile=RAW_TARGET_CAP), row_id="customer_id")
     model.save(spark, f"{output}/model")

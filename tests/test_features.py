@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from spendcast.errors import CheckFailed
+from spendcast.errors import CheckFailed, MissingInput
 from spendcast.features.backfill import run_backfill
 from spendcast.features.customers import customer_features, run_feature_job
 from spendcast.features.incremental import NightlyRefresh
@@ -84,6 +84,19 @@ def test_the_store_holds_each_snapshot_once_and_an_older_one_never_wins(spark, s
     assert tuples(online) == tuples(latest_snapshots(history).select(*online.columns))
 
 
+def test_exports_with_exchange_names_and_text_ids_are_read_and_others_refused(spark, sources, tmp_path, out):
+    lines = spark.sql("VALUES ('101', 'A1', '2025-05-02', 15.5), ('101', 'A2', '2025-06-21', 25.0)")
+    events = spark.sql("VALUES ('101', 's1', TIMESTAMP '2025-06-26', 180, 'add_to_cart')")
+    lines.toDF("CustomerID", "InvoiceNo", "InvoiceDate", "SalePrice").write.parquet(f"{tmp_path}/exported-lines")
+    events.toDF("CustomerID", *list(EVENTS[0])[1:5]).write.parquet(f"{tmp_path}/exported-events")
+    exports = {"invoices": f"{tmp_path}/exported-lines", "events": f"{tmp_path}/exported-events"}
+
+    run_feature_job(spark, **exports, store=out, as_of=AS_OF)
+    assert tuples(FeatureStore(spark, out).online.read()) == [(101, 50, 2, 20.25, 60, 1, 25, 2, 40.5, 1, 180, 1, AS_OF)]
+    with pytest.raises(MissingInput, match="lacks invoice_no"):
+        run_feature_job(spark, invoices=sources["events"], events=sources["events"], store=out, as_of=AS_OF)
+
+
 def test_the_backfill_adds_missing_months_and_reruns_only_what_it_is_told(spark, sources, out):
     may, june, july = date(2025, 5, 1), date(2025, 6, 1), date(2025, 7, 1)
     run_backfill(spark, **sources, store=out, first_month=june, last_month=june)
