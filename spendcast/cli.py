@@ -28,13 +28,14 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, description=description, help=summary)
         _add_options(command, function)
         command.add_argument("--save-result", metavar="PATH", help="write the result as Parquet to a new folder")
+        command.add_argument("--quiet", action="store_true", help="do not compute a preview of the result")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and show the first rows of its result. Returns 1 if a check failed or an input is missing."""
     options = vars(build_parser().parse_args(arguments))
-    name, result_path = options.pop("command"), options.pop("save_result")
+    name, result_path, quiet = options.pop("command"), options.pop("save_result"), options.pop("quiet")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     _log.setLevel(logging.INFO)
     try:
@@ -46,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(result)
     elif result_path:
         result.write.parquet(result_path)
-    else:
+    elif not quiet:
         result.show(truncate=40)
     return 0
 

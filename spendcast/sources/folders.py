@@ -1,7 +1,5 @@
 """Looking at folders through Hadoop's file system layer. Nothing here removes anything."""
 
-from itertools import islice
-
 from pyspark.sql import SparkSession
 
 _FINISHED = "_SUCCESS"
@@ -66,12 +64,6 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in children(spark, folder) if is_finished(spark, f"{folder}/{name}")]
 
 
-def last_finished_child(spark: SparkSession, folder: str) -> list[str]:
-    """The last of `finished_children`, if there is one, without checking those before it."""
-    newest_first = (name for name in reversed(children(spark, folder)) if is_finished(spark, f"{folder}/{name}"))
-    return list(islice(newest_first, 1))
-
-
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -17,7 +17,7 @@ from spendcast.operators.sessions import session_pieces, stitch_pieces
 from spendcast.quality.events import MAX_DELAY
 from spendcast.session import new_run_folder
 from spendcast.sources import folders
-from spendcast.sources.tables import read_folders, table_path, write_table
+from spendcast.sources.tables import read_output, table_path, write_table
 from spendcast.sources.upserts import KeyedTable
 from spendcast.streaming.distinct import first_sightings
 from spendcast.streaming.runner import for_each_batch, read_stream, require_matching_progress
@@ -81,13 +81,13 @@ def extend_sessions(target: str, events: DataFrame, batch_no: int) -> None:
     A session is closed once no timely event can reach it. `session_window` is of no use here, as it shows a session
     only after closing it and sends all of a customer's events to one task.
     """
-    spark, folder = events.sparkSession, f"{target}/batch={batch_no:010d}"
-    last_arrival = events.agg(F.max("arrived_at")).first()[0]
-    if last_arrival is None or folders.is_finished(spark, folder):
+    spark, folder = events.sparkSession, _batch_folder(target, batch_no)
+    previous, last_arrival = _last_batch(spark, target), events.agg(F.max("arrived_at")).first()[0]
+    if last_arrival is None or previous == batch_no:
         return
     counts = session_counts()
     pieces = session_pieces(timely_events(events), "customer_id", "event_timestamp", SESSION_GAP, **counts)
-    still_open = _read_sessions(spark, target, folders.last_finished_child(spark, target), "open")
+    still_open = read_output(spark, f"{_batch_folder(target, previous)}/state=open", _SESSIONS)
     sessions = stitch_pieces(pieces.unionByName(still_open), "customer_id", SESSION_GAP, list(counts))
     out_of_reach = F.col("session_end") < instant(last_arrival - MAX_DELAY - SESSION_GAP)
     state = F.when(out_of_reach, "closed").otherwise("open")
@@ -97,8 +97,8 @@ def extend_sessions(target: str, events: DataFrame, batch_no: int) -> None:
 
 def session_table(spark: SparkSession, target: str) -> DataFrame:
     """Every session once: those that any finished batch closed, and those that the last one left open."""
-    batches = folders.finished_children(spark, target)
-    return _read_sessions(spark, target, batches, "closed").union(_read_sessions(spark, target, batches[-1:], "open"))
+    last, stored = _last_batch(spark, target), read_output(spark, target, f"{_SESSIONS}, batch bigint, state string")
+    return stored.where(f"batch = {last} OR (batch < {last} AND state = 'closed')").drop("batch", "state")
 
 
 def run_session_stream(
@@ -129,6 +129,13 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_session_stream(spark, source=source, target=f"{run}/sessions", progress=f"{run}/progress")
 
 
-def _read_sessions(spark: SparkSession, target: str, batches: list[str], state: str) -> DataFrame:
-    paths = (f"{target}/{batch}/state={state}" for batch in batches)
-    return read_folders(spark, [path for path in paths if folders.exists(spark, path)], _SESSIONS)
+def _batch_folder(target: str, batch_no: int) -> str:
+    return f"{target}/batch={batch_no:010d}"
+
+
+def _last_batch(spark: SparkSession, target: str) -> int:
+    """The number of the last batch that was written completely, or -1."""
+    for name in reversed(folders.children(spark, target)):
+        if folders.is_finished(spark, f"{target}/{name}"):
+            return int(name.removeprefix("batch="))
+    return -1
