@@ -47,7 +47,7 @@ def sessions(events: str) -> str:
     return f"""(
         SELECT customer_id, min(event_timestamp) AS session_start, max(event_timestamp) AS session_end, session_no,
                count(*) AS event_count, count(*) FILTER (event_type = 'add_to_cart') AS add_to_cart_count
-        FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY event_timestamp) AS session_no
+        FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY customer_id ORDER BY event_timestamp)::BIGINT AS session_no
               FROM (SELECT *, coalesce(event_timestamp > INTERVAL 30 MINUTE + lag(event_timestamp)
                                        OVER (PARTITION BY customer_id ORDER BY event_timestamp), true) AS opens
                     FROM {events} WHERE customer_id IS NOT NULL AND event_timestamp IS NOT NULL))
