@@ -2,13 +2,23 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from spendcast.functions.columns import array_literal
 from spendcast.functions.numbers import finite, is_finite
 from spendcast.schemas import FEATURES, TARGET
 
+# The numbers in a training row that say which row it is, or what is to be predicted.
+_NOT_FEATURES = ("row_id", "customer_id", "fold", TARGET)
+
+
+def features_of(rows: DataFrame) -> list[str]:
+    """The features of training rows: every numeric column but ids and the target."""
+    numeric = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
+    return [name for name in numeric if name not in _NOT_FEATURES]
+
 
 def finite_features(names: Iterable[str] = FEATURES) -> list[Column]:
     """Each feature in its own type and under its own name, with NaN and infinities as null."""

@@ -9,7 +9,7 @@ from spendcast.defaults import LAST_MATURED_CUTOFF
 from spendcast.features.labels import HORIZON_MONTHS, with_label
 from spendcast.features.purchases import purchase_features
 from spendcast.functions.times import add_months
-from spendcast.model.boosting import RAW_TARGET_CAP, TreeSettings, train_model
+from spendcast.model.boosting import TreeSettings, train_model
 from spendcast.operators.metrics import prediction_metrics
 from spendcast.schemas import SITE_FEATURES, TARGET
 from spendcast.session import checkpoint, new_run_folder
@@ -30,7 +30,7 @@ def run_backtest(spark: SparkSession, *, invoices: str, output: str, cutoff: dat
     """
     lines = read_purchases(spark, invoices)
     past = checkpoint(labelled_purchases(lines, add_months(cutoff, -HORIZON_MONTHS)))
-    model = train_model(past, TreeSettings(cap_quantile=RAW_TARGET_CAP), row_id="customer_id")
+    model = train_model(past, TreeSettings(), row_id="customer_id")
     model.save(spark, f"{output}/model")
 
     scored = labelled_purchases(lines, cutoff).select("customer_id", TARGET, model.predict().alias("prediction"))

@@ -3,13 +3,13 @@
 import math
 
 import pytest
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from spendcast.errors import CheckFailed, MissingInput
-from spendcast.functions.features import feature_array, has_label
-from spendcast.model.boosting import TreeSettings, forest_nodes, train_model
+from spendcast.functions.features import has_label
+from spendcast.model import boosting
+from spendcast.model.boosting import TreeSettings, binned_features, boosted_nodes, split_points, train_model
 from spendcast.model.ensemble import ValueModel
 from spendcast.model.registry import Registry
 from spendcast.model.scaler import Scaler
@@ -36,36 +36,57 @@ def test_the_scaler_uses_the_population_deviation_and_copes_with_constants(spark
     assert tuples(new.select(*scaler.scaled_columns()[:3])) == [(2.0, 2.0, None)]
 
 
-def test_a_converted_forest_predicts_what_spark_ml_does(spark, tiny):
-    rows = load(spark, tiny, "labelled_features").where(has_label()).fillna(0)
-    points = rows.withColumn("features", array_to_vector(feature_array()))
-    forest = RandomForestRegressor(labelCol=TARGET, numTrees=4, seed=1).fit(points)
+def test_converted_trees_predict_what_spark_ml_does(spark, tiny):
+    rows = load(spark, tiny, "labelled_features").where(has_label())
+    cuts = split_points(rows, FEATURES)
+    points = rows.select("*", binned_features(cuts))
+    trees = GBTRegressor(labelCol=TARGET, maxIter=4, seed=1).fit(points)
     unscaled = Scaler(FEATURES, (0.0,) * len(FEATURES), (1.0,) * len(FEATURES))
-    model = ValueModel(unscaled, 0.0, tuple(forest_nodes(forest, FEATURES, 0, 1 / 4)))
-    both = forest.transform(points).select("prediction", model.predict().alias("converted")).toPandas()
+    model = ValueModel(unscaled, 0.0, tuple(boosted_nodes(spark, trees, cuts)))
+    both = trees.transform(points).select("prediction", model.predict().alias("converted")).toPandas()
     assert list(both.converted) == pytest.approx(list(both.prediction))
 
 
 def test_three_rows_are_enough_to_fit_save_and_predict(spark, out):
     three = [{"row_id": n, "recency": n, "tenure": n + 3, TARGET: 10.0 * n} for n in (1, 2, 3)]
     rows = frame(spark, "labelled_features", three)
-    train_model(rows, TreeSettings(max_depth=3, tree_count=50)).save(spark, out)
+    train_model(rows, TreeSettings(max_depth=3, tree_count=50, min_leaf_rows=1)).save(spark, out)
     model = ValueModel.load(spark, out)
     low, middle, high = (prediction for _, prediction in tuples(rows.select("row_id", model.predict())))
     assert model.tree_count == 50 and low < middle < high
     assert model.train_rmse == pytest.approx(rows.withColumn("p", model.predict()).agg(rmse(TARGET, "p")).first()[0])
 
 
-@pytest.mark.parametrize("trees_per_step", [1, 3])
-def test_training_keeps_to_its_settings_and_ignores_row_order(spark, awkward, trees_per_step):
+def test_training_keeps_to_its_settings_and_ignores_row_order(spark, awkward):
     rows = load(spark, awkward, "labelled_features").where(has_label())
-    settings = TreeSettings(max_depth=2, tree_count=4, trees_per_step=trees_per_step)
+    settings = TreeSettings(max_depth=2, tree_count=4)
     model, again = train_model(rows, settings), train_model(rows.orderBy(F.desc("row_id")).repartition(5), settings)
     assert model.tree_count == 4 and max(node.node for node in model.nodes) < 2**3 - 1
     for first, second in rows.select(model.predict(), again.predict()).collect():
         assert math.isfinite(first) and first == pytest.approx(second)
 
 
+def test_many_rows_give_the_same_model_under_any_partitioning(spark, monkeypatch):
+    columns = [f"xxhash64(id, {salt}) % 5000 AS {name}" for salt, name in enumerate(("recency", "monetary", "noise"))]
+    rows = spark.range(30_000).selectExpr("id AS row_id", *columns)
+    rows = rows.withColumn(TARGET, F.expr("abs(recency) + sign(monetary) * 900 + noise")).drop("noise")
+    settings, usual = TreeSettings(max_depth=3, tree_count=3), spark.conf.get("spark.sql.shuffle.partitions")
+    model = train_model(rows, settings)
+    monkeypatch.setattr(boosting, "_ROWS_PER_TASK", 7000)
+    spark.conf.set("spark.sql.shuffle.partitions", 3)
+    try:
+        again = train_model(rows.repartition(5), settings)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert [pytest.approx(tuple(node)) for node in model.nodes] == [tuple(node) for node in again.nodes]
+
+
+def test_a_few_large_labels_are_learned_as_they_are(spark):
+    rows = spark.range(1000).selectExpr("id AS row_id", "id % 10 AS frequency", f"if(id % 200 = 0, 4000D, 0) AS {TARGET}")
+    model = train_model(rows, TreeSettings(max_depth=1, tree_count=2))
+    assert rows.where("frequency = 0").select(model.predict()).first()[0] == pytest.approx(200)
+
+
 def test_the_registry_registers_once_and_moves_stages_together(spark, tmp_path, out):
     versions = [stump(1, "Production"), stump(4, "Production", low=1.0), stump(2, "Staging", low=2.0)]
     export = Registry.open(spark, add_file(tmp_path / "export", "model_versions", versions))
