@@ -28,13 +28,15 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in heaviest.collect()]
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, row_id: str, how: str = "left", known_hot: list | None = None
+) -> DataFrame:
     """Left or inner join of `rows` to a table with one row per key, of any size.
 
     Rows with a hot or null key are salted by `row_id`, and only the lookup rows of hot keys are replicated. `rows` is
-    read twice, so it should be cheap or checkpointed.
+    read twice, so it should be cheap or checkpointed, unless its `hot_keys` are passed as `known_hot`.
     """
-    hot = F.col(key).isin(hot_keys(rows, key))
+    hot = F.col(key).isin(hot_keys(rows, key) if known_hot is None else known_hot)
     salts = shuffle_partitions(rows.sparkSession)
     salt = F.when(hot | F.col(key).isNull(), F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
