@@ -15,12 +15,14 @@ from spendcast.functions.draws import SEED, shuffle_key
 from spendcast.llm.components import both_ways
 from spendcast.llm.groups import with_group_minimum
 from spendcast.operators.ranking import with_running_totals
-from spendcast.operators.skew import join_lookup
+from spendcast.operators.skew import hot_keys, join_lookup
 from spendcast.session import checkpoint
 
 ROW_OVERHEAD_BYTES = 16
 
 _LOTS_PER_GAIN_CLASS = 64
+# Propagation ends once a turn of each kind has mended less than this share of what the first step wished to.
+_MIN_PROGRESS = 0.01
 # Documents above an 8th of a shard are placed first, then those above a 64th, so that small ones can even things out.
 _SIZE_TIERS = (8, 64)
 
@@ -83,62 +85,74 @@ def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
 
 
 def _propagate(state: DataFrame, edges: DataFrame, shards: int, capacity: float, steps: int, seed: int) -> DataFrame:
-    """Stops when nobody wants to move, or when nobody was let in on either kind of turn."""
-    idle_steps = 0
+    """Each linked document's `shard`, and its `pull`: the neighbours that it had there when it last looked."""
+    hubs, gains, enough = hot_keys(edges, "dst"), [], None
     for step in range(steps):
-        wishes = checkpoint(_wishes(state, edges, step, seed))
-        if wishes.where(F.col("best_pull") > F.col("pull")).isEmpty():
+        wishes = checkpoint(_wishes(state, edges, hubs, step, seed))
+        balances = _balances(wishes).collect()
+        wanted = sum(balance.gain for balance in balances)
+        if not wanted:
             return wishes
-        last_lots = _last_admitted_lots(wishes, shards, capacity)
-        moves = F.col("lot") <= F.get(array_literal(last_lots, "long"), F.col("target"))
+        held = {balance.shard: balance.held for balance in balances}
+        admitted = _admissions(wishes, [capacity - held.get(shard, 0) for shard in range(shards)]).collect()
+        last_lots = dict.fromkeys(range(shards)) | {row.target: row.last_lot for row in admitted}
+        moves = F.col("lot") <= F.get(array_literal(list(last_lots.values()), "long"), F.col("target"))
         state = wishes.select(
             "id",
             "size",
             F.when(moves, F.col("target")).otherwise(F.col("shard")).alias("shard"),
-            F.when(moves, F.col("best_pull")).otherwise(F.col("pull")).alias("pull"),
+            (F.col("pull") + F.when(moves, F.col("gain")).otherwise(0)).alias("pull"),
         )
-        idle_steps = idle_steps + 1 if set(last_lots) == {None} else 0
-        if idle_steps == 2:
+        gains.append(sum(row.gain for row in admitted))
+        enough = enough or _MIN_PROGRESS * wanted
+        if step and sum(gains[-2:]) < enough:
             break
     return state
 
 
-def _wishes(state: DataFrame, edges: DataFrame, step: int, seed: int) -> DataFrame:
-    """Per document: its neighbours at home (`pull`) and in the best shard, and `target` if it may ask to go there.
+def _wishes(state: DataFrame, edges: DataFrame, hubs: list, step: int, seed: int) -> DataFrame:
+    """Per document: its `pull`, its `gain` in the best shard, and that shard as `target` if it may ask to go there.
 
     Two neighbours that moved at once would only trade places, so steps take turns: first documents follow smaller ids,
     then larger ones. A low `lot` means much gain per byte, with ties broken at random.
     """
     labels = state.select(F.col("id").alias("dst"), F.col("shard").alias("there"))
-    neighbours = join_lookup(edges, labels, "dst", "src", "inner")
-    votes = neighbours.groupBy(F.col("src").alias("id"), "there").agg(F.count("*").alias("n"), F.min("dst").alias("low"))
+    neighbours = join_lookup(edges, labels, "dst", "src", "inner", hubs).withColumnRenamed("src", "id")
+    votes = neighbours.groupBy("id", "there").agg(F.count("*").alias("votes"), F.min("dst").alias("lowest"))
+    pull = F.sum(F.when(F.col("there") == F.col("shard"), F.col("votes")).otherwise(0))
     tally = (
         state.join(votes, "id", "left")
         .groupBy("id", "size", "shard")
         .agg(
-            F.sum(F.when(F.col("there") == F.col("shard"), F.col("n")).otherwise(0)).alias("pull"),
-            F.max("n").alias("best_pull"),
-            F.min(F.struct(-F.col("n"), "low", "there")).alias("best"),
+            pull.alias("pull"),
+            F.coalesce(F.max("votes") - pull, F.lit(0)).alias("gain"),
+            F.min(F.struct(-F.col("votes"), "lowest", "there")).alias("best"),
         )
     )
-    gain, has_turn = F.col("best_pull") - F.col("pull"), (F.col("best.low") < F.col("id")) == (step % 2 == 0)
-    gain_class = F.floor(-2 * F.log2(gain / F.col("size")))
+    asks = (F.col("gain") > 0) & ((F.col("best.lowest") < F.col("id")) == (step % 2 == 0))
+    gain_class = F.floor(-2 * F.log2(F.col("gain") / F.col("size")))
     lot = gain_class * _LOTS_PER_GAIN_CLASS + F.pmod(shuffle_key("lot", seed + step, "id"), F.lit(_LOTS_PER_GAIN_CLASS))
-    return tally.withColumns({"target": F.when((gain > 0) & has_turn, F.col("best.there")), "lot": lot}).drop("best")
+    return tally.withColumns({"target": F.when(asks, F.col("best.there")), "lot": lot}).drop("best")
 
 
-def _last_admitted_lots(wishes: DataFrame, shards: int, capacity: float) -> list[int | None]:
-    """Per shard, the last lot that fits its quota: its free room, plus the bytes that it can trade with other shards."""
-    flows = wishes.groupBy("shard", "target").agg(F.sum("size").alias("bytes"))
-    pair = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"))
-    traded = F.least("bytes", F.sum("bytes").over(pair) - F.col("bytes"))
-    held = dict(flows.withColumn("held", F.col("bytes") - traded).groupBy("shard").sum("held").collect())
-    quotas = array_literal([capacity - held.get(shard, 0) for shard in range(shards)], "double")
+def _balances(wishes: DataFrame) -> DataFrame:
+    """Per shard: the bytes `held` that no other shard would trade for its own, and a share of all `gain` wished for."""
+    low, high = F.least("shard", "target"), F.greatest("shard", "target")
+    pairs = wishes.groupBy(low.alias("low"), high.alias("high")).agg(
+        F.sum(F.when(F.col("shard") == low, F.col("size")).otherwise(-F.col("size"))).alias("upwards"),
+        F.sum("gain").alias("gain"),
+    )
+    with_surplus = F.when(F.col("upwards") > 0, F.col("low")).otherwise(F.col("high")).alias("shard")
+    return pairs.groupBy(with_surplus).agg(F.sum(F.abs("upwards")).alias("held"), F.sum("gain").alias("gain"))
+
 
-    lots = wishes.where(F.col("target").isNotNull()).groupBy("target", "lot").agg(F.sum("size").alias("bytes"))
-    asked = lots.withColumn("asked", F.sum("bytes").over(Window.partitionBy("target").orderBy("lot")))
-    last = dict(asked.where(F.col("asked") <= F.get(quotas, "target")).groupBy("target").max("lot").collect())
-    return [last.get(shard) for shard in range(shards)]
+def _admissions(wishes: DataFrame, quotas: Sequence[float]) -> DataFrame:
+    """Per `target` that lets anybody in: the `last_lot` that fits its quota of bytes, and the `gain` up to there."""
+    asking = wishes.where(F.col("target").isNotNull())
+    lots = asking.groupBy("target", "lot").agg(F.sum("size").alias("size"), F.sum("gain").alias("gain"))
+    queued = lots.withColumn("through", F.sum("size").over(Window.partitionBy("target").orderBy("lot")))
+    fitting = queued.where(F.col("through") <= F.get(array_literal(quotas, "double"), F.col("target")))
+    return fitting.groupBy("target").agg(F.max("lot").alias("last_lot"), F.sum("gain").alias("gain"))
 
 
 def _trim(state: DataFrame, capacity: float) -> DataFrame:
