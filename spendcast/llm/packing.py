@@ -82,11 +82,12 @@ def pack_pieces(
     pieces = checkpoint(pieces.drop("sequence_id", "offset"))
     groups = max(1, math.ceil(pieces.count() / group_pieces))
     group = F.pmod(shuffle_key("packing", seed, "doc_id", "start", "doc_tokens"), F.lit(groups))
-    dealt = pieces.withColumns({"sequence_id": group * _BINS_PER_GROUP, "offset": F.lit(0).cast("long")})
+    place = (group * _BINS_PER_GROUP).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+    dealt = pieces.select(F.struct("*").alias("piece"), *place)
     tasks = min(groups, shuffle_partitions(pieces.sparkSession))
-    order = ["sequence_id", F.desc("length"), "doc_id", "start"]
+    order = ["sequence_id", F.desc("piece.length"), "piece.doc_id", "piece.start"]
     ordered = dealt.repartition(tasks, "sequence_id").sortWithinPartitions(*order)
-    return ordered.mapInArrow(partial(_first_fit, capacity), dealt.schema)
+    return ordered.mapInArrow(partial(_first_fit, capacity), dealt.schema).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
@@ -121,12 +122,12 @@ def _first_fit(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     """Each row arrives with the first sequence id of its group, and leaves with its own."""
     group, bins = None, None
     for batch in batches:
-        sequences, offsets = [], []
-        for first_id, length in zip(batch["sequence_id"].to_pylist(), batch["length"].to_pylist(), strict=True):
+        lengths, sequences, offsets = batch["piece"].field("length").to_pylist(), [], []
+        for first_id, length in zip(batch["sequence_id"].to_pylist(), lengths, strict=True):
             if first_id != group:
                 group, bins = first_id, Bins(capacity)
             number, offset = bins.place(length)
             sequences.append(first_id + number)
             offsets.append(offset)
         placed = [pa.array(sequences, pa.int64()), pa.array(offsets, pa.int64())]
-        yield pa.record_batch([*batch.columns[:-2], *placed], schema=batch.schema)
+        yield pa.record_batch([batch["piece"], *placed], schema=batch.schema)

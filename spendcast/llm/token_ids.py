@@ -46,6 +46,7 @@ class Encoder:
     def _safe_cuts(self, texts: pa.Array) -> np.ndarray:
         data, bounds = flat_bytes(texts)
         space = (data == ord(" ")) | (data == ord("\n"))
+        space[bounds[bounds > 0] - 1] = False  # What follows a text's last byte belongs to the next text.
         solid = np.all([data > ord(" "), *(data != lead for lead in _MAYBE_SPACE)], axis=0)
         alphanumeric = _between(data, "a", "z") | _between(data, "A", "Z") | _between(data, "0", "9")
         punctuation = _between(data, "!", "~") & ~alphanumeric
