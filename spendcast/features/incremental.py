@@ -1,27 +1,32 @@
 """Keeping the purchase features current night by night, from the new extracts and saved state.
 
-Each night saves three tables under <output>/state/<night>, and none of them is changed afterwards:
+Each night saves two tables under <output>/state/<night>, and neither is changed afterwards:
 
     totals    every customer's lifetime figures
     recent    purchases by day that are inside the longest window, or dated ahead and not counted yet
-    invoices  the invoices that were first counted that night, so that a late line does not count one again
+
+<output>/invoices holds every invoice with the night that first counted it, so that a late line does not count it again.
+It is cut into blocks of neighbouring invoice numbers, and a night reads and rewrites only the blocks of its own.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.defaults import PURCHASES_COMPLETE_UNTIL
 from spendcast.errors import CheckFailed
 from spendcast.features.purchases import WINDOW_DAYS, purchase_feature_columns, purchase_totals, purchases
 from spendcast.functions.times import as_datetime, day_of, instant
-from spendcast.operators.skew import without_known_keys
+from spendcast.operators import skew
+from spendcast.operators.reshape import stacked
 from spendcast.schemas import PURCHASE_FEATURES, feature_fields
 from spendcast.session import checkpoint, new_run_folder
 from spendcast.sources.progress import Progress
 from spendcast.sources.tables import read_folders, read_output, read_table, table_path, write_table
+from spendcast.sources.upserts import BlockTable
 
 # A night's extract is taken up to this long after midnight.
 EXTRACT_DELAY = timedelta(hours=1)
@@ -31,8 +36,11 @@ _STATE = {
     "totals": """
         customer_id bigint, first_purchase timestamp_ntz, last_purchase timestamp_ntz, invoices bigint, cents bigint""",
     "recent": "customer_id bigint, invoice_no string, invoice_date timestamp_ntz, cents bigint",
-    "invoices": "customer_id bigint, invoice_no string",
 }
+_COUNTED = "customer_id bigint, invoice_no string, night date"
+# Invoice numbers that differ only in this many last characters share a block.
+_SERIAL_CHARS = 5
+_MAX_BLOCKS = 4096
 _FEATURES = f"customer_id bigint, event_time timestamp_ntz, {feature_fields(PURCHASE_FEATURES)}, snapshot_date date"
 
 
@@ -67,14 +75,24 @@ class NightlyRefresh:
         arrived = checkpoint(_daily_purchases(_extracted_between(lines, last_night, night)))
         due = carried.where(time >= instant(last_night)).unionByName(arrived).where(time < instant(night))
 
-        invoices = due.select(*_INVOICE).dropna().distinct()
-        if earlier:
-            invoices = without_known_keys(invoices, self._read("invoices", earlier), _INVOICE)
-        new_invoices = self._write(invoices, "invoices", night)
+        new_invoices = self._count_invoices(due.select(*_INVOICE).dropna().distinct(), night, earlier)
         self._write(_add_to_totals(self._read("totals", previous), due, new_invoices), "totals", night)
         oldest_needed = instant(night - timedelta(max(WINDOW_DAYS)))
         self._write(carried.unionByName(arrived).where(time >= oldest_needed), "recent", night)
 
+    def _count_invoices(self, invoices: DataFrame, night: date, earlier: list[date]) -> DataFrame:
+        """Record and return the invoices that no finished night has counted. Stored ones are scanned, not shuffled."""
+        table = BlockTable(self.spark, f"{self.output}/invoices", _COUNTED)
+        invoices = checkpoint(invoices.withColumn("block", _block()))
+        found = [invoices.limit(0)]
+        for blocks in _broadcastable_blocks(invoices):
+            known = table.read(blocks).where(F.col("night").isin(earlier))
+            wanted = invoices.where(F.col("block").isin(blocks))
+            found.append(checkpoint(skew.without_known_keys(wanted, known, _INVOICE)))
+            added = found[-1].withColumn("night", F.lit(night)).hint("rebalance", "block")
+            table.replace_blocks(known.withColumn("block", _block()).unionByName(added))
+        return stacked(*found)
+
     def _save_features(self, night: date) -> None:
         windows = purchase_totals(self._read("recent", [night]), night)
         windows = windows.drop("first_purchase", "last_purchase", "invoices", "cents")
@@ -108,6 +126,25 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def _block() -> Column:
+    series = F.left("invoice_no", F.length("invoice_no") - _SERIAL_CHARS)
+    return F.pmod(F.hash(series), F.lit(_MAX_BLOCKS))
+
+
+def _broadcastable_blocks(invoices: DataFrame) -> Iterator[list[int]]:
+    """The blocks of the invoices, in as few sets as let each set's keys fit a broadcast."""
+    sizes = invoices.groupBy("block").agg(F.sum(F.octet_length(F.to_json(F.struct(*_INVOICE))))).collect()
+    blocks, total = [], 0
+    for block, size in sorted(sizes):
+        if blocks and total + size > skew.MAX_BROADCAST_BYTES:
+            yield blocks
+            blocks, total = [], 0
+        blocks.append(block)
+        total += size
+    if blocks:
+        yield blocks
+
+
 def _extracted_between(lines: DataFrame, last_night: date, night: date) -> DataFrame:
     after, until = (instant(as_datetime(day) + EXTRACT_DELAY) for day in (last_night, night))
     return lines.where((F.col("extracted_at") > after) & (F.col("extracted_at") <= until))
