@@ -9,21 +9,31 @@ from spendcast.operators.metrics import impact_ratio
 from spendcast.scoring.log import finite_scores
 from spendcast.sources.tables import load
 
+# Scores below this size are summed as decimals, which cannot overflow before ten billion of them.
+_EXACT_BELOW = 1e10
+
 
 def group_fairness(log: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per run and profile attribute: the groups with the highest and lowest mean score, and the ratio of the two.
 
-    Of groups with equal means, the first by name is reported. Scores are summed per customer before the join, so
-    that nobody is a hot key in it.
+    Of groups with equal means, the first by name is reported; means come from exact sums, so that rounding does not
+    break such a tie. Scores are summed per customer before the join, so that nobody is a hot key in it.
     """
-    keys = ["run_date", "run_kind", "attribute"]
+    keys, score = ["run_date", "run_kind", "attribute"], F.col("clv_prediction")
     customers = (
         finite_scores(log)
         .groupBy("run_date", "run_kind", "customer_id")
-        .agg(F.sum("clv_prediction").alias("total"), F.count("*").alias("scores"))
+        .agg(
+            F.sum(F.when(F.abs(score) < _EXACT_BELOW, score).otherwise(0).cast("decimal(28, 18)")).alias("exact"),
+            F.sum(F.when(F.abs(score) >= _EXACT_BELOW, score).otherwise(0)).alias("huge"),
+            F.count("*").alias("scores"),
+            F.min(score).alias("least"),
+            F.max(score).alias("greatest"),
+        )
     )
-    sliced = by_slice(customers.join(profiles, "customer_id"))
-    groups = sliced.groupBy(*keys, "slice").agg((F.sum("total") / F.sum("scores")).alias("mean"))
+    mean = (F.sum("exact") / F.sum("scores")).cast("double") + F.sum("huge") / F.sum("scores")
+    mean = F.when(F.min("least") == F.max("greatest"), F.min("least")).otherwise(mean)
+    groups = by_slice(customers.join(profiles, "customer_id")).groupBy(*keys, "slice").agg(mean.alias("mean"))
     extremes = groups.groupBy(*keys).agg(
         F.count("*").alias("group_count"),
         F.min(F.struct(-F.col("mean"), "slice"))["slice"].alias("top_group"),

@@ -52,7 +52,8 @@ RUN_FAIRNESS = f"""
            first(slice ORDER BY mean DESC, slice) AS top_group, max(mean) AS top_mean,
            first(slice ORDER BY mean, slice) AS bottom_group, min(mean) AS bottom_mean,
            if(top_mean > 0, bottom_mean / top_mean, NULL) AS impact_ratio, coalesce(impact_ratio > 0.8, false) AS fair
-    FROM (SELECT run_date, run_kind, attribute, slice, avg(clv_prediction) AS mean
+    FROM (SELECT run_date, run_kind, attribute, slice,
+                 if(count(DISTINCT clv_prediction) = 1, max(clv_prediction), favg(clv_prediction)) AS mean
           FROM {slices("prediction_log")} WHERE isfinite(clv_prediction) GROUP BY ALL)
     GROUP BY run_date, run_kind, attribute"""
 
