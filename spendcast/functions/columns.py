@@ -14,6 +14,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """A column name from a file, made safe against the spaces and dots in it."""
+    return f"`{name}`"
+
+
 def holds(condition: Column) -> Column:
     """The condition with an unknown outcome counted as false."""
     return F.coalesce(condition, F.lit(False))

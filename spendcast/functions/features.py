@@ -1,12 +1,12 @@
 """The feature columns taken as a set."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from spendcast.functions.columns import array_literal
+from spendcast.functions.columns import array_literal, quoted
 from spendcast.functions.numbers import finite, is_finite
 from spendcast.schemas import FEATURES, TARGET
 
@@ -32,7 +32,7 @@ def has_label() -> Column:
 
 def feature_array(names: Iterable[str] = FEATURES) -> Column:
     """The feature columns as one array of doubles, the form that models take."""
-    return F.expr(f"cast(array({', '.join(names)}) AS array<double>)")
+    return F.expr(f"cast(array({', '.join(map(quoted, names))}) AS array<double>)")
 
 
 def feature_columns(array: str = "features") -> list[Column]:
@@ -40,6 +40,6 @@ def feature_columns(array: str = "features") -> list[Column]:
     return [F.expr(f"{array}[{index}] AS {name}") for index, name in enumerate(FEATURES)]
 
 
-def feature_names() -> Column:
+def feature_names(names: Sequence[str] = FEATURES) -> Column:
     """The names that go with the positions of a feature array."""
-    return array_literal(FEATURES, "string")
+    return array_literal(names, "string")

@@ -81,6 +81,17 @@ class ValueModel:
         """Write trees, scaler and training error as one row, so that they cannot get out of step."""
         write_table(small_frame(spark, [self.to_row()], TABLES["model_versions"]), f"{path}/{_SAVED}")
 
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The names that go with the positions of the feature arrays that it takes."""
+        return self.scaler.features
+
+    @property
+    def baseline_prediction(self) -> float:
+        """The prediction for a customer whose features all equal the scaler's means."""
+        *_, predictions = tree_walk.staged_predictions(np.zeros((len(self.features), 1)), self.base_score, self._trees)
+        return float(predictions[0])
+
     @property
     def tree_count(self) -> int:
         """The number of trees."""
@@ -118,13 +129,30 @@ class ValueModel:
 
         return F.arrow_udf(predict_batch, "array<double>")(feature_array(self.scaler.features))
 
+    def contributions(self, features: Column) -> Column:
+        """For an array of unscaled features, the array of their Shapley values against `baseline_prediction`."""
+        (means, scales), trees = self._scaling, self._trees
+
+        def explain_batch(arrays):
+            scaled = tree_walk.scale(tree_walk.to_matrix(arrays, len(means)), means, scales)
+            offsets = np.arange(len(arrays) + 1, dtype=np.int32) * len(means)
+            return pa.ListArray.from_arrays(offsets, tree_walk.shapley_values(scaled, trees).T.ravel())
+
+        return F.arrow_udf(explain_batch, "array<double>")(features)
+
+    @property
+    def _scaling(self) -> np.ndarray:
+        return np.array([self.scaler.means, self.scaler.scales], dtype=np.float64)
+
+    @cached_property
+    def _trees(self) -> list[tuple]:
+        by_tree = groupby(sorted(self.nodes, key=lambda node: node.tree), key=lambda node: node.tree)
+        return [_nest({node.node: node for node in nodes}, self.features) for _, nodes in by_tree]
+
     @cached_property
     def _stages(self):
         """A function from a matrix of unscaled features to its staged predictions, holding only NumPy data."""
-        means, scales = np.array(self.scaler.means, dtype=np.float64), np.array(self.scaler.scales, dtype=np.float64)
-        base_score = self.base_score
-        by_tree = groupby(sorted(self.nodes, key=lambda node: node.tree), key=lambda node: node.tree)
-        trees = [_nest({node.node: node for node in nodes}, self.scaler.features) for _, nodes in by_tree]
+        (means, scales), base_score, trees = self._scaling, self.base_score, self._trees
 
         def stages(raw, shift=0):
             return tree_walk.staged_predictions(tree_walk.scale(raw, means, scales) + shift, base_score, trees)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.functions.features import finite_features
+from spendcast.functions.features import features_of, finite_features
 from spendcast.functions.numbers import finite
 from spendcast.operators.reshape import summarize_features
 from spendcast.schemas import FEATURES
@@ -38,9 +38,9 @@ class Scaler:
 
     @classmethod
     def from_entries(cls, entries: Iterable[Mapping]) -> "Scaler":
-        """From (feature, mean, scale) entries in any order; the standard features are put in their usual one."""
+        """From (feature, mean, scale) entries in any order; the standard features come first, as usual."""
         usual = {name: index for index, name in enumerate(FEATURES)}
-        ordered = sorted(entries, key=lambda entry: usual.get(entry["feature"], len(usual)))
+        ordered = sorted(entries, key=lambda entry: (usual.get(entry["feature"], len(usual)), entry["feature"]))
         return cls(*(tuple(entry[field] for entry in ordered) for field in ("feature", "mean", "scale")))
 
     def entries(self) -> list[dict]:
@@ -65,11 +65,11 @@ def feature_statistics(rows: DataFrame, features: Sequence[str] = FEATURES) -> D
         [],
         features,
         row_count="count(*)",
-        value_count="count({name})",
-        mean="avg({name})",
-        std="stddev_pop({name})",
-        least="double(min({name}))",
-        greatest="double(max({name}))",
+        value_count="count(`{name}`)",
+        mean="avg(`{name}`)",
+        std="stddev_pop(`{name}`)",
+        least="double(min(`{name}`))",
+        greatest="double(max(`{name}`))",
     )
     constant = F.col("least") == F.col("greatest")
     std = F.when(constant, 0.0).otherwise(F.col("std"))
@@ -85,9 +85,9 @@ def feature_statistics(rows: DataFrame, features: Sequence[str] = FEATURES) -> D
     )
 
 
-def fit_and_save_scaler(rows: DataFrame, path: str, features: Sequence[str] = FEATURES) -> None:
-    """Fit a scaler and write it as one JSON line per feature."""
-    statistics = feature_statistics(rows, features).drop("least", "greatest")
+def fit_and_save_scaler(rows: DataFrame, path: str) -> None:
+    """Fit a scaler on all features of training rows, and write it as one JSON line per feature."""
+    statistics = feature_statistics(rows, features_of(rows)).drop("least", "greatest")
     statistics.write.mode("overwrite").json(path, ignoreNullFields=False)
 
 

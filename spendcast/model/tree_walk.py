@@ -4,6 +4,7 @@ A tree is a pair (root, leaf values). An inner node is (column, threshold, left,
 the leaf values. The module is shipped with each task, so executors need not have the package installed.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,9 +24,7 @@ def scale(raw: np.ndarray, means: np.ndarray, scales: np.ndarray) -> np.ndarray:
 
 def staged_predictions(scaled: np.ndarray, base_score: float, trees: list) -> Iterator[np.ndarray]:
     """The predictions after 0, 1, 2, ... trees. Each step updates and yields the same array."""
-    # Every feature appears twice, with missing values first below and then above all thresholds.
-    missing = np.isnan(scaled)
-    columns = np.concatenate([np.where(missing, -np.inf, scaled), np.where(missing, np.inf, scaled)])
+    columns = _comparable(scaled)
     predictions = np.full(scaled.shape[1], base_score, dtype=np.float64)
     yield predictions
     for root, leaf_values in trees:
@@ -33,6 +32,35 @@ def staged_predictions(scaled: np.ndarray, base_score: float, trees: list) -> It
         yield predictions
 
 
+def shapley_values(scaled: np.ndarray, trees: list) -> np.ndarray:
+    """Each feature's exact Shapley value per row, against a baseline whose scaled features are all 0.
+
+    A mix of row and baseline reaches a leaf if it takes from the row all `needed` features, on which the baseline fails
+    the way there, and none of the blocking ones, on which the row does. In such a game the needed features together
+    gain, and the blocking ones together lose, the leaf's value times the share of orders that put all needed first.
+    """
+    columns, values = _comparable(scaled), np.zeros(scaled.shape)
+    for root, leaf_values in trees:
+        for leaf, tests in _paths(root, len(scaled), {}):
+            needed = [feature for feature in tests if not _passes(tests[feature], np.zeros(len(columns)))]
+            failed = {feature: ~_passes(own, columns) for feature, own in tests.items()}
+            optional = [feature for feature in tests if feature not in needed]
+            blockers = np.sum([failed[feature] for feature in optional], axis=0, dtype=np.intp)
+            orders = np.array([math.comb(len(needed) + count, count) for count in range(len(optional) + 1)])
+            worth = leaf_values[leaf] / orders[blockers] * ~np.any([failed[feature] for feature in needed], axis=0)
+            for feature in needed:
+                values[feature] += worth / len(needed)
+            for feature in optional:
+                values[feature] -= failed[feature] * worth / np.maximum(blockers, 1)
+    return values
+
+
+def _comparable(scaled: np.ndarray) -> np.ndarray:
+    """Every feature twice, with missing values first below and then above all thresholds."""
+    missing = np.isnan(scaled)
+    return np.concatenate([np.where(missing, -np.inf, scaled), np.where(missing, np.inf, scaled)])
+
+
 def _leaf_reached(node, columns: np.ndarray):
     if not isinstance(node, tuple):
         return node
@@ -40,3 +68,18 @@ def _leaf_reached(node, columns: np.ndarray):
     left, right = _leaf_reached(left, columns), _leaf_reached(right, columns)
     # Picks left or right without branching, which is several times faster than np.where on small integers.
     return right ^ ((left ^ right) * (columns[column] < threshold).view(np.uint8))
+
+
+def _paths(node, width: int, tests: dict) -> Iterator[tuple[int, dict]]:
+    """Each leaf with the tests on the way to it, as (column, threshold, goes left) by feature."""
+    if not isinstance(node, tuple):
+        yield node, tests
+        return
+    column, threshold, *children = node
+    for child, goes_left in zip(children, (True, False), strict=True):
+        own = [*tests.get(column % width, ()), (column, threshold, goes_left)]
+        yield from _paths(child, width, tests | {column % width: own})
+
+
+def _passes(tests: list, columns: np.ndarray) -> np.ndarray:
+    return np.all([(columns[column] < threshold) == goes_left for column, threshold, goes_left in tests], axis=0)

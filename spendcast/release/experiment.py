@@ -12,12 +12,12 @@ from spendcast.functions.features import finite_features
 from spendcast.model.registry import READY_FOR_CANARY, Registry
 from spendcast.operators.reshape import summarize_features
 from spendcast.release.contest import Contest
-from spendcast.schemas import FEATURES
+from spendcast.schemas import FEATURES, NUMBER_IDS
 from spendcast.scoring.log import PRODUCTION_RUN, on_dates
 from spendcast.scoring.requests import active_customers
 from spendcast.session import new_run_folder
 from spendcast.sources.exchange import read_purchases, read_requests, write_csv
-from spendcast.sources.tables import load, read_table, small_frame, table_path
+from spendcast.sources.tables import id_type_at, id_type_of, load, read_table, small_frame, table_path
 from spendcast.store.history import latest_snapshots
 from spendcast.store.online import read_serving_features
 
@@ -43,11 +43,10 @@ def parity_group() -> Column:
     return F.when(F.col("customer_id") % 2 == 0, CONTROL).otherwise(TREATMENT)
 
 
-def read_assignments(spark: SparkSession, path: str) -> DataFrame:
+def read_assignments(spark: SparkSession, path: str, id_type: str = NUMBER_IDS) -> DataFrame:
     """The (`customer_id`, `ab_group`) rows that `run_ab_setup` wrote."""
-    return spark.read.csv(path, "CustomerID bigint, group string", header=True, mode="FAILFAST").toDF(
-        "customer_id", "ab_group"
-    )
+    rows = spark.read.csv(path, f"CustomerID {id_type}, group string", header=True, escape='"', mode="FAILFAST")
+    return rows.toDF("customer_id", "ab_group")
 
 
 def group_balance(members: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -93,24 +92,26 @@ def run_ab_setup(
     """
     contest = Contest.of(Registry.open(spark, registry), challenger_version, READY_FOR_CANARY)
     run = f"{output}/run_id={quote(run_id, safe='')}"
-    drawn = active_customers(read_requests(spark, requests)).withColumn("group", random_group(seed))
-    write_csv(drawn.toDF("CustomerID", "group"), f"{run}/assignments")
+    readable = read_serving_features(spark, store, contest.features).where("readable")
+    active = active_customers(read_requests(spark, requests), id_type_of(readable))
+    write_csv(active.withColumn("group", random_group(seed)).toDF("CustomerID", "group"), f"{run}/assignments")
 
-    members = read_assignments(spark, f"{run}/assignments")
-    readable = read_serving_features(spark, store).where("readable")
+    members = read_assignments(spark, f"{run}/assignments", id_type_of(readable))
     return members.join(contest.score(readable.join(members, "customer_id", "left_semi"), run), "customer_id", "left")
 
 
 def run_ab_balance(spark: SparkSession, *, assignments: str, snapshots: str) -> DataFrame:
     """Check that the groups of an assignment file are alike in every feature."""
-    return group_balance(read_assignments(spark, assignments), read_table(spark, snapshots, "feature_snapshots"))
+    history = read_table(spark, snapshots, "feature_snapshots", id_type_at(spark, snapshots) or NUMBER_IDS)
+    return group_balance(read_assignments(spark, assignments, id_type_of(history)), history)
 
 
 def run_ab_readout(
     spark: SparkSession, *, assignments: str, invoices: str, start: date, days: int = TEST_DAYS
 ) -> DataFrame:
     """Compare what the groups of an assignment file spent in the days from `start`."""
-    return readout(read_assignments(spark, assignments), read_purchases(spark, invoices), start, days)
+    lines = read_purchases(spark, invoices)
+    return readout(read_assignments(spark, assignments, id_type_of(lines)), lines, start, days)
 
 
 def ab_test_setup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.model.registry import PRODUCTION, READY_FOR_CANARY, Registry
+from spendcast.errors import CheckFailed
+from spendcast.model.registry import ARCHIVED, PRODUCTION, READY_FOR_CANARY, Registry
+from spendcast.release.contest import Contest
 from spendcast.session import checkpoint, new_run_folder
 from spendcast.sources.exchange import write_scores
+from spendcast.sources.progress import Progress
 from spendcast.sources.tables import table_path
 from spendcast.store.online import read_serving_features
 
@@ -15,22 +18,24 @@ def run_promotion(
 ) -> DataFrame:
     """Move a version, by default the Ready-for-Canary one, to Production, archive its predecessors, and rescore.
 
-    The new scores go to <output>/scores. The stage moves are one write. Promoting the version that is in
-    production already changes nothing.
+    The new scores go to <output>/scores. The stage moves are one write, and before it both versions are recorded in
+    `output`. A retry with the same `output` therefore finishes that promotion, and does not pick another version.
     """
     versions = Registry.open(spark, registry)
-    old = versions.in_stage(PRODUCTION) if PRODUCTION in versions.stages().values() else None
-    versions.move(versions.pick(version, READY_FOR_CANARY).version, PRODUCTION, archive_others=True)
+    old_version, new_version = _planned_move(versions, Progress(spark, output), version)
+    versions.move(new_version, PRODUCTION, archive_others=True)
     new = Registry.open(spark, registry).in_stage(PRODUCTION)
+    both = Contest(new if old_version is None else versions.version(old_version), new)
 
-    customers, features = read_serving_features(spark, store).where("readable"), F.col("features")
+    old_prediction = F.lit(None).cast("double") if old_version is None else both.prediction(both.champion)
+    customers = read_serving_features(spark, store, both.features).where("readable")
     scored = checkpoint(
         customers.select(
             "customer_id",
-            F.lit(old and old.version).cast("bigint").alias("old_version"),
+            F.lit(old_version).cast("bigint").alias("old_version"),
             F.lit(new.version).cast("bigint").alias("new_version"),
-            (old.predict(features) if old else F.lit(None).cast("double")).alias("old_prediction"),
-            new.predict(features).alias("new_prediction"),
+            old_prediction.alias("old_prediction"),
+            both.prediction(new).alias("new_prediction"),
         )
     )
     write_scores(scored, f"{output}/scores", "new_prediction")
@@ -43,3 +48,19 @@ def promote_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = Registry.of_tables(spark, data_dir).copy_to(f"{run}/registry")
     store = table_path(data_dir, "feature_records")
     return run_promotion(spark, registry=registry.path, store=store, output=run)
+
+
+def _planned_move(versions: Registry, progress: Progress, version: int | None) -> tuple[int | None, int]:
+    """The old and the new version: as last recorded, unless nothing was or another version is asked for."""
+    plans = progress.finished()
+    if plans:
+        _, old, new = (int(part) if part else None for part in plans[-1].split("_"))
+        is_outdated = versions.stages().get(new) == ARCHIVED
+        if version in (None, new) and not is_outdated:
+            return old, new
+        if version is None:
+            raise CheckFailed(f"{progress.output} is from promoting version {new}, since archived; name a version")
+    new = versions.pick(version, READY_FOR_CANARY).version
+    old = max((number for number, stage in versions.stages().items() if stage == PRODUCTION), default=None)
+    progress.finish(f"{len(plans):06}_{'' if old is None else old}_{new}")
+    return old, new

@@ -24,6 +24,14 @@ WHOLE_NUMBER_FEATURES = tuple(name for name in FEATURES if FEATURE_TYPES[name] =
 TARGET = "target_12m_spend"
 PROFILE_ATTRIBUTES = ("country", "acquisition_channel")
 
+# Customer ids are declared as numbers, but files and stores may hold text ids, which compare exactly.
+NUMBER_IDS, TEXT_IDS = "bigint", "string"
+
+
+def with_id_type(schema: str, id_type: str) -> str:
+    """A declared schema with customer ids of the given type."""
+    return schema.replace(f"customer_id {NUMBER_IDS}", f"customer_id {id_type}")
+
 
 def feature_fields(names: Iterable[str] = FEATURES) -> str:
     """The named features as part of a schema string."""

@@ -1,5 +1,6 @@
 """The files exchanged with other teams: source exports, requests, scores, training files, lists and reports."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from spendcast.errors import MissingInput
+from spendcast.functions.columns import quoted
+from spendcast.functions.features import features_of
 from spendcast.functions.numbers import finite
-from spendcast.schemas import FEATURES, TARGET, WHOLE_NUMBER_FEATURES
+from spendcast.operators.ranking import with_positions
+from spendcast.schemas import FEATURES, NUMBER_IDS, PROFILE_ATTRIBUTES, TABLES, TARGET, WHOLE_NUMBER_FEATURES
+from spendcast.session import checkpoint
 from spendcast.sources import folders
-from spendcast.sources.tables import declared_columns, read_table
+from spendcast.sources.tables import declared_columns, id_type_of, parse_schema, read_table
 
 # How columns are spelled in exchanged files.
 EXCHANGE_NAMES = {
@@ -24,15 +29,20 @@ EXCHANGE_NAMES = {
 }
 OWN_NAMES = {exchanged: own for own, exchanged in EXCHANGE_NAMES.items()}
 
-_SCORE_LINE = "CustomerID bigint, CLV_Prediction double"
+_SCORE_LINE = "CustomerID {id_type}, CLV_Prediction double"
 _SUFFIX_FORMATS = {"parquet": "parquet", "csv": "csv", "json": "json", "jsonl": "json", "txt": "json"}
 
 
+def found_format(spark: SparkSession, path: str) -> str | None:
+    """The format at a path, if its name or that of a file inside tells."""
+    return _format_of(path.rstrip("/").rpartition("/")[2]) or _format_of(folders.first_file(spark, path) or "")
+
+
 def file_format(spark: SparkSession, path: str, *accepted: str) -> str:
-    """The format at a path, told from its name or that of a file inside. Any other than `accepted` is refused."""
+    """The `found_format`, of which any other than `accepted` is refused."""
     if not folders.exists(spark, path):
         raise MissingInput(f"there is nothing at {path}")
-    found = _format_of(path.rstrip("/").rpartition("/")[2]) or _format_of(folders.first_file(spark, path) or "")
+    found = found_format(spark, path)
     if found not in accepted:
         raise MissingInput(f"expected {' or '.join(accepted)} files at {path}")
     return found
@@ -60,21 +70,22 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.monotonically_increasing_id().alias("line_id"), "line")
 
 
-def read_training_file(spark: SparkSession, path: str) -> DataFrame:
-    """Labelled feature rows from Parquet, or from CSV whose header names the columns in any order."""
-    if file_format(spark, path, "csv", "parquet") == "parquet":
-        return read_table(spark, path, "labelled_features")
-    header = spark.read.csv(path, header=True).columns
-    as_text = StructType([StructField(name, StringType()) for name in header])
-    lines = spark.read.csv(path, as_text, header=True, enforceSchema=False, mode="FAILFAST")
-    rows = lines.withColumnsRenamed(OWN_NAMES)
-    _require_columns(rows, [*FEATURES, TARGET], path)
-    optional = {"row_id": F.monotonically_increasing_id(), "customer_id": F.lit(None), "event_time": F.lit(None)}
-    filled = {name: value for name, value in optional.items() if name not in rows.columns}
-    # Other tools write counts as 3.0 once a column has gaps, and spell NaN and infinity in ways that only a cast knows.
-    numeric = rows.withColumns(filled | {name: F.col(name).cast("double") for name in FEATURES})
-    countable = numeric.withColumns({name: finite(name) for name in WHOLE_NUMBER_FEATURES})
-    return countable.select(*declared_columns("labelled_features"))
+def read_training_file(spark: SparkSession, path: str, target: str = TARGET) -> DataFrame:
+    """Labelled rows from Parquet, or from CSV whose header names the columns in any order.
+
+    The column `target` comes back under the usual name. Every other numeric column but the ids is a feature, and text
+    columns are kept as attributes. Known columns get their declared types, and absent ids or times are filled in.
+    """
+    is_csv = file_format(spark, path, "csv", "parquet") == "csv"
+    rows = (_read_csv_as_text(spark, path) if is_csv else spark.read.parquet(path)).withColumnsRenamed(OWN_NAMES)
+    require_columns(rows, [target], path)
+    if odd := [name for name in rows.columns if re.search(r"[`'\\{}]", name)]:
+        raise MissingInput(f"column names at {path} must not hold quotes, braces or backslashes: {', '.join(odd)}")
+    rows = rows if target == TARGET else rows.drop(TARGET).withColumnRenamed(target, TARGET)
+    rows = _with_declared_types(_with_numbers_parsed(rows) if is_csv else rows)
+    if not features_of(rows):
+        raise MissingInput(f"the table at {path} has no numeric feature")
+    return rows if "row_id" in rows.columns else _with_row_ids(rows)
 
 
 def write_scores(
@@ -86,9 +97,9 @@ def write_scores(
     writer.partitionBy(*partition_by).json(path)
 
 
-def read_scores(spark: SparkSession, path: str) -> DataFrame:
+def read_scores(spark: SparkSession, path: str, id_type: str = NUMBER_IDS) -> DataFrame:
     """A score set as (`customer_id`, `clv_prediction`)."""
-    return spark.read.json(path, _SCORE_LINE, mode="FAILFAST").withColumnsRenamed(OWN_NAMES)
+    return spark.read.json(path, _SCORE_LINE.format(id_type=id_type), mode="FAILFAST").withColumnsRenamed(OWN_NAMES)
 
 
 def read_score_log(spark: SparkSession, path: str) -> DataFrame:
@@ -99,7 +110,7 @@ def read_score_log(spark: SparkSession, path: str) -> DataFrame:
     """
     if file_format(spark, path, "json", "parquet") == "parquet":
         return read_table(spark, path, "prediction_log")
-    schema = f"{_SCORE_LINE}, run_date date, run_kind string, model_version bigint"
+    schema = f"{_SCORE_LINE.format(id_type=NUMBER_IDS)}, run_date date, run_kind string, model_version bigint"
     scores = spark.read.json(path, schema, mode="FAILFAST").withColumnsRenamed(OWN_NAMES)
     return scores.fillna({"run_kind": "production"}).select(*declared_columns("prediction_log"))
 
@@ -120,23 +131,67 @@ def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.json(path, schema, mode="FAILFAST")
 
 
+def require_columns(rows: DataFrame, needed: Sequence[str], path: str) -> None:
+    """Refuse a table that lacks any of the named columns."""
+    if lacking := [name for name in needed if name not in rows.columns]:
+        raise MissingInput(f"the table at {path} lacks {', '.join(lacking)}")
+
+
 def _read_columns(spark: SparkSession, path: str, table: str, needed: Sequence[str]) -> DataFrame:
     """Columns in their declared types, whether the files use these or exchange names and looser types.
 
-    The files are looked at first, because a declared column that they lack would silently be read as null.
+    The files are looked at first, because a declared column that they lack would silently be read as null. Text ids
+    stay text.
     """
     found = spark.read.parquet(path)
     declared = read_table(spark, path, table).select(*needed)
     if set(declared.dtypes) <= set(found.dtypes):
         return declared
     renamed = found.withColumnsRenamed(OWN_NAMES)
-    _require_columns(renamed, needed, path)
-    return renamed.select(*(F.col(name).cast(kind) for name, kind in declared.dtypes))
+    require_columns(renamed, needed, path)
+    types = dict(declared.dtypes) | {"customer_id": id_type_of(renamed)}
+    return renamed.select(*(F.col(name).cast(kind) for name, kind in types.items()))
 
 
-def _require_columns(rows: DataFrame, needed: Sequence[str], path: str) -> None:
-    if lacking := [name for name in needed if name not in rows.columns]:
-        raise MissingInput(f"the table at {path} lacks {', '.join(lacking)}")
+def _read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    header = spark.read.csv(path, header=True).columns
+    as_text = StructType([StructField(name, StringType()) for name in header])
+    return spark.read.csv(path, as_text, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+
+
+def _with_numbers_parsed(rows: DataFrame) -> DataFrame:
+    """One pass over the text finds out whether the ids are plain numbers, and which unknown columns hold numbers."""
+    known = {*parse_schema(TABLES["labelled_features"]).names, *PROFILE_ATTRIBUTES}
+    is_text = {
+        name: f"{quoted(name)} IS NOT NULL AND try_cast({quoted(name)} AS double) IS NULL"
+        for name in rows.columns
+        if name not in known
+    }
+    if "customer_id" in rows.columns:
+        is_text["customer_id"] = "customer_id IS DISTINCT FROM string(try_cast(customer_id AS bigint))"
+    found = rows.selectExpr(*(f"any({test})" for test in is_text.values())).first() if is_text else ()
+    numeric = [name for name, has_text in zip(is_text, found, strict=True) if not has_text]
+    # Other tools write counts as 3.0 once a column has gaps, and spell NaN and infinity in ways that only a cast knows.
+    types = {name: NUMBER_IDS if name == "customer_id" else "double" for name in (*numeric, *FEATURES)}
+    return rows.withColumns({name: F.col(quoted(name)).cast(types[name]) for name in rows.columns if name in types})
+
+
+def _with_declared_types(rows: DataFrame) -> DataFrame:
+    """The known columns of a training file in their order and types, and then the others."""
+    absent = {name: F.lit(None) for name in ("customer_id", "event_time") if name not in rows.columns}
+    filled = rows.withColumns(absent | {name: finite(name) for name in WHOLE_NUMBER_FEATURES if name in rows.columns})
+    types = {field.name: field.dataType for field in parse_schema(TABLES["labelled_features"])}
+    types["customer_id"] = id_type_of(rows)
+    declared = (F.col(name).cast(kind) for name, kind in types.items() if name in filled.columns)
+    return filled.select(*declared, *(quoted(name) for name in rows.columns if name not in types))
+
+
+def _with_row_ids(rows: DataFrame) -> DataFrame:
+    """Ids from the customer, the time and a counter of rows that share both, so that they do not follow file splits."""
+    hashed = rows.withColumn("_content", F.xxhash64(F.to_json(F.struct("*"))))
+    counted = with_positions(hashed, ["customer_id", "event_time"], ["_content"])
+    row_id = F.xxhash64(F.to_json(F.struct("customer_id", "event_time", "list_position")))
+    return checkpoint(counted.select(row_id.alias("row_id"), *map(quoted, rows.columns)))
 
 
 def _format_of(name: str) -> str | None:

@@ -29,6 +29,8 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 def first_file(spark: SparkSession, path: str) -> str | None:
     """The name of some data file at or below a path."""
     files, location = _resolve(spark, path)
+    if not files.exists(location):
+        return None
     found = files.listFiles(location, True)
     while found.hasNext():
         name = found.next().getPath().getName()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spendcast.schemas import TABLES
+from spendcast.functions.columns import quoted
+from spendcast.schemas import NUMBER_IDS, TABLES, TEXT_IDS, with_id_type
 from spendcast.sources import folders
 
 
@@ -29,9 +30,20 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, table), table)
 
 
-def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, table: str, id_type: str = NUMBER_IDS) -> DataFrame:
     """Parquet files with the declared columns of one of the shop's tables, and no others."""
-    return spark.read.schema(TABLES[table]).parquet(path).selectExpr(*parse_schema(TABLES[table]).names)
+    schema = with_id_type(TABLES[table], id_type)
+    return spark.read.schema(schema).parquet(path).selectExpr(*parse_schema(schema).names)
+
+
+def id_type_of(rows: DataFrame) -> str:
+    """Whether `customer_id` is text or a number."""
+    return TEXT_IDS if ("customer_id", TEXT_IDS) in rows.dtypes else NUMBER_IDS
+
+
+def id_type_at(spark: SparkSession, path: str) -> str | None:
+    """`id_type_of` the Parquet files at a path; None while there are none."""
+    return id_type_of(spark.read.parquet(path)) if folders.first_file(spark, path) else None
 
 
 def declared_columns(table: str) -> list[Column]:
@@ -52,7 +64,7 @@ def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType |
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace an output as a whole, and return it as read back."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    return read_output(rows.sparkSession, path, rows.schema).select(*rows.columns)
+    return read_output(rows.sparkSession, path, rows.schema).select(*map(quoted, rows.columns))
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:

@@ -6,10 +6,10 @@ number is null, and makes its record unreadable.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.functions.columns import evaluated_once
+from spendcast.functions.columns import evaluated_once, quoted
 from spendcast.functions.features import feature_columns, finite_features
 from spendcast.functions.numbers import parse_decimal
 from spendcast.operators.newest import newest_per_key
@@ -28,33 +28,40 @@ def with_texts(records: DataFrame, names: Sequence[str], if_absent: str = "NULL"
     There is one expression per name because lambdas over the entries run several times slower.
     """
     backwards = records.withColumn("_names", F.reverse("entries.feature_name"))
-    from_end = [f"int(array_position(_names, '{name}')) AS _{name}" for name in names]
+    from_end = [f"int(array_position(_names, '{name}')) AS _{index}" for index, name in enumerate(names)]
     added = []
-    for name in names:
-        added.append(f"if(_{name} = 0, {if_absent}, element_at(entries, -_{name}).value_as_string) AS {name}_text")
-        added.append(f"_{name} = 0 AS {name}_absent")
+    for index, name in enumerate(names):
+        added.append(f"if(_{index} = 0, {if_absent}, element_at(entries, -_{index}).value_as_string) AS `{name}_text`")
+        added.append(f"_{index} = 0 AS `{name}_absent`")
     return backwards.selectExpr(*records.columns, *from_end).selectExpr(*records.columns, *added)
 
 
-def with_decoded_features(records: DataFrame) -> DataFrame:
-    """Add `readable`, and two arrays in feature order: the `features` as numbers, and which were `absent`."""
-    texts = with_texts(records, FEATURES, if_absent="'0'")
-    decoded = texts.withColumns({name: parse_decimal(f"{name}_text") for name in FEATURES}).select(
+def with_decoded_features(records: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
+    """Add `readable`, and two arrays in the order of `names`: the `features` as numbers, and which were `absent`."""
+    texts = with_texts(records, names, if_absent="'0'")
+    decoded = texts.withColumns({name: parse_decimal(f"{name}_text") for name in names}).select(
         *records.columns,
-        evaluated_once(F.array(*finite_features())).alias("features"),
-        F.array(*(f"{name}_absent" for name in FEATURES)).alias("absent"),
+        evaluated_once(F.array(*finite_features(names))).alias("features"),
+        F.array(*(quoted(f"{name}_absent") for name in names)).alias("absent"),
     )
-    readable = " AND ".join(f"features[{index}] IS NOT NULL" for index in range(len(FEATURES)))
+    readable = " AND ".join(f"features[{index}] IS NOT NULL" for index in range(len(names)))
     return decoded.withColumn("readable", F.expr(readable))
 
 
-def current_features(records: DataFrame) -> DataFrame:
+def current_features(records: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
     """Each customer's current record, decoded. An unreadable one does not fall back to an older record.
 
     Decoding comes first because the numbers are several times smaller to shuffle than their text.
     """
-    decoded = with_decoded_features(records).select("customer_id", *RECORD_ORDER, "features", "absent", "readable")
-    return newest_per_key(decoded, ["customer_id"], RECORD_ORDER)
+    decoded = with_decoded_features(records, names)
+    slim = decoded.select("customer_id", *RECORD_ORDER, "features", "absent", "readable")
+    return newest_per_key(slim, ["customer_id"], RECORD_ORDER)
+
+
+def record_entries(names: Sequence[str]) -> Column:
+    """The named columns of a row as the `entries` of a record. Null ones get no entry."""
+    texts = {name: F.col(quoted(name)).cast("string") for name in names}
+    return _entries(texts, "feature_name", "value_as_string")
 
 
 def encode_records(rows: DataFrame) -> DataFrame:
@@ -64,8 +71,7 @@ def encode_records(rows: DataFrame) -> DataFrame:
         "EventTime": F.concat(F.translate(F.col("event_time").cast("string"), " ", "T"), F.lit("Z")),
         **{name: F.col(name).cast("string") for name in FEATURES},
     }
-    pairs = (F.struct(F.lit(name).alias("FeatureName"), text.alias("ValueAsString")) for name, text in texts.items())
-    return rows.select(F.filter(F.array(*pairs), lambda pair: pair["ValueAsString"].isNotNull()).alias("Record"))
+    return rows.select(_entries(texts, "FeatureName", "ValueAsString").alias("Record"))
 
 
 def run_record_export(spark: SparkSession, *, snapshots: str, output: str) -> DataFrame:
@@ -101,3 +107,8 @@ def decode_feature_records(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(F.array_remove("absent", False)).alias("absent_count"),
         "readable",
     )
+
+
+def _entries(texts: dict[str, Column], name_field: str, text_field: str) -> Column:
+    pairs = (F.struct(F.lit(name).alias(name_field), text.alias(text_field)) for name, text in texts.items())
+    return F.filter(F.array(*pairs), lambda pair: pair[text_field].isNotNull())

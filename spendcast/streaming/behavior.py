@@ -1,7 +1,7 @@
 """Site use kept up to date from the stream of landed events: daily figures per customer, and sessions.
 
 An event counts if it arrives within a day of happening, and not before. With batches in order of arrival, that bounds
-how far back a new event can reach, and so how much state is needed.
+how far back a new event can reach, and so how much state is needed. A batch that breaks the order stops the job.
 """
 
 from datetime import timedelta
@@ -15,10 +15,11 @@ from spendcast.functions.times import day_of, instant, span
 from spendcast.operators.reshape import stacked
 from spendcast.operators.sessions import session_pieces, stitch_pieces
 from spendcast.quality.events import MAX_DELAY
-from spendcast.session import new_run_folder
+from spendcast.session import checkpoint, new_run_folder
 from spendcast.sources import folders
 from spendcast.sources.tables import read_output, table_path, write_table
 from spendcast.sources.upserts import KeyedTable
+from spendcast.streaming.arrivals import ArrivalOrder, watch_arrivals
 from spendcast.streaming.distinct import first_sightings
 from spendcast.streaming.runner import for_each_batch, read_stream, require_matching_progress
 
@@ -39,8 +40,11 @@ def timely_events(events: DataFrame) -> DataFrame:
     return known_events(events).where(F.col("event_timestamp").between(arrived - span(MAX_DELAY), arrived))
 
 
-def daily_behavior(events: DataFrame) -> DataFrame:
-    """A streaming aggregate per customer and day: events, exact distinct sessions, mean duration, cart additions."""
+def daily_behavior(events: DataFrame, *watchers: DataFrame) -> DataFrame:
+    """A streaming aggregate per customer and day: events, exact distinct sessions, mean duration, cart additions.
+
+    `watchers` are streams without rows that must run with every batch.
+    """
     seconds_per_day = int(_DAY.total_seconds())
     day_start = F.timestamp_seconds(F.unix_date("event_date").cast("bigint") * seconds_per_day)
     dated = timely_events(events).withColumn("event_date", day_of("event_timestamp")).withColumn("day_start", day_start)
@@ -48,6 +52,7 @@ def daily_behavior(events: DataFrame) -> DataFrame:
     facts = stacked(
         dated.select(*keys, "event_timestamp", "session_duration_seconds", "event_type").withWatermark(*_DAY_WATERMARK),
         first_sightings(dated.select(*keys, "session_id"), _DAY_WATERMARK),
+        *watchers,
     )
     days = facts.groupBy(*keys).agg(
         F.count("event_timestamp").alias("event_count"),
@@ -70,19 +75,26 @@ def run_daily_behavior(
     """Keep a table of events, sessions, mean duration and cart additions per customer and day."""
     table = KeyedTable(spark, target, _DAILY, keys=["customer_id", "event_date"])
     events = read_stream(spark, source, "behavior_events", files_per_batch)
-    days = daily_behavior(events)
-    for_each_batch(days, lambda changed, _: table.upsert(changed), progress, continuous)
+    watcher, arrivals = watch_arrivals(events)
+
+    def write(changed: DataFrame, batch_no: int) -> None:
+        arrivals.value = []
+        changed = checkpoint(changed)
+        ArrivalOrder(spark, progress).advance(batch_no, arrivals.value)
+        table.upsert(changed)
+
+    for_each_batch(daily_behavior(events, watcher), write, progress, continuous)
     return table.read()
 
 
-def extend_sessions(target: str, events: DataFrame, batch_no: int) -> None:
+def extend_sessions(target: str, order: ArrivalOrder, events: DataFrame, batch_no: int) -> None:
     """Join a batch's events to the sessions that the batch before left open, and write <target>/batch=<n>.
 
     A session is closed once no timely event can reach it. `session_window` is of no use here, as it shows a session
     only after closing it and sends all of a customer's events to one task.
     """
     spark, folder = events.sparkSession, _batch_folder(target, batch_no)
-    previous, last_arrival = _last_batch(spark, target), events.agg(F.max("arrived_at")).first()[0]
+    previous, last_arrival = _last_batch(spark, target), order.check(events, batch_no)
     if last_arrival is None or previous == batch_no:
         return
     counts = session_counts()
@@ -113,7 +125,7 @@ def run_session_stream(
     """Cut the event stream into sessions as it arrives, joining those that a delayed event bridges."""
     require_matching_progress(spark, target, progress)
     events = read_stream(spark, source, "behavior_events", files_per_batch)
-    for_each_batch(events, partial(extend_sessions, target), progress, continuous)
+    for_each_batch(events, partial(extend_sessions, target, ArrivalOrder(spark, progress)), progress, continuous)
     return session_table(spark, target)
 
 

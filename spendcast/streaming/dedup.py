@@ -1,4 +1,4 @@
-"""Keeping each event once although producers resend. Messages must come in order of arrival, batch by batch.
+"""Keeping each event once although producers resend. A batch that is out of order, by arrival and number, stops it.
 
     <target>/status=<kept|resend|late|rejected>/day=<date>/batch=<n>  typed; late and rejected ones keep their payload
 
@@ -19,6 +19,7 @@ from spendcast.quality.events import MAX_DELAY
 from spendcast.session import new_run_folder
 from spendcast.sources import folders
 from spendcast.sources.tables import read_output, replace_partitions, table_path
+from spendcast.streaming.arrivals import ArrivalOrder
 from spendcast.streaming.landing import PARSED_MESSAGES, parse_messages
 from spendcast.streaming.runner import for_each_batch, read_stream, require_matching_progress
 
@@ -26,8 +27,9 @@ _EVENT = ["event_id", "event_timestamp"]
 _SORTED = f"{PARSED_MESSAGES}, day date, batch bigint"
 
 
-def sort_batch(target: str, messages: DataFrame, batch_no: int) -> None:
+def sort_batch(target: str, order: ArrivalOrder, messages: DataFrame, batch_no: int) -> None:
     """Write a batch's messages by status. A replay replaces the batch's folders, and does not see them as earlier."""
+    order.check(messages, batch_no, "sequence_no")
     is_late = F.col("event_timestamp") < F.col("arrived_at") - span(MAX_DELAY)
     status = F.when(~F.col("is_object"), "rejected").when(is_late, "late").otherwise("kept")
     payload = F.when(F.col("status") != "kept", F.col("payload"))
@@ -62,7 +64,7 @@ def run_deduplication(
     """Sort raw event messages into kept events, resends, late events and unreadable messages."""
     require_matching_progress(spark, target, progress)
     messages = read_stream(spark, source, "event_messages", files_per_batch)
-    for_each_batch(messages, partial(sort_batch, target), progress, continuous)
+    for_each_batch(messages, partial(sort_batch, target, ArrivalOrder(spark, progress)), progress, continuous)
     return read_output(spark, target, _SORTED).select("sequence_no", *_EVENT, "status")
 
 

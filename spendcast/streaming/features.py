@@ -9,12 +9,13 @@ from spendcast.functions.times import day_of
 from spendcast.model.registry import PRODUCTION, Registry
 from spendcast.monitoring.feature_drift import FeatureBaseline
 from spendcast.operators.newest import newest_per_key
-from spendcast.schemas import TABLES
+from spendcast.schemas import TABLES, with_id_type
 from spendcast.session import new_run_folder
 from spendcast.sources.exchange import read_training_file
 from spendcast.sources.progress import Progress
-from spendcast.sources.tables import read_output, replace_partitions, table_path
+from spendcast.sources.tables import id_type_at, read_output, replace_partitions, table_path
 from spendcast.sources.upserts import KeyedTable
+from spendcast.store.feature_store import FeatureStore
 from spendcast.store.history import latest_snapshots
 from spendcast.store.online import current_records_table
 from spendcast.store.records import RECORD_ORDER, with_texts
@@ -37,6 +38,9 @@ def run_store_stream(
 
     Both writes can be repeated without effect, so a batch that stopped between them is mended by its replay.
     """
+    store = FeatureStore(spark, target)
+    source_ids = id_type_at(spark, source) or store.id_type
+    store.admit(source_ids)
     history, online = f"{target}/record_history", current_records_table(spark, target)
     require_matching_progress(spark, history, progress)
 
@@ -45,9 +49,10 @@ def run_store_stream(
         replace_partitions(filed, history, "event_date", "batch")
         online.upsert(newest_per_key(records, ["customer_id"], RECORD_ORDER))
 
-    writes = read_stream(spark, source, "feature_records", files_per_batch)
-    for_each_batch(writes, write, progress, continuous)
-    stored = read_output(spark, history, TABLES["feature_records"])
+    writes = read_stream(spark, source, "feature_records", files_per_batch, source_ids)
+    keyed = writes.withColumn("customer_id", F.col("customer_id").cast(store.id_type))
+    for_each_batch(keyed, write, progress, continuous)
+    stored = read_output(spark, history, with_id_type(TABLES["feature_records"], store.id_type))
     counts = stored.groupBy("customer_id").agg(F.count("*").alias("history_count"))
     current = with_texts(online.read(), ["frequency", "monetary"]).select(
         "customer_id", "put_id", "event_time", F.size("entries").alias("entry_count"), "frequency_text", "monetary_text"

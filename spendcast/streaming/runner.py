@@ -4,11 +4,12 @@ import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from spendcast.errors import CheckFailed
-from spendcast.schemas import TABLES
+from spendcast.errors import CheckFailed, JobError
+from spendcast.schemas import NUMBER_IDS, TABLES, with_id_type
 from spendcast.sources import folders
 from spendcast.sources.tables import parse_schema
 
@@ -25,17 +26,20 @@ _STREAM_SETTINGS = {
 }
 
 
-def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None, id_type: str = NUMBER_IDS
+) -> DataFrame:
     """The Parquet files that appear in a folder, or one file, as a stream with the table's declared schema.
 
     A batch takes all new files, or the oldest `files_per_batch` of them, leaving the rest to the next batches.
     """
-    if folders.is_file(spark, path):
-        # A file source wants a folder or a pattern, so the name is turned into a pattern that matches only itself.
-        path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    schema = parse_schema(TABLES[table])
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(path).selectExpr(*schema.names)
+    schema = parse_schema(with_id_type(TABLES[table], id_type))
+    return _reader(spark, files_per_batch).schema(schema).parquet(_as_source(spark, path)).selectExpr(*schema.names)
+
+
+def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the text files that appear in a folder, or of one file, as a stream with the column `value`."""
+    return _reader(spark, files_per_batch).schema("value string").text(_as_source(spark, path))
 
 
 def require_matching_progress(spark: SparkSession, target: str, progress: str) -> None:
@@ -53,8 +57,35 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, progress: str, con
 
 
 def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None], progress: str, continuous: bool) -> None:
-    """Run a stream, handing each batch's new or changed rows to `write`. After a stop, a batch may come again."""
-    run_stream(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(write), progress, continuous)
+    """Run a stream, handing each batch's new or changed rows to `write`. After a stop, a batch may come again.
+
+    A `JobError` from `write` ends the stream and is raised as itself.
+    """
+    refusals = []
+
+    def write_batch(rows: DataFrame, batch_no: int) -> None:
+        try:
+            write(rows, batch_no)
+        except JobError as refusal:
+            refusals.append(refusal)
+            raise
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
+    try:
+        run_stream(stream.sparkSession, writer, progress, continuous)
+    except StreamingQueryException:
+        if refusals:
+            raise refusals[0] from None
+        raise
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    return spark.readStream.options(**{"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+
+
+def _as_source(spark: SparkSession, path: str) -> str:
+    """A file source wants a folder or a pattern, so a file's name is turned into a pattern that matches only itself."""
+    return re.sub(r"[^/]+$", r"{\g<0>}", path) if folders.is_file(spark, path) else path
 
 
 @contextmanager

@@ -18,13 +18,14 @@ def run_training(
     *,
     data: str,
     output: str,
+    target: str = TARGET,
     max_depth: int = TreeSettings.max_depth,
     tree_count: int = TreeSettings.tree_count,
     learning_rate: float = TreeSettings.learning_rate,
     min_leaf_rows: int = TreeSettings.min_leaf_rows,
 ) -> DataFrame:
     """Train boosted trees and save them with their scaler and training error. Returns the saved model's predictions."""
-    rows = with_exact_split(read_training_file(spark, data).where(has_label()), "row_id")
+    rows = with_exact_split(read_training_file(spark, data, target).where(has_label()), "row_id")
     settings = TreeSettings(max_depth, tree_count, learning_rate, min_leaf_rows)
     train_model(rows.where(F.col("split") == TRAIN), settings).save(spark, output)
     return rows.select("row_id", "split", TARGET, ValueModel.load(spark, output).predict().alias("prediction"))

@@ -44,6 +44,10 @@ def test_the_report_of_a_saved_model_has_all_sections(spark, tiny, tmp_path, out
         "metadata",
     ]
     assert report["regression_suite"]["status"] == "skipped"
+    slices = spark.read.json(f"{out}/evaluation/slices")
+    assert report["slice_performance"]["slice_count"] == slices.count() > 5
+    assert report["slice_performance"]["critical_slice_gini"] == slices.where("slice = 'DE'").first().gini
+    assert not any(isinstance(value, dict | list) for section in report.values() for value in section.values())
     assert report["metadata"]["evaluation_timestamp"]
     assert list(report["robustness_analysis"].values()) == pytest.approx(
         [noisy.original_rmse, noisy.noisy_rmse, noisy.degradation_pct]

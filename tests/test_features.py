@@ -1,5 +1,6 @@
 """Feature values worked out by hand, and how the feature jobs rerun and resume."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -11,10 +12,11 @@ from spendcast.features.customers import customer_features, run_feature_job
 from spendcast.features.incremental import NightlyRefresh
 from spendcast.features.labels import spend_labels
 from spendcast.features.purchases import purchase_features
+from spendcast.operators import skew
 from spendcast.sources.tables import read_table
 from spendcast.store.feature_store import FeatureStore
 from spendcast.store.history import latest_snapshots
-from tests.compare import tuples
+from tests.compare import plan_of, tuples
 from tests.stops import Stop, data_files, stopping
 from tests.tables import add_file, at, event, frame, line
 
@@ -92,7 +94,8 @@ def test_exports_with_exchange_names_and_text_ids_are_read_and_others_refused(sp
     exports = {"invoices": f"{tmp_path}/exported-lines", "events": f"{tmp_path}/exported-events"}
 
     run_feature_job(spark, **exports, store=out, as_of=AS_OF)
-    assert tuples(FeatureStore(spark, out).online.read()) == [(101, 50, 2, 20.25, 60, 1, 25, 2, 40.5, 1, 180, 1, AS_OF)]
+    stored = FeatureStore(spark, out).online.read()
+    assert tuples(stored) == [("101", 50, 2, 20.25, 60, 1, 25, 2, 40.5, 1, 180, 1, AS_OF)]
     with pytest.raises(MissingInput, match="lacks invoice_no"):
         run_feature_job(spark, invoices=sources["events"], events=sources["events"], store=out, as_of=AS_OF)
 
@@ -125,3 +128,23 @@ def test_a_night_needs_only_its_own_extract_and_survives_a_stop(spark, out):
     assert tuples(refreshed) == tuples(purchase_features(frame(spark, "invoice_lines", first + late), night))
     with pytest.raises(CheckFailed, match="cannot go back"):
         state.refresh(frame(spark, "invoice_lines", first), date(2025, 6, 30))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_night_scans_only_the_blocks_of_its_invoices_and_shuffles_none_of_them(spark, out, monkeypatch):
+    old = [line(n, 1, f"A{n}00000", ago(9), extracted="2025-07-01 01:00") for n in range(5)]
+    new = [line(10 + n, 1, f"A{n}0000{n}", ago(9), extracted="2025-07-02 01:00") for n in range(2)]
+    lines, state, lookups = frame(spark, "invoice_lines", old + new), NightlyRefresh(spark, out), []
+    state.refresh(lines, date(2025, 7, 1))
+
+    def recorded(*arguments, look_up=skew.without_known_keys):
+        lookups.append(look_up(*arguments))
+        return lookups[-1]
+
+    monkeypatch.setattr(skew, "without_known_keys", recorded)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 60)
+    state.refresh(lines, date(2025, 7, 2))
+    assert tuples(state.features().select("frequency")) == [(5,), (6,)]
+    assert [len(lookup.inputFiles()) for lookup in lookups] == [1, 1]
+    for lookup in lookups:
+        assert re.search(r"BroadcastHashJoin LeftSemi.*\n(.*(Project|Filter).*\n)*.*Scan parquet", plan_of(lookup))

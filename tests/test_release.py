@@ -8,14 +8,14 @@ import pytest
 
 from spendcast.errors import CheckFailed, MissingInput
 from spendcast.model.registry import Registry, copy_registry
-from spendcast.release import sql
+from spendcast.release import promotion, sql
 from spendcast.release.canary import run_canary_prep
 from spendcast.release.experiment import ab_test_setup, run_ab_balance, run_ab_readout, run_ab_setup
 from spendcast.release.promotion import run_promotion
 from spendcast.release.shadow import run_shadow_test
 from spendcast.sources.exchange import read_scores
 from tests.compare import assert_matches_sql, tuples
-from tests.stops import data_files
+from tests.stops import Stop, data_files, stopping
 from tests.tables import add_file, at, line, record, stump
 
 
@@ -127,3 +127,14 @@ def test_the_first_model_can_be_promoted_without_a_predecessor(spark, tmp_path,
     registry = registry_of(spark, tmp_path, stump(1, "None"))
     scores = run_promotion(spark, registry=registry, store=store, output=out, version=1)
     assert tuples(scores)[0] == (0, None, 1, None, 200.0)
+
+
+@pytest.mark.parametrize("waiting", [[3], [2, 3]])
+def test_a_retried_promotion_finishes_the_same_move(spark, tmp_path, store, out, waiting):
+    candidates = (stump(version, "Ready-for-Canary", high=float(version)) for version in waiting)
+    options = {"registry": registry_of(spark, tmp_path, stump(1, "Production"), *candidates), "store": store}
+    with stopping(promotion, "write_scores"), pytest.raises(Stop):
+        run_promotion(spark, **options, output=out)
+    assert tuples(run_promotion(spark, **options, output=out))[0] == (0, 1, 3, 200.0, 3.0)
+    stages = dict.fromkeys(waiting, "Ready-for-Canary") | {1: "Archived", 3: "Production"}
+    assert Registry.open(spark, options["registry"]).stages() == stages

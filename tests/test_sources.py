@@ -8,6 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from spendcast.errors import MissingInput
+from spendcast.operators.split import with_exact_split
 from spendcast.schemas import FEATURES, TARGET
 from spendcast.session import checkpoint, new_run_folder, shared_folder
 from spendcast.sources.exchange import read_requests, read_scores, read_training_file, write_csv, write_scores
@@ -66,15 +67,28 @@ def test_a_csv_header_may_use_exchange_names_in_any_order(spark, tmp_path):
     rest = "x,101,2024-07-01 02:00:00" + ",1" * len(others)
     lines = [f"5,3.0,nan,{rest}", f",nan,inf,{rest}"]
     (tmp_path / "features.csv").write_text("\n".join([header, *lines]))
-    first, second = read_training_file(spark, str(tmp_path)).orderBy("row_id").collect()
+    first, second = read_training_file(spark, str(tmp_path)).orderBy(F.desc(TARGET)).collect()
     assert (first[TARGET], first.tenure, first.customer_id, first.event_time.hour) == (5.0, 3, 101, 2)
     assert math.isnan(first.monetary) and second.monetary == math.inf and second[TARGET] is None
     assert first.row_id != second.row_id
 
 
+@pytest.mark.parametrize("dropped", [["row_id"], ["row_id", "customer_id", "event_time"]])
+def test_a_csv_without_row_ids_is_split_alike_whatever_its_order_and_file_splits(spark, tiny, tmp_path, dropped):
+    rows, sides = load(spark, tiny, "labelled_features").drop(*dropped).fillna(0), []
+    for files, split_bytes in ((1, "128m"), (3, "2k")):
+        write_csv(rows.repartition(files), str(tmp_path / split_bytes))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        try:
+            sides.append(tuples(with_exact_split(read_training_file(spark, str(tmp_path / split_bytes)), "row_id")))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sides[0] == sides[1] and len({row[0] for row in sides[0]}) == rows.count()
+
+
 def test_files_of_the_wrong_kind_or_shape_are_refused(spark, tmp_path):
     (tmp_path / "features.csv").write_text("CustomerID,recency\n1,2\n")
-    with pytest.raises(MissingInput, match="lacks frequency"):
+    with pytest.raises(MissingInput, match=f"lacks {TARGET}"):
         read_training_file(spark, str(tmp_path / "features.csv"))
     with pytest.raises(MissingInput, match="expected json or parquet"):
         read_requests(spark, str(tmp_path / "features.csv"))
