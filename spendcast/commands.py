@@ -12,6 +12,7 @@ from spendcast.evaluation.versions import (
     slice_performance,
 )
 from spendcast.features.backfill import run_backfill
+from spendcast.features.cohorts import cohort_value_curves
 from spendcast.features.customers import run_feature_job
 from spendcast.features.incremental import run_refresh
 from spendcast.features.labels import spend_label_12m
@@ -34,10 +35,11 @@ from spendcast.monitoring.realized import (
     lift_deciles,
     realized_error_monitor,
 )
+from spendcast.monitoring.triggers import retraining_triggers
 from spendcast.plans.full_cycle import run_full_cycle
 from spendcast.plans.retraining import run_retraining
+from spendcast.plans.trial import run_trial
 from spendcast.plans.weekly_training import run_weekly_training
-from spendcast.monitoring.triggers import retraining_triggers
 from spendcast.quality.coverage import customer_source_coverage, feature_freshness_audit
 from spendcast.quality.events import run_event_quality
 from spendcast.quality.parity import feature_store_parity
@@ -48,6 +50,7 @@ from spendcast.release.experiment import ab_group_balance, ab_test_readout, run_
 from spendcast.release.promotion import run_promotion
 from spendcast.release.shadow import run_shadow_test
 from spendcast.scoring.batch import run_batch_scoring, run_history_scoring, run_raw_scoring
+from spendcast.scoring.explanations import run_explanation
 from spendcast.scoring.rankings import rank_customers_by_value, run_country_lists
 from spendcast.scoring.requests import skipped_score_requests
 from spendcast.scoring.warehouse import run_warehouse_load
@@ -57,7 +60,7 @@ from spendcast.store.records import decode_feature_records, run_record_export
 from spendcast.streaming.behavior import run_daily_behavior, run_session_stream
 from spendcast.streaming.dedup import run_deduplication
 from spendcast.streaming.features import run_drift_stream, run_score_stream, run_store_stream
-from spendcast.streaming.landing import run_landing
+from spendcast.streaming.landing import run_landed_site_features, run_landing
 from spendcast.streaming.purchases import run_rfm_stream
 from spendcast.training.backtest import run_backtest
 from spendcast.training.fit import run_training
@@ -73,6 +76,7 @@ JOBS = {
     "quarantine": run_quarantine,
     "check-events": run_event_quality,
     "features": run_feature_job,
+    "site-features": run_landed_site_features,
     "backfill": run_backfill,
     "refresh": run_refresh,
     "compact-history": run_history_compaction,
@@ -84,6 +88,7 @@ JOBS = {
     "prepare": run_preparation,
     "fit-scaler": run_scaler_fit,
     "train": run_training,
+    "trial": run_trial,
     "tune": run_tuning,
     "backtest": run_backtest,
     "evaluate": run_evaluation,
@@ -91,6 +96,7 @@ JOBS = {
     "score": run_batch_scoring,
     "score-raw": run_raw_scoring,
     "score-history": run_history_scoring,
+    "explain": run_explanation,
     "load-warehouse": run_warehouse_load,
     "country-lists": run_country_lists,
     "copy-registry": copy_registry,
@@ -126,6 +132,7 @@ REPORTS = (
     registration_gate_by_version,
     slice_performance,
     spend_label_12m,
+    cohort_value_curves,
     late_row_restatement,
     repaired_behavior_features,
     sessionize_events,

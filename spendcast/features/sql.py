@@ -1,6 +1,6 @@
 """What the feature queries return, stated in DuckDB SQL for the tests."""
 
-from spendcast.sql import newest, spend
+from spendcast.sql import PRICE, newest, spend
 
 _PURCHASES = "(FROM invoice_lines WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL)"
 
@@ -118,3 +118,20 @@ RESTATED_CUSTOMERS = f"""
     FROM {_reported("(FROM invoice_lines WHERE extracted_at <= '2025-02-01 01:00:00')")} k
     FULL JOIN {_reported("invoice_lines")} f USING (customer_id)
     WHERE known_frequency <> final_frequency OR known_spend <> final_spend"""
+
+COHORT_CURVES = f"""
+    WITH used AS (
+        SELECT customer_id, {PRICE} AS price, date_trunc('month', invoice_date)::DATE AS month,
+               min(month) OVER (PARTITION BY customer_id) AS cohort_month
+        FROM invoice_lines
+        WHERE customer_id IS NOT NULL AND invoice_date >= '2000-01-01' AND invoice_date < '2025-07-01'),
+    calendar AS (
+        SELECT *, unnest(range(date_diff('month', cohort_month, DATE '2025-07-01')))::INT AS month_no
+        FROM (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM used GROUP BY ALL))
+    SELECT cohort_month, month_no, cohort_size, count(DISTINCT customer_id) AS active_customers,
+           coalesce(sum(price), 0)::DOUBLE AS spend,
+           (sum(sum(price)) OVER (PARTITION BY cohort_month ORDER BY month_no))::DOUBLE / cohort_size
+           AS cumulative_value
+    FROM calendar LEFT JOIN (SELECT *, date_diff('month', cohort_month, month) AS month_no FROM used)
+    USING (cohort_month, month_no)
+    GROUP BY cohort_month, month_no, cohort_size"""
