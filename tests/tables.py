@@ -59,6 +59,12 @@ def record(put_id, customer_id, time="2025-06-30", **texts):
     return {"put_id": put_id, "customer_id": customer_id, "entries": entries, **times}
 
 
+def scores(day, *predictions, kind="production"):
+    """One run's log, for the customers from 1 on."""
+    run = {"run_date": day, "run_kind": kind, "model_version": 1}
+    return [run | {"customer_id": number, "clv_prediction": value} for number, value in enumerate(predictions, 1)]
+
+
 def stump(version, stage, low=100.0, high=200.0):
     """A registry row whose model predicts `low` for a frequency that is missing or below 5, else `high`."""
     return {

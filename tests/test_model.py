@@ -82,7 +82,8 @@ def test_many_rows_give_the_same_model_under_any_partitioning(spark, monkeypatch
 
 
 def test_a_few_large_labels_are_learned_as_they_are(spark):
-    rows = spark.range(1000).selectExpr("id AS row_id", "id % 10 AS frequency", f"if(id % 200 = 0, 4000D, 0) AS {TARGET}")
+    label = f"if(id % 200 = 0, 4000D, 0) AS {TARGET}"
+    rows = spark.range(1000).selectExpr("id AS row_id", "id % 10 AS frequency", label)
     model = train_model(rows, TreeSettings(max_depth=1, tree_count=2))
     assert rows.where("frequency = 0").select(model.predict()).first()[0] == pytest.approx(200)
 
