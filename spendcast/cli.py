@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import get_args, get_origin
 
@@ -18,11 +18,11 @@ _log = logging.getLogger("spendcast")
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(functions: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     """A parser with one subcommand for every job and report."""
     parser = argparse.ArgumentParser(prog="spendcast", description="Customer value analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in COMMANDS.items():
+    for name, function in functions.items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, description=description, help=summary)
@@ -32,14 +32,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, functions: Mapping[str, Callable] = COMMANDS) -> int:
     """Run one command and show the first rows of its result. Returns 1 if a check failed or an input is missing."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(functions).parse_args(arguments))
     name, result_path, quiet = options.pop("command"), options.pop("save_result"), options.pop("quiet")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     _log.setLevel(logging.INFO)
     try:
-        result = COMMANDS[name](SparkSession.getActiveSession() or build_session(f"spendcast {name}"), **options)
+        result = functions[name](SparkSession.getActiveSession() or build_session(f"spendcast {name}"), **options)
     except JobError as failure:
         _log.error("%s", failure)
         return 1
