@@ -19,7 +19,8 @@ from spendcast.sources.tables import small_frame
 
 UNDETERMINED = "und"
 SAMPLE_PER_SIDE = 1000
-MIN_SCORE = 0.5
+# A toss-up at one of the two steps still scores about 0.5, as texts in mixed languages do.
+MIN_SCORE = 0.65
 MAX_LANGUAGES = 256
 MAX_MACHINES = 4096
 
