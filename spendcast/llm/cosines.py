@@ -56,7 +56,7 @@ def local_join(
 
 
 def count_links(width: int, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per row of a pair of tiles, the `copies` of the vectors in the other tile, or its only one, that it links with."""
+    """Per row of a pair of tiles, the `copies` that it links with in the other tile, or in its own if it is both."""
     for rows, bounds in whole_groups(batches, TILE_PAIR):
         units, copies = unit_rows(rows["vector"], width), rows["copies"].to_numpy()
         tile, low, high = (rows[name].to_numpy() for name in ("tile", "low_tile", "high_tile"))

@@ -1,4 +1,4 @@
-"""A keyed permutation of the numbers below any bound: a Feistel network with cycle walking (Black and Rogaway, 2002)."""
+"""A keyed permutation of the numbers below any bound: a Feistel network with cycle walking (Black and Rogaway)."""
 
 import hashlib
 import hmac

@@ -136,7 +136,7 @@ class _Search:
         return join_lookup(members, self.vectors.join(bars, "id"), "id", "group", "inner"), members
 
     def _proposals(self, members: DataFrame, roster: DataFrame | None = None) -> DataFrame:
-        """Compare the members of each `group`. A large one is dealt to tiles, counted on the `roster` if it is given."""
+        """Compare the members of each `group`. A large one is dealt to tiles, counted on the `roster` if given."""
         settings = self.settings
         sizes = (roster or members).groupBy("group").agg(F.ceil(F.count("*") / settings.tile_rows).alias("tiles"))
         sized = members.join(broadcast_if_small(sizes.where(F.col("tiles") > 1)), "group", "left")

@@ -26,7 +26,8 @@ NEAR_DUPLICATE_COMPONENTS = r"""
     FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n"""
 
 ARCHIVED_RECORDS = """
-    SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+    SELECT page_id, payload_bytes, payload_digest,
+           if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
     FROM (SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL)
                     AS refers_to
           FROM (SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,

@@ -112,7 +112,8 @@ def test_only_the_wanted_range_is_read_and_damage_is_noticed(spark, out):
 
 
 def test_repeated_rows_and_null_ids(spark, out):
-    write_archive(pages_of(spark, [(page_id, "http://a.example", prose(1)) for page_id in (1, 1, 2, 2, None)]), out, NOON)
+    rows = [(page_id, "http://a.example", prose(1)) for page_id in (1, 1, 2, 2, None)]
+    write_archive(pages_of(spark, rows), out, NOON)
     found = read_records(find(spark, out, ""), out).select("page_id", "refers_to")
     assert tuples(found) == [(None, None), (1, None), (1, None), (2, 1), (2, 1)]
 
