@@ -11,7 +11,7 @@ from spendcast.functions.numbers import finite, is_finite
 from spendcast.schemas import FEATURES, TARGET
 
 # The numbers in a training row that say which row it is, or what is to be predicted.
-_NOT_FEATURES = ("row_id", "customer_id", "fold", TARGET)
+_NOT_FEATURES = ("row_id", "write_id", "customer_id", "fold", TARGET)
 
 
 def features_of(rows: DataFrame) -> list[str]:
