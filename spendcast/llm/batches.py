@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -15,12 +15,23 @@ from spendcast.sources.tables import parse_schema
 CHUNK_BYTES = 2**20
 CHUNK_ROWS = 512
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], Mapping], schema: str) -> DataFrame:
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have texts sent to Python a few chunks at a time, unless the session sets a limit of its own."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+
+
+def with_text_columns(
+    docs: DataFrame, compute: Callable[[pa.Array], Mapping], schema: str, max_rows: int = CHUNK_ROWS
+) -> DataFrame:
     """Add the columns that `compute` makes from each chunk of `text`, replacing columns of the same names.
 
     Only the text goes to Python, with nulls as empty texts, and no rows are shuffled.
     """
+    keep_batches_small(docs.sparkSession)
     fields = parse_schema(schema)
     kind = to_arrow_type(fields)
 
@@ -28,7 +39,7 @@ def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], Mapping], s
     def from_texts(texts: pa.Array) -> pa.Array:
         chunks = [
             pa.StructArray.from_arrays([pa.array(made[field.name], field.type) for field in kind], fields=list(kind))
-            for made in map(compute, text_chunks(texts))
+            for made in map(compute, text_chunks(texts, max_rows))
         ]
         return pa.chunked_array(chunks, kind).combine_chunks()
 
@@ -62,13 +73,13 @@ def row_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, CHUNK_ROWS) for batch in batches for start in range(0, len(batch), CHUNK_ROWS))
 
 
-def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES, max_rows: int = CHUNK_ROWS) -> Iterator[pa.Array]:
+def text_chunks(texts: pa.Array, max_rows: int = CHUNK_ROWS) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, with nulls as empty texts. A longer text is a chunk of its own."""
     texts = texts.cast(pa.large_string())
     bounds = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
-        fitting = int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1
+        fitting = int(np.searchsorted(bounds, bounds[start] + CHUNK_BYTES, "right")) - 1
         stop = min(max(fitting, start + 1), start + max_rows)
         yield texts[start:stop].fill_null("")
         start = stop

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spendcast.functions.draws import SEED, shuffle_key
-from spendcast.llm.batches import text_chunks
+from spendcast.llm.batches import keep_batches_small, text_chunks
 from spendcast.llm.tables import vocabulary_path
 from spendcast.llm.token_ids import ID_TYPE, Encoder
 from spendcast.session import checkpoint, shuffle_partitions
@@ -21,7 +21,6 @@ from spendcast.session import checkpoint, shuffle_partitions
 SEQUENCE_TOKENS = 1024
 GROUP_PIECES = 8192
 
-_ENCODED_BYTES = 2**22
 _BINS_PER_GROUP = 2**32
 
 
@@ -62,6 +61,7 @@ def cut_pieces(
     unsigned 32-bit numbers. A null or empty text is the end id alone, and long texts count whole. Every row is a
     document, whether its id is null or repeated. Other columns are ignored, and no rows give no rows.
     """
+    keep_batches_small(docs.sparkSession)
     tokenizer = Tokenizer.from_file(vocabulary_path(tokenizer_file))
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -107,7 +107,7 @@ def _cut(
     piece_type = pa.struct([*numbers, ("ids", pa.binary())])
     for batch in batches:
         doc_ids = iter(batch["doc_id"].to_pylist())
-        for texts in text_chunks(batch["text"], _ENCODED_BYTES, len(batch)):
+        for texts in text_chunks(batch["text"], max_rows=len(batch)):
             ids, bounds = encoder.encode(texts)
             pieces = []
             for first, last in pairwise(bounds.tolist()):

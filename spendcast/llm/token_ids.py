@@ -9,9 +9,9 @@ from spendcast.llm.batches import flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_WORDS = 400_000
-_MAX_REMEMBERED_CHARS = 64
-_WORDS_PER_CALL = 10_000
+_MAX_REMEMBERED_BYTES = 2**25
+_REMEMBERED = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
+_WORDS_PER_CALL = 256
 # The first bytes of the UTF-8 forms of white space beyond ASCII.
 _MAYBE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -25,7 +25,7 @@ class Encoder:
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._remembered = tokenizer, {}
+        self._tokenizer, self._remembered = tokenizer, _REMEMBERED.empty_table()
         self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         splitter = tokenizer.pre_tokenizer
         plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
@@ -39,8 +39,7 @@ class Encoder:
         offsets = np.flatnonzero(cuts)
         parts = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
         words = parts.dictionary_encode()
-        encoded = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False))
-        ids, id_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, id_bounds = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), id_bounds[np.searchsorted(offsets, bounds)] // ID_TYPE.itemsize
 
     def _safe_cuts(self, texts: pa.Array) -> np.ndarray:
@@ -59,19 +58,23 @@ class Encoder:
                 cuts[bounds[row] : bounds[row + 1]] = False
         return cuts
 
-    def _ids_of(self, words: np.ndarray) -> list[bytes]:
-        if len(self._remembered) > _MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        ids = list(map(self._remembered.get, words))
-        new = [place for place, known in enumerate(ids) if known is None]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            places = new[start : start + _WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(words[places].tolist(), add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                ids[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(words[place]) <= _MAX_REMEMBERED_CHARS:
-                    self._remembered[words[place]] = ids[place]
-        return ids
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as bytes. Arrow holds them in a quarter of the memory that a dict would take."""
+        known = self._remembered.filter(pc.is_in(self._remembered["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        calls = [self._tokenize(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL)]
+        learned = pa.table([new, pa.chunked_array(calls, pa.large_binary())], schema=_REMEMBERED).combine_chunks()
+        is_full = self._remembered.nbytes > _MAX_REMEMBERED_BYTES
+        self._remembered = pa.concat_tables([known if is_full else self._remembered, learned])
+        found = pa.concat_tables([known, learned])
+        return found["ids"].take(pc.index_in(words, found["word"])).combine_chunks()
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """As one pre-split sequence, which costs far less than an encoding per word and starts no threads."""
+        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.array(encoding.ids, ID_TYPE))]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
 
 
 def _between(data: np.ndarray, first: str, last: str) -> np.ndarray:
