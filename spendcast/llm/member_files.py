@@ -5,6 +5,7 @@ They go through Arrow's file systems, so they may lie on a shared mount, HDFS or
 
 import gzip
 import hashlib
+import re
 import uuid
 from typing import Self
 
@@ -15,9 +16,10 @@ _COMPRESSION_LEVEL = 3
 
 
 def qualified(spark: SparkSession, folder: str) -> str:
-    """A folder as a full URI, so that tasks find it where Spark's own writers would."""
+    """A folder as a full URI in Arrow's spelling, so that tasks find it where Spark's own writers would."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
+    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", uri)
 
 
 class MemberWriter:

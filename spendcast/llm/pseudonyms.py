@@ -21,7 +21,7 @@ _SSN_PARTS = ((*range(1, 666), *range(667, 900)), range(1, 100), range(1, 10_000
 
 # What each kind looks like. A match is replaced only if the kind's function below also finds it valid.
 _FORMATS = {
-    "email": r"(?<![%+])\w[\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,63}",
+    "email": r"[\wÀ-ž][\wÀ-ž.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,63}",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)",
     "date": r"\d{4}-\d\d-\d\d(?:T(?=\d\d:)\d\d)?|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}",
     "ssn": r"\d{3}-\d\d-\d{4}",
@@ -32,6 +32,7 @@ _FORMATS = {
 _ANY_FORMAT = "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _FORMATS.items())
 # A value stands on its own: it is not part of a longer word or of a dotted number.
 _VALUE = re.compile(rf"(?<![A-Za-z0-9])(?<!\d\.)(?:{_ANY_FORMAT})(?![A-Za-z0-9]|\.\d)", re.ASCII)
+_PLAIN_CHAR = re.compile("[A-Za-z0-9]")
 _WORTH_SEARCHING = r"@|[0-9][0-9. -]{3}"
 
 
@@ -154,13 +155,13 @@ def _date(cipher: Feistel, value: str) -> str | None:
 
 
 def _email(cipher: Feistel, value: str) -> str:
-    """Letters stay letters of the same case, and the domain stays."""
+    """Letters stay letters of the same case. Accented ones and the domain stay as they are."""
     name, _, domain = value.partition("@")
-    chars = [char for char in name.lower() if char.isalnum()]
+    chars = _PLAIN_CHAR.findall(name)
     options = [digits if char in digits else ascii_lowercase for char in chars]
-    supply = iter(cipher.choices(chars, options, f"email {domain.lower()}"))
-    renamed = (next(supply).upper() if char.isupper() else next(supply) if char.isalnum() else char for char in name)
-    return f"{''.join(renamed)}@{domain}"
+    supply = iter(cipher.choices([char.lower() for char in chars], options, f"email {domain.lower()}"))
+    renamed = _PLAIN_CHAR.sub(lambda char: next(supply).upper() if char[0].isupper() else next(supply), name)
+    return f"{renamed}@{domain}"
 
 
 _PSEUDONYMS = dict(email=_email, iban=_iban, date=_date, ssn=_ssn, ipv4=_ipv4, phone=_phone, card=_card)

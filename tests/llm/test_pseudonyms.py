@@ -28,6 +28,7 @@ VALUES = [
     ("date", "29.02.2024"),
     ("date", "02/29/2024"),
     ("email", "Made.Up_77@mail.example.com"),
+    ("email", "élodie.exemplé@example.fr"),
 ]
 
 

@@ -9,6 +9,7 @@ from pyspark.errors import PythonException
 
 from spendcast.llm import sql
 from spendcast.llm.capture_index import url_key, url_prefix
+from spendcast.llm.member_files import MemberReader, MemberWriter
 from spendcast.llm.queries import archive_pages
 from spendcast.llm.warc import find_captures, read_records, write_archive
 from spendcast.sources.tables import small_frame
@@ -111,6 +112,15 @@ def test_only_the_wanted_range_is_read_and_damage_is_noticed(spark, out):
         read_records(find(spark, out, "example,1)"), out).collect()
 
 
+def test_a_lost_or_repeated_task_leaves_one_visible_file(tmp_path):
+    lost, first, repeated = (MemberWriter(tmp_path.as_uri(), ".gz") for _ in range(3))
+    (place,) = {writer.append(b"record") for writer in (lost, first, repeated)}
+    (name,) = {first.finish(), repeated.finish()}
+    assert [path.name for path in tmp_path.glob("[!.]*")] == [name]
+    with MemberReader(tmp_path.as_uri()) as reader:
+        assert reader.read(name, *place) == b"record"
+
+
 def test_repeated_rows_and_null_ids(spark, out):
     rows = [(page_id, "http://a.example", prose(1)) for page_id in (1, 1, 2, 2, None)]
     write_archive(pages_of(spark, rows), out, NOON)
