@@ -40,6 +40,8 @@ FAMILIES = {
 
 _LETTER = r"\p{L}"
 _FEATURE_BITS = 13
+# Features are dense, so few texts are turned into them at a time.
+_TEXTS_PER_CHUNK = 64
 _GRAM_BYTES = (2, 3, 4)
 _MARGIN_COST = 10.0
 _MAX_EPOCHS = 50
@@ -99,7 +101,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     those two. No rows give no rows.
     """
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
-    return with_text_columns(docs, partial(_predict, model.families, weights), "lang_pred string, score double")
+    predict = partial(_predict, model.families, weights)
+    return with_text_columns(docs, predict, "lang_pred string, score double", _TEXTS_PER_CHUNK)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
@@ -126,7 +129,7 @@ def _examples(
         for lang in side
     ]
     roster = F.broadcast(small_frame(spark, roles, "machine int, lang string, sign int, quota int"))
-    examples = with_text_columns(sample, _stored_features, "features binary").join(roster, "lang")
+    examples = with_text_columns(sample, _stored_features, "features binary", _TEXTS_PER_CHUNK).join(roster, "lang")
     return examples.where(F.col("place") <= F.col("quota")).select("machine", "place", "lang", "sign", "features")
 
 
@@ -158,20 +161,21 @@ def _stored_features(texts: pa.Array) -> dict:
 def _fit_machine(examples: pa.Table) -> pa.Table:
     """A soft-margin SVM by dual coordinate descent (Hsieh et al., 2008), with both sides weighted equally."""
     order = pc.sort_indices(examples, [("place", "ascending"), ("lang", "ascending")]).to_pylist()
-    points = [np.frombuffer(examples["features"][row].as_py(), np.float16).astype(np.float32) for row in order]
+    points = [np.frombuffer(examples["features"][row].as_buffer(), np.float16) for row in order]
     signs = examples["sign"].take(order).to_pylist()
     costs = {sign: _MARGIN_COST * len(signs) / (2 * signs.count(sign)) for sign in set(signs)}
-    lengths = [float(point @ point) for point in points]
+    lengths = [float(np.square(point, dtype=np.float32).sum()) for point in points]
 
-    weights, duals, shuffler = np.zeros_like(points[0]), [0.0] * len(points), np.random.default_rng(0)
+    weights, duals, shuffler = np.zeros(len(points[0]), np.float32), [0.0] * len(points), np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         largest_step = 0.0
         for row in shuffler.permutation(len(points)).tolist():
-            gradient = signs[row] * float(weights @ points[row]) - 1
+            point = points[row].astype(np.float32)
+            gradient = signs[row] * float(weights @ point) - 1
             step = min(max(duals[row] - gradient / lengths[row], 0), costs[signs[row]]) - duals[row]
             if step:
                 duals[row] += step
-                weights += step * signs[row] * points[row]
+                weights += step * signs[row] * point
                 largest_step = max(largest_step, abs(step))
         if largest_step < _GRADIENT_TOLERANCE:
             break
