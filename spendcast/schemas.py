@@ -1,4 +1,4 @@
-"""Declared schemas of the shop's tables. Nothing is inferred, and timestamps carry no zone and mean UTC."""
+"""Declared schemas of the shop's tables. Timestamps carry no zone and mean UTC."""
 
 from collections.abc import Iterable
 
