@@ -55,6 +55,23 @@ def local_join(
         yield pa.record_batch(list(map(np.concatenate, zip(*found, strict=True))), ["src", "dst", "cosine", "spans"])
 
 
+def centres_of(width: int, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per `group`, a `centre` where it is densest: the sum of its best linked vector and those linked with it."""
+    for rows, bounds in whole_groups(batches, ["group"]):
+        centres = []
+        for units in np.split(unit_rows(rows["vector"], width), bounds[1:-1]):
+            near = (units @ units.T >= max(threshold, 0)) | np.eye(len(units), dtype=bool)
+            centres.append(units[near[near.sum(axis=1).argmax()]].sum(axis=0))
+        yield pa.record_batch({"group": rows["group"].take(bounds[:-1]), "centre": centres})
+
+
+def angles_to_centre(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each row's `centre` by the `angle` between it and the row's `vector`."""
+    for rows in row_chunks(batches):
+        cosines = (unit_rows(rows["vector"], width) * unit_rows(rows["centre"], width)).sum(axis=1)
+        yield rows.drop_columns("centre").append_column("angle", pa.array(np.arccos(cosines.clip(-1, 1))))
+
+
 def count_links(width: int, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per row of a pair of tiles, the `copies` that it links with in the other tile, or in its own if it is both."""
     for rows, bounds in whole_groups(batches, TILE_PAIR):

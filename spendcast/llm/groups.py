@@ -37,6 +37,12 @@ def tile_of(tiles: Column) -> Column:
     return F.pmod(F.xxhash64("group", "id"), tiles)
 
 
+def copy_to_tile_pairs(rows: DataFrame, partners: Column) -> DataFrame:
+    """Copy each row into the `TILE_PAIR` cells that its `tile` shares with an array of partner tiles."""
+    cell = {"low_tile": F.least("tile", "_partner"), "high_tile": F.greatest("tile", "_partner")}
+    return rows.withColumn("_partner", F.explode(partners)).withColumns(cell).drop("_partner")
+
+
 def pair_tiles(rows: DataFrame) -> DataFrame:
     """Copy rows into `TILE_PAIR` cells, so that each `open` row meets every row of its group.
 
@@ -46,9 +52,7 @@ def pair_tiles(rows: DataFrame) -> DataFrame:
     opened, closed = F.col("open_tiles"), F.col("closed_tiles")
     dealt = rows.withColumn("tile", F.when(F.col("open"), tile_of(opened)).otherwise(opened + tile_of(closed)))
     partners = F.sequence(F.lit(0), F.when(F.col("open"), opened + closed).otherwise(opened) - 1)
-    cell = {"low_tile": F.least("tile", "_partner"), "high_tile": F.greatest("tile", "_partner")}
-    copied = dealt.withColumn("_partner", F.explode(partners)).withColumns(cell)
-    return copied.drop("_partner", "open_tiles", "closed_tiles")
+    return copy_to_tile_pairs(dealt, partners).drop("open_tiles", "closed_tiles")
 
 
 def by_cell(rows: DataFrame, *keys: str) -> DataFrame:

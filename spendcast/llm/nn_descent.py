@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from spendcast.errors import CheckFailed
 from spendcast.functions.draws import SEED, shuffle_key
 from spendcast.llm.components import both_ways, with_components
-from spendcast.llm.cosines import brute_force_counter, count_links, leaves_of, local_join, unit_rows
-from spendcast.llm.groups import TILE_PAIR, by_cell, pair_tiles, tile_of
+from spendcast.llm.cosines import brute_force_counter, leaves_of, local_join, unit_rows
+from spendcast.llm.crowds import crowd_links
+from spendcast.llm.groups import by_cell, tile_of
 from spendcast.operators.skew import broadcast_if_small, join_lookup
 from spendcast.session import checkpoint
 
@@ -41,7 +42,7 @@ def embedding_duplicates(vectors: DataFrame, settings: DescentSettings = Descent
     Two values of `embedding` are linked if their cosine, in double precision, reaches the threshold. Equal vectors are
     collapsed. Leaves of random projection trees give the first neighbour lists, and joins of neighbours' neighbours
     refine them until a step finds no new link. A list that holds nothing but links is doubled. A vector that saturates
-    even the longest list is compared exactly, tile by tile, with its whole component, so no count is capped.
+    even the longest list has the links in its whole component counted exactly by `crowd_links`, so none is capped.
 
     The audit holds `audit_vectors` against all rows. While their mean recall is below `min_recall`, the search goes on
     with twice the trees, and after `max_audits` it raises `CheckFailed`.
@@ -166,23 +167,14 @@ class _Search:
     def _threshold_links(self, graph: DataFrame) -> DataFrame:
         """Per vector, its component and its links to different vectors: from the lists, but exactly around crowds."""
         crowded = graph.where(self.is_crowded & (F.col("place") == 1)).selectExpr("src AS id", "true AS open")
-        marked = self.points.join(crowded, "id", "left").fillna({"open": False})
+        marked = self.points.drop("vector").join(crowded, "id", "left").fillna({"open": False})
         nodes = checkpoint(with_components(marked, graph.where("spans")))
 
         partners = nodes.where(~F.col("open")).selectExpr("id AS dst", "copies AS n_links")
         calm = graph.where(self.is_link & ~self.is_crowded).select("src", "dst").join(partners, "dst", "left_semi")
         counts = both_ways(calm).distinct().join(partners, "dst").selectExpr("src AS id", "n_links")
         if not crowded.isEmpty():
-            counts = counts.union(self._crowd_links(nodes.withColumnRenamed("component_id", "group").drop("digest")))
+            roster, settings = nodes.selectExpr("component_id AS group", "id", "copies", "open"), self.settings
+            counts = counts.union(crowd_links(roster, self.vectors, self.width, settings.threshold, settings.tile_rows))
         totals = counts.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-        return nodes.drop("vector", "open").join(totals, "id", "left").fillna({"n_links": 0})
-
-    def _crowd_links(self, nodes: DataFrame) -> DataFrame:
-        """Counts of all links with a crowded end inside a component. The pairs themselves are never listed."""
-        tiles = nodes.groupBy("group").agg(
-            F.ceil(F.count_if("open") / self.settings.tile_rows).alias("open_tiles"),
-            F.ceil(F.count_if(~F.col("open")) / self.settings.tile_rows).alias("closed_tiles"),
-        )
-        cells = pair_tiles(nodes.join(broadcast_if_small(tiles.where(F.col("open_tiles") > 0)), "group"))
-        count = partial(count_links, self.width, self.settings.threshold)
-        return by_cell(cells, *TILE_PAIR).mapInArrow(count, "id long, n_links long")
+        return nodes.drop("open").join(totals, "id", "left").fillna({"n_links": 0})
