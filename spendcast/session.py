@@ -16,6 +16,10 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job of many small steps needs more than the 100 compiled classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # There is one session, and a class loader of its own would only slow down every lookup of a class.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 _MAX_CONCURRENT_ACTIONS = 6
