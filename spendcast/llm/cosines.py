@@ -30,13 +30,15 @@ def leaves_of(
 
 
 def local_join(
-    width: int, threshold: float, fewest: int, most: int, batches: Iterator[pa.RecordBatch]
+    width: int, threshold: float, spare: int, most: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Within each cell, propose to every member its links and closest others, if they beat the `bar` of its list.
+    """Within each cell, propose to every member its links and `spare` next closest, if they beat its list's `bar`.
 
-    Two members that are both not `fresh` have met before. Enough links to span the cell's components are marked with
-    `spans`, so that a link between two crowds counts even if it makes nobody's list.
+    Two members that are both not `fresh` have met before. A member with `most` or more `links` in the cell needs no
+    list, and gets one proposal that says so. Enough links to span the cell's components are marked with `spans`, so
+    that a link between two crowds counts even if it makes nobody's list.
     """
+    names = ["src", "dst", "cosine", "links", "spans"]
     for rows, bounds in whole_groups(batches, ["group", "tile"]):
         units, ids, bars = unit_rows(rows["vector"], width), rows["id"].to_numpy(), rows["bar"].to_numpy()
         fresh, found = rows["fresh"].to_numpy(zero_copy_only=False), []
@@ -45,14 +47,16 @@ def local_join(
             cosines = units[cell] @ units[cell].T
             np.fill_diagonal(cosines, -np.inf)
             linked = cosines >= threshold
-            wanted = np.clip(linked.sum(axis=1), fewest, most)
+            links = linked.sum(axis=1)
+            wanted = np.where(links >= most, 1, np.minimum(links + spare, most))
             closest = np.argsort(-cosines, axis=1)[:, : wanted.max()]
             one, place = np.nonzero(np.arange(closest.shape[1]) < wanted[:, None])
             other = closest[one, place]
             news = (cosines[one, other] > bars[cell][one]) & (fresh[cell][one] | fresh[cell][other])
+            news |= links[one] >= most
             for spans, (src, dst) in ((False, (one[news], other[news])), (True, _spanning_pairs(linked))):
-                found.append((ids[cell][src], ids[cell][dst], cosines[src, dst], np.full(len(src), spans)))
-        yield pa.record_batch(list(map(np.concatenate, zip(*found, strict=True))), ["src", "dst", "cosine", "spans"])
+                found.append((ids[cell][src], ids[cell][dst], cosines[src, dst], links[src], np.full(len(src), spans)))
+        yield pa.record_batch(list(map(np.concatenate, zip(*found, strict=True))), names)
 
 
 def centres_of(width: int, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,9 @@ from spendcast.llm.groups import by_cell, tile_of
 from spendcast.operators.skew import broadcast_if_small, join_lookup
 from spendcast.session import checkpoint
 
-_NO_BAR = -2.0
+# Bars that every cosine passes, and that none does.
+_NO_BAR, _CLOSED = -2.0, 2.0
+_PROPOSAL = "src long, dst long, cosine double, links long, spans boolean"
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,11 @@ def _digested(vectors: DataFrame) -> DataFrame:
 
 
 class _Search:
-    """One search over distinct vectors. Its graph has a row per entry of a neighbour list, from `src` to `dst`."""
+    """One search over distinct vectors.
+
+    Its graph has a row from `src` to `dst` per entry of a neighbour list, with its `place` there, and rows without a
+    place for the links that span the components.
+    """
 
     def __init__(self, points: DataFrame, settings: DescentSettings):
         self.points, self.settings, self.vectors = points, settings, points.select("id", "vector")
@@ -91,6 +97,7 @@ class _Search:
         self.centre = unit_rows(self.probes["vector"].combine_chunks(), self.width).mean(axis=0)
         self.is_link = F.col("cosine") >= settings.threshold
         self.is_crowded = F.col("links") >= settings.max_neighbours
+        self.in_calm_list = F.col("place").isNotNull() & ~self.is_crowded
 
     def run(self) -> tuple[DataFrame, float]:
         """`n_links` and `component_id` by `digest`, and the recall that the audit measured."""
@@ -100,7 +107,9 @@ class _Search:
 
         graph, trees = None, range(self.settings.trees)
         for _ in range(self.settings.max_audits):
-            graph = self._descend(self._merged(graph, self._proposals(self._leaf_members(trees))))
+            # Between them, the trees offer each list twice its room, besides all the links that they see.
+            spare = math.ceil(2 * self.settings.neighbours / len(trees))
+            graph = self._descend(self._merged(graph, self._proposals(spare, self._leaf_members(trees))))
             found = checkpoint(self._threshold_links(graph))
             share = F.coalesce(F.avg(F.col("n_links") / F.col("true_links")), F.lit(1.0))
             recall = found.join(F.broadcast(truth), "id").agg(share).first()[0]
@@ -119,50 +128,60 @@ class _Search:
     def _descend(self, graph: DataFrame) -> DataFrame:
         known = self._listed_links(graph)
         for _ in range(self.settings.max_steps):
-            graph = self._merged(graph, self._proposals(*self._neighbourhoods(graph)))
+            graph = self._merged(graph, self._proposals(self.settings.neighbours, *self._neighbourhoods(graph)))
             before, known = known, self._listed_links(graph)
             if known == before:
                 break
         return graph
 
     def _listed_links(self, graph: DataFrame) -> int:
-        return graph.where(self.is_link & (F.col("place") <= self.settings.max_neighbours)).count()
+        listed = F.least("links", F.lit(self.settings.max_neighbours))
+        return graph.where(F.col("place") == 1).agg(F.sum(listed)).first()[0] or 0
 
     def _neighbourhoods(self, graph: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Around each vector, those it lists and those that list it: with their vectors, and without."""
-        entries = both_ways(graph.where(~self.is_crowded).select("src", "dst", "fresh"))
+        entries = both_ways(graph.where(self.in_calm_list).select("src", "dst", "fresh"))
         around = entries.groupBy(F.col("src").alias("group"), F.col("dst").alias("id"))
         members = checkpoint(around.agg(F.max("fresh").alias("fresh")))
         bars = graph.where(F.col("place") == 1).select(F.col("src").alias("id"), "bar")
         return join_lookup(members, self.vectors.join(bars, "id"), "id", "group", "inner"), members
 
-    def _proposals(self, members: DataFrame, roster: DataFrame | None = None) -> DataFrame:
+    def _proposals(self, spare: int, members: DataFrame, roster: DataFrame | None = None) -> DataFrame:
         """Compare the members of each `group`. A large one is dealt to tiles, counted on the `roster` if given."""
         settings = self.settings
         sizes = (roster or members).groupBy("group").agg(F.ceil(F.count("*") / settings.tile_rows).alias("tiles"))
         sized = members.join(broadcast_if_small(sizes.where(F.col("tiles") > 1)), "group", "left")
         cells = sized.withColumn("tile", tile_of(F.coalesce("tiles", F.lit(1)))).drop("tiles")
-        compare = partial(local_join, self.width, settings.threshold, settings.neighbours, settings.max_neighbours)
-        return by_cell(cells, "group", "tile").mapInArrow(compare, "src long, dst long, cosine double, spans boolean")
+        compare = partial(local_join, self.width, settings.threshold, spare, settings.max_neighbours)
+        return by_cell(cells, "group", "tile").mapInArrow(compare, _PROPOSAL)
 
     def _merged(self, graph: DataFrame | None, proposals: DataFrame) -> DataFrame:
-        """Keep each list's closest entries. Its room is doubled for as long as its links alone would fill it."""
+        """Keep each list's closest entries. Its room is doubled for as long as its links alone would fill it.
+
+        A crowded list keeps only its count, on its first entry. Each task cuts the lists to the longest room before
+        they are shuffled, so a vector that is near to very many others does not fill a task.
+        """
+        fewest, most = self.settings.neighbours, self.settings.max_neighbours
         entries = proposals.withColumn("fresh", F.lit(True))
         if graph is not None:
             entries = entries.union(graph.select(*proposals.columns, F.lit(False)))
-        best = [F.max("cosine").alias("cosine"), F.max("spans").alias("spans"), F.min("fresh").alias("fresh")]
-        distinct = entries.repartition("src").groupBy("src", "dst").agg(*best)
+        best = [F.max("cosine").alias("cosine"), F.max("links").alias("links"), F.min("fresh").alias("fresh")]
+        distinct = entries.groupBy("src", "dst", "spans").agg(*best)
 
-        closest_first = Window.partitionBy("src").orderBy(F.desc("cosine"), "dst")
+        # Each spanning link is a list of its own, and so passes every cut.
+        distinct = distinct.withColumn("span_end", F.when(F.col("spans"), F.col("dst")))
+        closest_first = Window.partitionBy("src", "span_end").orderBy(F.desc("cosine"), "dst")
         whole_list = closest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ranked = distinct.withColumns(
-            {"place": F.row_number().over(closest_first), "links": F.count_if(self.is_link).over(whole_list)}
-        )
-        fewest, most = self.settings.neighbours, self.settings.max_neighbours
+        ranked = distinct.withColumn("place", F.row_number().over(closest_first)).where(F.col("place") <= most)
+        links = F.greatest(F.count_if(self.is_link).over(whole_list), F.max("links").over(whole_list))
+
         sizes = [fewest << doublings for doublings in range((most // fewest).bit_length())]
-        room = F.least(F.lit(most), *(F.when(F.col("links") < size, size) for size in sizes))
-        bar = F.max(F.when(F.col("place") == room, F.col("cosine")).otherwise(_NO_BAR)).over(whole_list)
-        return checkpoint(ranked.where((F.col("place") <= room) | F.col("spans")).withColumn("bar", bar))
+        rooms = [F.when(F.col("links") < size, size) for size in sizes]
+        room = F.least(F.lit(most), F.when(self.is_crowded, 1), *rooms)
+        bar = F.when(self.is_crowded, _CLOSED).when(F.col("place") == room, F.col("cosine")).otherwise(_NO_BAR)
+        kept = ranked.withColumn("links", links).where(F.col("place") <= room)
+        barred = kept.withColumn("bar", F.max(bar).over(whole_list)).drop("span_end")
+        return checkpoint(barred.withColumn("place", F.when(~F.col("spans"), F.col("place"))))
 
     def _threshold_links(self, graph: DataFrame) -> DataFrame:
         """Per vector, its component and its links to different vectors: from the lists, but exactly around crowds."""
@@ -171,7 +190,7 @@ class _Search:
         nodes = checkpoint(with_components(marked, graph.where("spans")))
 
         partners = nodes.where(~F.col("open")).selectExpr("id AS dst", "copies AS n_links")
-        calm = graph.where(self.is_link & ~self.is_crowded).select("src", "dst").join(partners, "dst", "left_semi")
+        calm = graph.where(self.is_link & self.in_calm_list).select("src", "dst").join(partners, "dst", "left_semi")
         counts = both_ways(calm).distinct().join(partners, "dst").selectExpr("src AS id", "n_links")
         if not crowded.isEmpty():
             roster, settings = nodes.selectExpr("component_id AS group", "id", "copies", "open"), self.settings

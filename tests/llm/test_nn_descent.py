@@ -47,6 +47,14 @@ def test_pairs_saturated_lists_crowds_and_copies_are_all_exact(spark):
     assert found.first().audited_recall == 1
 
 
+def test_a_hub_counts_all_its_noisy_copies_although_they_hardly_link_with_each_other(spark):
+    noise = np.random.default_rng(4).normal(size=(400, WIDTH - 1))
+    spokes = np.c_[np.ones(400), 0.29 * noise / np.linalg.norm(noise, axis=1, keepdims=True)]
+    vectors = np.vstack([spokes, np.eye(1, WIDTH), clusters(5, *[(1, 1)] * 800)]).astype(np.float32)
+    found = embedding_duplicates(table(spark, enumerate(vectors.tolist())), DescentSettings(tile_rows=256))
+    assert tuples(found.drop("audited_recall")) == exact(vectors)
+
+
 def test_the_descent_finds_what_the_trees_miss_and_the_audit_notices(spark):
     vectors = clusters(2, *[(12, 0.98)] * 30)
     rows, sparse = table(spark, enumerate(vectors.tolist())), {"trees": 3, "leaf_rows": 8, "max_audits": 1}
