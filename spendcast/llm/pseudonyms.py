@@ -15,18 +15,37 @@ from spendcast.llm.batches import with_text_columns
 from spendcast.llm.feistel import Feistel
 
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
+_MONTHS, _DAY_FIRST = 12, "%d/%m/%Y"
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The areas, groups and serials that US social security numbers may have.
 _SSN_PARTS = ((*range(1, 666), *range(667, 900)), range(1, 100), range(1, 10_000))
+# Countries whose IBANs end in a full group of four, by the groups after the check digits. Only that count tells such an
+# IBAN from a number or word that follows it.
+_IBAN_FULL_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_IBAN_SPELLINGS = (
+    *(rf"(?:{countries})\d\d(?: [A-Z0-9]{{4}}){{{groups}}}" for groups, countries in _IBAN_FULL_GROUPS.items()),
+    r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)",
+)
+_PHONE_SPELLINGS = (
+    r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}",
+    r"\+[1-9](?:[ -]?\d){7,14}",
+    r"\+[1-9]\d{0,2}(?: ?\(\d{1,4}\)(?:[ -]?\d){6,12}|(?:\.\d{1,4}){4,6})",
+)
 
 # What each kind looks like. A match is replaced only if the kind's function below also finds it valid.
 _FORMATS = {
     "email": r"[\wÀ-ž][\wÀ-ž.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,63}",
-    "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)",
-    "date": r"\d{4}-\d\d-\d\d(?:T(?=\d\d:)\d\d)?|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}",
+    "iban": rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(_IBAN_SPELLINGS)})",
+    "date": r"\d{4}-\d\d-\d\d(?:T(?=\d\d:)\d\d)?|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ipv4": r"(?:\d{1,3}\.){3}\d{1,3}",
-    "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+[1-9](?:[ -]?\d){7,14}",
+    "phone": "|".join(_PHONE_SPELLINGS),
     "card": r"[2-6]\d{12,18}|\d{16}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}",
 }
 _ANY_FORMAT = "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _FORMATS.items())
@@ -44,6 +63,8 @@ def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False) -> DataFram
     pseudonyms in all documents, however they are punctuated, and different values different ones. No table is kept and
     nothing is shuffled: the key alone links them, and `restore` with the same key undoes it. Look-alikes that fail
     their check stay as they are. As under any permutation, a value of a format with n values keeps itself once in n.
+    A date like 25/12/1984 is linked only with its own spelling. Dates with month names or without leading zeros, and
+    national phone numbers that only spaces divide, are not recognised.
 
     A null text stays null, and it and an empty text have no spans. Long texts are searched whole. Every row is handled
     on its own, repeated or not, and keeps its columns except an earlier `replaced`. No rows give no rows.
@@ -141,8 +162,14 @@ def _ipv4(cipher: Feistel, value: str) -> str | None:
 
 
 def _date(cipher: Feistel, value: str) -> str | None:
-    """Dots mean day first, and slashes month first. A time of day stays."""
-    layout = "%Y-%m-%d" if "-" in value else "%d.%m.%Y" if "." in value else "%m/%d/%Y"
+    """Dots mean day first, and slashes month first unless the first number is no month. A time of day stays.
+
+    In that last case the permutation is followed to the next day that is no month either, so it reads the same way.
+    """
+    if value[4] in "-/":
+        layout = value[4].join(["%Y", "%m", "%d"])
+    else:
+        layout = "%d.%m.%Y" if "." in value else "%m/%d/%Y" if int(value[:2]) <= _MONTHS else _DAY_FIRST
     parts = dict(zip(layout[1::3], map(int, re.split("[-./]", value[:10])), strict=True))
     try:
         day = date(parts["Y"], parts["m"], parts["d"])
@@ -150,8 +177,10 @@ def _date(cipher: Feistel, value: str) -> str | None:
         return None
     if not _FIRST_DAY <= day <= _LAST_DAY:
         return None
-    moved = cipher.number((day - _FIRST_DAY).days, (_LAST_DAY - _FIRST_DAY).days + 1, "date")
-    return (_FIRST_DAY + timedelta(moved)).strftime(layout) + value[10:]
+    while True:
+        day = _FIRST_DAY + timedelta(cipher.number((day - _FIRST_DAY).days, (_LAST_DAY - _FIRST_DAY).days + 1, "date"))
+        if layout != _DAY_FIRST or day.day > _MONTHS:
+            return day.strftime(layout) + value[10:]
 
 
 def _email(cipher: Feistel, value: str) -> str:

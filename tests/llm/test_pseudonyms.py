@@ -23,10 +23,15 @@ VALUES = [
     ("phone", "+1 (555) 555-0123"),
     ("phone", "555.555.0123"),
     ("phone", "+49 30 1234567"),
+    ("phone", "(555) 555 0123"),
+    ("phone", "+44 (0)20 7946 0958"),
+    ("phone", "+33.1.99.00.67.89"),
     ("ipv4", "192.0.2.44"),
     ("date", "2024-02-29"),
     ("date", "29.02.2024"),
     ("date", "02/29/2024"),
+    ("date", "29/02/2024"),
+    ("date", "2024/02/29"),
     ("email", "Made.Up_77@mail.example.com"),
     ("email", "élodie.exemplé@example.fr"),
 ]
@@ -70,6 +75,19 @@ def test_equal_values_stay_linked_across_documents_and_spellings(spark):
     assert (new["29.02.2024"], new["02/29/2024"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
 
 
+def test_an_iban_is_found_whatever_follows_it(spark):
+    iban, tails = "BE68 5390 0754 7034", ["", " 12 times", " BANK", " 2024"]
+    rows = rewrite(spark, [iban + tail for tail in tails])
+    assert rows[0]["text"] != iban and [row["text"] for row in rows] == [rows[0]["text"] + tail for tail in tails]
+
+
+def test_slashed_dates_in_both_orders_get_different_pseudonyms_and_come_back(spark):
+    text = " ".join(f"{one:02}/{other:02}/1984" for one in range(1, 29) for other in range(1, 13))
+    hidden = rewrite(spark, [text])[0]
+    assert len(hidden["replaced"]) == len(set(hidden["text"].split())) == 28 * 12
+    assert rewrite(spark, [hidden["text"]], restore=True)[0]["text"] == text
+
+
 def test_look_alikes_and_odd_texts_stay_as_they_are(spark):
     invalid = "4111111111111112 DE00370400440532013000 666-45-6789 300.1.1.1 1.2.3.4.5 2023-02-29 1850-01-01 a@b 1999"
     texts = [*ODD_TEXTS, invalid, "x4111111111111111 0.4111111111111111", "7" * 100_000, "a." * 50_000 + "@"]
