@@ -45,8 +45,9 @@ def assign_shards(
 
     Documents with `links` (`src`, `dst`) start in random shards and move, step by step, to where most of their
     neighbours are, as far as each shard's quota allows. A shard keeps its best attached documents up to `slack` above
-    an even share. The others, and those without links, then fill the room that is left. No shard ends more than the
-    slack and one document per size tier above an even share, so a group that is larger than a shard is split.
+    an even share. The others, and those with no neighbour in their shard, then fill the room that is left, side by side
+    if they have the same smallest neighbour. No shard ends more than the slack and one document per size tier above an
+    even share, so a group that is larger than a shard is split, but over a run of shards and not over all.
 
     Every row is placed. Repeated rows each get a slot, rows with a null id have no links, and a null size counts as 1.
     Links to unknown ids are ignored, ties go by id, and no rows give no rows. Other columns are carried along, except
@@ -59,12 +60,14 @@ def assign_shards(
     capacity = even * (1 + slack)
 
     edges = checkpoint(both_ways(links.select("src", "dst")).where(F.col("src") != F.col("dst")).distinct())
-    linked = rows.join(edges.select(F.col("src").alias("id")).distinct(), "id", "left_semi")
+    anchors = edges.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("anchor"))
+    linked = rows.join(anchors, "id", "left_semi")
     start = F.pmod(shuffle_key("first shard", seed, "id"), F.lit(shards)).cast("int")
     state = linked.groupBy("id").agg(F.sum("size").alias("size")).withColumns({"shard": start, "pull": F.lit(0)})
     state = _propagate(checkpoint(state), edges, shards, capacity, max_steps, seed)
 
-    settled = checkpoint(rows.join(_trim(state, capacity).select("id", "shard"), "id", "left"))
+    attached = _trim(state.where(F.col("pull") > 0), capacity).select("id", "shard")
+    settled = checkpoint(rows.join(anchors.join(attached, "id", "left"), "id", "left"))
     placed = _fill(settled, shards, even, seed)
     slots = with_running_totals(placed, ["shard"], [shuffle_key("slot", seed, "id"), "id", "size"], slot=F.lit(1))
     return slots.select("row.*", "shard", (F.col("slot_through") - 1).alias("slot"))
@@ -85,7 +88,7 @@ def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
 
 
 def _propagate(state: DataFrame, edges: DataFrame, shards: int, capacity: float, steps: int, seed: int) -> DataFrame:
-    """Each linked document's `shard`, and its `pull`: the neighbours that it had there when it last looked."""
+    """Each linked document's `shard`, and its `pull`: the neighbours that it has there in the end."""
     hubs, gains, enough = hot_keys(edges, "dst"), [], None
     for step in range(steps):
         wishes = checkpoint(_wishes(state, edges, hubs, step, seed))
@@ -97,17 +100,12 @@ def _propagate(state: DataFrame, edges: DataFrame, shards: int, capacity: float,
         admitted = _admissions(wishes, [capacity - held.get(shard, 0) for shard in range(shards)]).collect()
         last_lots = dict.fromkeys(range(shards)) | {row.target: row.last_lot for row in admitted}
         moves = F.col("lot") <= F.get(array_literal(list(last_lots.values()), "long"), F.col("target"))
-        state = wishes.select(
-            "id",
-            "size",
-            F.when(moves, F.col("target")).otherwise(F.col("shard")).alias("shard"),
-            (F.col("pull") + F.when(moves, F.col("gain")).otherwise(0)).alias("pull"),
-        )
+        state = wishes.select("id", "size", F.when(moves, F.col("target")).otherwise(F.col("shard")).alias("shard"))
         gains.append(sum(row.gain for row in admitted))
         enough = enough or _MIN_PROGRESS * wanted
         if step and sum(gains[-2:]) < enough:
             break
-    return state
+    return checkpoint(_wishes(state, edges, hubs, steps, seed))
 
 
 def _wishes(state: DataFrame, edges: DataFrame, hubs: list, step: int, seed: int) -> DataFrame:
@@ -177,7 +175,7 @@ def _fill(rows: DataFrame, shards: int, even: float, seed: int) -> DataFrame:
     parts = [rows.where(F.col("tier").isNull())]
     for number, total in sorted((row.tier, row.bytes) for row in sums if row.tier is not None):
         rooms = list(accumulate(max(even - load, 0) for load in loads.values()))
-        order = [shuffle_key("fill", seed, "id"), "id", "size"]
+        order = [shuffle_key("fill", seed, "least(id, anchor)"), "id", "size"]
         line = with_running_totals(rows.where(F.col("tier") == number), ["tier"], order, line="size")
         shard = _cuts_passed(F.col("line_through") - F.col("size") / 2, [total * room / rooms[-1] for room in rooms])
         parts.append(checkpoint(line.withColumn("shard", shard).select(*rows.columns)))

@@ -62,6 +62,16 @@ def test_a_group_larger_than_a_shard_is_split_whatever_the_row_order(spark):
     assert tuples(placed) == tuples(again)
 
 
+def test_groups_larger_than_a_shard_take_few_shards(spark):
+    group = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 9 = 1 THEN -2 ELSE id END AS key"
+    docs = spark.range(3600).selectExpr("id AS doc_id", "100 AS size", group)
+    rows = records(assign_shards(docs, links_by_key(docs, "key"), shards=18, max_steps=2))
+    assert max(loads_of(rows).values()) <= 20_000 * 1.01 + 100
+    # They fill six and two shards, and either end of a run may share one with other documents.
+    assert len({row["shard"] for row in rows if row["key"] == -1}) <= 8
+    assert len({row["shard"] for row in rows if row["key"] == -2}) <= 4
+
+
 def test_odd_rows_are_all_placed_with_their_columns(spark):
     docs = sized(spark, [*ODD_TEXTS, {"doc_id": 3, "text": "one"}, {"doc_id": None, "text": "one"}, "one"])
     docs = with_clashes(docs.replace(16, None, "size"), "shard", "slot", "tier", "pull")
