@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Iterable
-from datetime import date, timedelta
 from functools import partial
 from string import ascii_lowercase, digits
 
@@ -12,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.llm.batches import with_text_columns
+from spendcast.llm.dates import DATE_PATTERN, permute_date
 from spendcast.llm.feistel import Feistel
 
-_FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-_MONTHS, _DAY_FIRST = 12, "%d/%m/%Y"
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The areas, groups and serials that US social security numbers may have.
 _SSN_PARTS = ((*range(1, 666), *range(667, 900)), range(1, 100), range(1, 10_000))
@@ -32,17 +30,20 @@ _IBAN_SPELLINGS = (
     *(rf"(?:{countries})\d\d(?: [A-Z0-9]{{4}}){{{groups}}}" for groups, countries in _IBAN_FULL_GROUPS.items()),
     r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)",
 )
+# A number that starts with a trunk prefix, unless it is part of a longer row of numbers.
+_NATIONAL_PHONE = re.compile(r"0(?<!\d[ /]0)[1-9](?:(?: \d\d){4}|\d{1,3}[ /]\d{3,4} ?\d{3,4})(?! \d{4})")
 _PHONE_SPELLINGS = (
     r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}",
     r"\+[1-9](?:[ -]?\d){7,14}",
     r"\+[1-9]\d{0,2}(?: ?\(\d{1,4}\)(?:[ -]?\d){6,12}|(?:\.\d{1,4}){4,6})",
+    _NATIONAL_PHONE.pattern,
 )
 
 # What each kind looks like. A match is replaced only if the kind's function below also finds it valid.
 _FORMATS = {
     "email": r"[\wÀ-ž][\wÀ-ž.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,63}",
     "iban": rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(_IBAN_SPELLINGS)})",
-    "date": r"\d{4}-\d\d-\d\d(?:T(?=\d\d:)\d\d)?|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}",
+    "date": DATE_PATTERN,
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ipv4": r"(?:\d{1,3}\.){3}\d{1,3}",
     "phone": "|".join(_PHONE_SPELLINGS),
@@ -63,8 +64,9 @@ def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False) -> DataFram
     pseudonyms in all documents, however they are punctuated, and different values different ones. No table is kept and
     nothing is shuffled: the key alone links them, and `restore` with the same key undoes it. Look-alikes that fail
     their check stay as they are. As under any permutation, a value of a format with n values keeps itself once in n.
-    A date like 25/12/1984 is linked only with its own spelling. Dates with month names or without leading zeros, and
-    national phone numbers that only spaces divide, are not recognised.
+    Months may be named in English, French, German or Spanish. Dates like 25/12/1984, 5.3.1984 or 5 March 1984 are
+    linked only with their own spelling, and a phone number with a leading 0 not with its international form. Years of
+    two digits are not recognised.
 
     A null text stays null, and it and an empty text have no spans. Long texts are searched whole. Every row is handled
     on its own, repeated or not, and keeps its columns except an earlier `replaced`. No rows give no rows.
@@ -147,9 +149,9 @@ def _ssn(cipher: Feistel, value: str) -> str | None:
 
 
 def _phone(cipher: Feistel, value: str) -> str:
-    """The dialling zone stays: the country codes 1 and 7, or else the first two digits after the plus."""
+    """The dialling zone stays: the country codes 1 and 7, two digits after any other plus, or one after a trunk 0."""
     number = _digits_of(value)
-    zone = 1 if value.startswith(("+1", "+7")) else 2 if value.startswith("+") else 0
+    zone = 1 if value.startswith(("+1", "+7")) else 2 if value[0] == "+" or _NATIONAL_PHONE.fullmatch(value) else 0
     return _with_digits(value, number[:zone] + _permute_digits(cipher, number[zone:], "phone"))
 
 
@@ -161,28 +163,6 @@ def _ipv4(cipher: Feistel, value: str) -> str | None:
     return ".".join(map(str, cipher.choices(octets, options, "ipv4")))
 
 
-def _date(cipher: Feistel, value: str) -> str | None:
-    """Dots mean day first, and slashes month first unless the first number is no month. A time of day stays.
-
-    In that last case the permutation is followed to the next day that is no month either, so it reads the same way.
-    """
-    if value[4] in "-/":
-        layout = value[4].join(["%Y", "%m", "%d"])
-    else:
-        layout = "%d.%m.%Y" if "." in value else "%m/%d/%Y" if int(value[:2]) <= _MONTHS else _DAY_FIRST
-    parts = dict(zip(layout[1::3], map(int, re.split("[-./]", value[:10])), strict=True))
-    try:
-        day = date(parts["Y"], parts["m"], parts["d"])
-    except ValueError:
-        return None
-    if not _FIRST_DAY <= day <= _LAST_DAY:
-        return None
-    while True:
-        day = _FIRST_DAY + timedelta(cipher.number((day - _FIRST_DAY).days, (_LAST_DAY - _FIRST_DAY).days + 1, "date"))
-        if layout != _DAY_FIRST or day.day > _MONTHS:
-            return day.strftime(layout) + value[10:]
-
-
 def _email(cipher: Feistel, value: str) -> str:
     """Letters stay letters of the same case. Accented ones and the domain stay as they are."""
     name, _, domain = value.partition("@")
@@ -193,4 +173,4 @@ def _email(cipher: Feistel, value: str) -> str:
     return f"{renamed}@{domain}"
 
 
-_PSEUDONYMS = dict(email=_email, iban=_iban, date=_date, ssn=_ssn, ipv4=_ipv4, phone=_phone, card=_card)
+_PSEUDONYMS = dict(email=_email, iban=_iban, date=permute_date, ssn=_ssn, ipv4=_ipv4, phone=_phone, card=_card)

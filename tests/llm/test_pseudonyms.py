@@ -26,12 +26,24 @@ VALUES = [
     ("phone", "(555) 555 0123"),
     ("phone", "+44 (0)20 7946 0958"),
     ("phone", "+33.1.99.00.67.89"),
+    ("phone", "01 99 00 67 89"),
+    ("phone", "020 7946 0958"),
+    ("phone", "030/23125000"),
     ("ipv4", "192.0.2.44"),
     ("date", "2024-02-29"),
     ("date", "29.02.2024"),
     ("date", "02/29/2024"),
     ("date", "29/02/2024"),
     ("date", "2024/02/29"),
+    ("date", "5.3.1984"),
+    ("date", "3/25/1984"),
+    ("date", "25-DEC-1984"),
+    ("date", "5 March 1984"),
+    ("date", "21st June 1984"),
+    ("date", "May 5, 1984"),
+    ("date", "14 juillet 1984"),
+    ("date", "3. Oktober 1990"),
+    ("date", "5 de enero de 1984"),
     ("email", "Made.Up_77@mail.example.com"),
     ("email", "élodie.exemplé@example.fr"),
 ]
@@ -88,6 +100,12 @@ def test_slashed_dates_in_both_orders_get_different_pseudonyms_and_come_back(spa
     assert rewrite(spark, [hidden["text"]], restore=True)[0]["text"] == text
 
 
+def test_the_time_of_day_stays_and_rows_of_numbers_are_no_phones_or_dates(spark):
+    kept = ["4111 0234 5678 9012", "0234 5678 9012 4111", "31 June 1984", "5 apples 1984", "page 12, 1984", "1 2 1984"]
+    day, instant, *others = (row["text"] for row in rewrite(spark, ["2024-02-29", "2024-02-29T13:35:34Z", *kept]))
+    assert instant == f"{day}T13:35:34Z" and others == kept
+
+
 def test_look_alikes_and_odd_texts_stay_as_they_are(spark):
     invalid = "4111111111111112 DE00370400440532013000 666-45-6789 300.1.1.1 1.2.3.4.5 2023-02-29 1850-01-01 a@b 1999"
     texts = [*ODD_TEXTS, invalid, "x4111111111111111 0.4111111111111111", "7" * 100_000, "a." * 50_000 + "@"]
