@@ -32,20 +32,25 @@ def leaves_of(
 def local_join(
     width: int, threshold: float, spare: int, most: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Within each cell, propose to every member its links and `spare` next closest, if they beat its list's `bar`.
+    """Propose to every member of a cell its links and `spare` next closest, if they beat its list's `bar`.
 
-    Two members that are both not `fresh` have met before. A member with `most` or more `links` in the cell needs no
-    list, and gets one proposal that says so. Enough links to span the cell's components are marked with `spans`, so
-    that a link between two crowds counts even if it makes nobody's list.
+    A cell is a pair of tiles, and a member meets the other tile, or its own if it is both. Two members that are both
+    not `fresh` have met before. A member with `most` or more `links` in the cell needs no list, and gets one proposal
+    that says so. Enough links to span the cell's components are marked with `spans`, so that a link between two crowds
+    counts even if it makes nobody's list.
     """
     names = ["src", "dst", "cosine", "links", "spans"]
-    for rows, bounds in whole_groups(batches, ["group", "tile"]):
+    for rows, bounds in whole_groups(batches, TILE_PAIR):
         units, ids, bars = unit_rows(rows["vector"], width), rows["id"].to_numpy(), rows["bar"].to_numpy()
+        tile, low, high = (rows[name].to_numpy() for name in ("tile", "low_tile", "high_tile"))
         fresh, found = rows["fresh"].to_numpy(zero_copy_only=False), []
         for start, stop in pairwise(bounds):
             cell = slice(start, stop)
             cosines = units[cell] @ units[cell].T
-            np.fill_diagonal(cosines, -np.inf)
+            if low[start] == high[start]:
+                np.fill_diagonal(cosines, -np.inf)
+            else:
+                cosines[tile[cell, None] == tile[cell]] = -np.inf
             linked = cosines >= threshold
             links = linked.sum(axis=1)
             wanted = np.where(links >= most, 1, np.minimum(links + spare, most))

@@ -12,7 +12,7 @@ from spendcast.functions.draws import SEED, shuffle_key
 from spendcast.llm.components import both_ways, with_components
 from spendcast.llm.cosines import brute_force_counter, leaves_of, local_join, unit_rows
 from spendcast.llm.crowds import crowd_links
-from spendcast.llm.groups import by_cell, tile_of
+from spendcast.llm.groups import TILE_PAIR, by_cell, pair_tiles, tile_of
 from spendcast.operators.skew import broadcast_if_small, join_lookup
 from spendcast.session import checkpoint
 
@@ -23,7 +23,7 @@ _PROPOSAL = "src long, dst long, cosine double, links long, spans boolean"
 
 @dataclass(frozen=True)
 class DescentSettings:
-    """A list starts with room for `neighbours` and doubles up to `max_neighbours`. No cell much exceeds `tile_rows`."""
+    """A list starts with room for `neighbours` and doubles up to `max_neighbours`. No tile much exceeds `tile_rows`."""
 
     threshold: float = 0.95
     neighbours: int = 8
@@ -45,6 +45,7 @@ def embedding_duplicates(vectors: DataFrame, settings: DescentSettings = Descent
     collapsed. Leaves of random projection trees give the first neighbour lists, and joins of neighbours' neighbours
     refine them until a step finds no new link. A list that holds nothing but links is doubled. A vector that saturates
     even the longest list has the links in its whole component counted exactly by `crowd_links`, so none is capped.
+    However large a leaf or neighbourhood is, each of its pairs is either compared or left to that exact count.
 
     The audit holds `audit_vectors` against all rows. While their mean recall is below `min_recall`, the search goes on
     with twice the trees, and after `max_audits` it raises `CheckFailed`.
@@ -109,7 +110,7 @@ class _Search:
         for _ in range(self.settings.max_audits):
             # Between them, the trees offer each list twice its room, besides all the links that they see.
             spare = math.ceil(2 * self.settings.neighbours / len(trees))
-            graph = self._descend(self._merged(graph, self._proposals(spare, self._leaf_members(trees))))
+            graph = self._descend(self._joined(graph, spare, self._leaf_members(trees)))
             found = checkpoint(self._threshold_links(graph))
             share = F.coalesce(F.avg(F.col("n_links") / F.col("true_links")), F.lit(1.0))
             recall = found.join(F.broadcast(truth), "id").agg(share).first()[0]
@@ -128,7 +129,7 @@ class _Search:
     def _descend(self, graph: DataFrame) -> DataFrame:
         known = self._listed_links(graph)
         for _ in range(self.settings.max_steps):
-            graph = self._merged(graph, self._proposals(self.settings.neighbours, *self._neighbourhoods(graph)))
+            graph = self._joined(graph, self.settings.neighbours, *self._neighbourhoods(graph))
             before, known = known, self._listed_links(graph)
             if known == before:
                 break
@@ -146,14 +147,50 @@ class _Search:
         bars = graph.where(F.col("place") == 1).select(F.col("src").alias("id"), "bar")
         return join_lookup(members, self.vectors.join(bars, "id"), "id", "group", "inner"), members
 
-    def _proposals(self, spare: int, members: DataFrame, roster: DataFrame | None = None) -> DataFrame:
-        """Compare the members of each `group`. A large one is dealt to tiles, counted on the `roster` if given."""
-        settings = self.settings
-        sizes = (roster or members).groupBy("group").agg(F.ceil(F.count("*") / settings.tile_rows).alias("tiles"))
-        sized = members.join(broadcast_if_small(sizes.where(F.col("tiles") > 1)), "group", "left")
-        cells = sized.withColumn("tile", tile_of(F.coalesce("tiles", F.lit(1)))).drop("tiles")
-        compare = partial(local_join, self.width, settings.threshold, spare, settings.max_neighbours)
-        return by_cell(cells, "group", "tile").mapInArrow(compare, _PROPOSAL)
+    def _joined(
+        self, graph: DataFrame | None, spare: int, members: DataFrame, roster: DataFrame | None = None
+    ) -> DataFrame:
+        """The graph after the members of each `group` have met, with only its new entries `fresh`.
+
+        A large group, counted on the `roster` if given, is dealt to tiles. Those meet themselves first, which shows
+        the crowds, and then each other.
+        """
+        tiles = F.ceil(F.count("*") / self.settings.tile_rows).alias("tiles")
+        large = broadcast_if_small((roster or members).groupBy("group").agg(tiles).where(F.col("tiles") > 1))
+        own_tile = dict.fromkeys(("tile", "low_tile", "high_tile"), tile_of(F.coalesce("tiles", F.lit(1))))
+        within = members.join(large, "group", "left").withColumns(own_tile)
+        known = None if graph is None else graph.withColumn("fresh", F.lit(False))
+        graph = self._merged(known, self._proposals(spare, within))
+        if large.isEmpty():
+            return graph
+        across = self._across_tiles(graph, members.join(large, "group", "left_semi"))
+        return self._merged(graph, self._proposals(spare, across))
+
+    def _across_tiles(self, graph: DataFrame, members: DataFrame) -> DataFrame:
+        """Cells in which all members of a `group` meet, except those of its largest crowd with each other.
+
+        A crowd is the crowded vectors of one component: they are connected already, and their links counted exactly.
+        """
+        crowds = with_components(self._crowded(graph), graph.where("spans")).selectExpr("id", "component_id AS crowd")
+        marked = checkpoint(members.join(broadcast_if_small(crowds), "id", "left"))
+        parts = marked.groupBy("group", "crowd").agg(F.count("*").alias("rows"), F.count("crowd").alias("crowded"))
+        plans = parts.groupBy("group").agg(
+            F.max_by("crowd", F.struct("crowded", "crowd")).alias("largest"),
+            F.ceil((F.sum("rows") - F.max("crowded")) / self.settings.tile_rows).alias("open_tiles"),
+            F.ceil(F.max("crowded") / self.settings.tile_rows).alias("closed_tiles"),
+        )
+        planned = marked.join(broadcast_if_small(plans.where(F.col("open_tiles") > 0)), "group")
+        is_calm = F.col("crowd").isNull()
+        bar = F.when(is_calm, F.col("bar")).otherwise(_CLOSED)
+        return pair_tiles(planned.withColumns({"open": is_calm | (F.col("crowd") != F.col("largest")), "bar": bar}))
+
+    def _proposals(self, spare: int, cells: DataFrame) -> DataFrame:
+        compare = partial(local_join, self.width, self.settings.threshold, spare, self.settings.max_neighbours)
+        laid_out = by_cell(cells.select(*TILE_PAIR, "tile", "id", "vector", "fresh", "bar"), *TILE_PAIR)
+        return laid_out.mapInArrow(compare, _PROPOSAL)
+
+    def _crowded(self, graph: DataFrame) -> DataFrame:
+        return graph.where(self.is_crowded & (F.col("place") == 1)).selectExpr("src AS id")
 
     def _merged(self, graph: DataFrame | None, proposals: DataFrame) -> DataFrame:
         """Keep each list's closest entries. Its room is doubled for as long as its links alone would fill it.
@@ -164,7 +201,7 @@ class _Search:
         fewest, most = self.settings.neighbours, self.settings.max_neighbours
         entries = proposals.withColumn("fresh", F.lit(True))
         if graph is not None:
-            entries = entries.union(graph.select(*proposals.columns, F.lit(False)))
+            entries = entries.union(graph.select(*entries.columns))
         best = [F.max("cosine").alias("cosine"), F.max("links").alias("links"), F.min("fresh").alias("fresh")]
         distinct = entries.groupBy("src", "dst", "spans").agg(*best)
 
@@ -185,7 +222,7 @@ class _Search:
 
     def _threshold_links(self, graph: DataFrame) -> DataFrame:
         """Per vector, its component and its links to different vectors: from the lists, but exactly around crowds."""
-        crowded = graph.where(self.is_crowded & (F.col("place") == 1)).selectExpr("src AS id", "true AS open")
+        crowded = self._crowded(graph).withColumn("open", F.lit(True))
         marked = self.points.drop("vector").join(crowded, "id", "left").fillna({"open": False})
         nodes = checkpoint(with_components(marked, graph.where("spans")))
 

@@ -30,6 +30,14 @@ def clusters(seed, *shapes):
     return draw.permutation(np.vstack(parts)).astype(np.float32)
 
 
+def around(centre, degrees, size, seed):
+    """Unit vectors at one angle from a unit `centre`. The same seed gives the same directions."""
+    sideways = np.random.default_rng(seed).normal(size=(size, WIDTH))
+    sideways -= np.outer(sideways @ centre, centre)
+    sideways /= np.linalg.norm(sideways, axis=1, keepdims=True)
+    return math.cos(math.radians(degrees)) * centre + math.sin(math.radians(degrees)) * sideways
+
+
 def exact(vectors):
     units = vectors / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
     linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
@@ -55,6 +63,19 @@ def test_a_hub_counts_all_its_noisy_copies_although_they_hardly_link_with_each_o
     assert tuples(found.drop("audited_recall")) == exact(vectors)
 
 
+def test_single_links_into_a_crowd_of_many_tiles_are_found_from_outsiders_and_from_another_crowd(spark):
+    centre = np.eye(WIDTH)[0]
+    crowd, outsiders = around(centre, 6, 600, seed=6), around(centre, 24, 12, seed=6)
+    assert ((outsiders @ crowd.T >= 0.95).sum(axis=1) == 1).all()
+    # The first outsider belongs to a second crowd, and is its only link with the first.
+    second = around(around(centre, 30, 1, seed=6)[0], 6, 300, seed=7)
+    assert (second @ crowd.T < 0.95).all()
+    vectors = np.vstack([crowd, outsiders, second, clusters(8, *[(2, 0.98)] * 5)]).astype(np.float32)
+    settings = DescentSettings(max_neighbours=16, trees=2, leaf_rows=1024, tile_rows=64)
+    found = embedding_duplicates(table(spark, enumerate(vectors.tolist())), settings)
+    assert tuples(found.drop("audited_recall")) == exact(vectors)
+
+
 def test_the_descent_finds_what_the_trees_miss_and_the_audit_notices(spark):
     vectors = clusters(2, *[(12, 0.98)] * 30)
     rows, sparse = table(spark, enumerate(vectors.tolist())), {"trees": 3, "leaf_rows": 8, "max_audits": 1}
