@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from spendcast.session import checkpoint
 # Bars that every cosine passes, and that none does.
 _NO_BAR, _CLOSED = -2.0, 2.0
 _PROPOSAL = "src long, dst long, cosine double, links long, spans boolean"
+# The trees' planes go through the mean of so many random vectors.
+_CENTRE_VECTORS = 1000
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,8 @@ class DescentSettings:
     min_recall: float = 0.95
     max_audits: int = 4
     seed: int = SEED
+    audit_share: float = 0.01
+    audit_block_rows: int = 4096
 
 
 def embedding_duplicates(vectors: DataFrame, settings: DescentSettings = DescentSettings()) -> DataFrame:
@@ -47,8 +51,10 @@ def embedding_duplicates(vectors: DataFrame, settings: DescentSettings = Descent
     even the longest list has the links in its whole component counted exactly by `crowd_links`, so none is capped.
     However large a leaf or neighbourhood is, each of its pairs is either compared or left to that exact count.
 
-    The audit holds `audit_vectors` against all rows. While their mean recall is below `min_recall`, the search goes on
-    with twice the trees, and after `max_audits` it raises `CheckFailed`.
+    The audit holds random probes against all rows: about `audit_vectors` plus `audit_share` of the distinct vectors.
+    Their mean recall is taken apart for crowded vectors, for the others in a crowd's component, and for those outside,
+    and the lowest counts. While it is below `min_recall`, the search goes on with twice the trees, and after
+    `max_audits` it raises `CheckFailed`. If no probe has a link the recall is null, unless every vector was a probe.
 
     Vectors that are null, empty, zero or have a null or non-finite component link with nothing, and vectors of
     different lengths not with each other. Rows with the same id count once, with their greatest vector, and rows with a
@@ -69,7 +75,7 @@ def embedding_duplicates(vectors: DataFrame, settings: DescentSettings = Descent
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -91,34 +97,49 @@ class _Search:
 
     def __init__(self, points: DataFrame, settings: DescentSettings):
         self.points, self.settings, self.vectors = points, settings, points.select("id", "vector")
-        count, self.width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
-        self.depth = max(0, math.ceil(math.log2(count / settings.leaf_rows)))
-        in_random_order = self.vectors.orderBy(shuffle_key("audit", settings.seed, "id"))
-        self.probes = in_random_order.limit(settings.audit_vectors).toArrow()
-        self.centre = unit_rows(self.probes["vector"].combine_chunks(), self.width).mean(axis=0)
+        self.count, self.width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
+        self.depth = max(0, math.ceil(math.log2(self.count / settings.leaf_rows)))
+        self.probes = min(self.count, settings.audit_vectors + math.ceil(settings.audit_share * self.count))
+        self.draw = shuffle_key("audit", settings.seed, "id")
+        sample = self.vectors.orderBy(self.draw).limit(_CENTRE_VECTORS).toArrow()
+        self.centre = unit_rows(sample["vector"].combine_chunks(), self.width).mean(axis=0)
         self.is_link = F.col("cosine") >= settings.threshold
         self.is_crowded = F.col("links") >= settings.max_neighbours
         self.in_calm_list = F.col("place").isNotNull() & ~self.is_crowded
 
-    def run(self) -> tuple[DataFrame, float]:
+    def run(self) -> tuple[DataFrame, float | None]:
         """`n_links` and `component_id` by `digest`, and the recall that the audit measured."""
-        counter = brute_force_counter(self.probes, self.width, self.settings.threshold)
-        counts = self.points.mapInArrow(counter, "id long, n_links long")
-        truth = checkpoint(counts.groupBy("id").agg(F.sum("n_links").alias("true_links")))
-
+        truth = self._true_links()
         graph, trees = None, range(self.settings.trees)
         for _ in range(self.settings.max_audits):
             # Between them, the trees offer each list twice its room, besides all the links that they see.
             spare = math.ceil(2 * self.settings.neighbours / len(trees))
             graph = self._descend(self._joined(graph, spare, self._leaf_members(trees)))
             found = checkpoint(self._threshold_links(graph))
-            share = F.coalesce(F.avg(F.col("n_links") / F.col("true_links")), F.lit(1.0))
-            recall = found.join(F.broadcast(truth), "id").agg(share).first()[0]
-            if recall >= self.settings.min_recall:
+            recall = self._recall(found, truth)
+            if recall is None or recall >= self.settings.min_recall:
                 return found.selectExpr("digest", "n_links + copies - 1 AS n_links", "component_id"), recall
             trees = range(trees.stop, 2 * trees.stop)
         raise CheckFailed(f"the neighbour search found {recall:.1%} of the audited links with {trees.start} trees")
 
+    def _true_links(self) -> DataFrame:
+        """`true_links` of the probes that have any. They are fetched and held against all rows a block at a time."""
+        slot, step, blocks = F.pmod(self.draw, F.lit(self.count)), self.settings.audit_block_rows, []
+        for start in range(0, max(self.probes, 1), step):
+            probes = self.vectors.where(slot.between(start, min(start + step, self.probes) - 1)).toArrow()
+            counter = brute_force_counter(probes, self.width, self.settings.threshold)
+            counts = self.points.mapInArrow(counter, "id long, n_links long")
+            blocks.append(checkpoint(counts.groupBy("id").agg(F.sum("n_links").alias("true_links"))))
+        return broadcast_if_small(reduce(lambda rows, block: rows.union(block), blocks))
+
+    def _recall(self, found: DataFrame, truth: DataFrame) -> float | None:
+        """The lowest mean recall among the kinds of probe, so that exact counts in crowds hide no loss elsewhere."""
+        crowds = found.where("open").selectExpr("component_id", "true AS has_crowd").distinct()
+        probes = found.join(truth, "id").join(crowds, "component_id", "left")
+        kinds = probes.groupBy("open", "has_crowd").agg(F.avg(F.col("n_links") / F.col("true_links")).alias("recall"))
+        recall = kinds.agg(F.min("recall")).first()[0]
+        return 1.0 if recall is None and self.probes == self.count else recall
+
     def _leaf_members(self, trees: range) -> DataFrame:
         schema = self.vectors.withColumn("leaves", F.lit(None).cast("array<long>")).schema
         coded = self.vectors.mapInArrow(partial(leaves_of, self.centre, trees, self.depth, self.settings.seed), schema)
@@ -233,4 +254,4 @@ class _Search:
             roster, settings = nodes.selectExpr("component_id AS group", "id", "copies", "open"), self.settings
             counts = counts.union(crowd_links(roster, self.vectors, self.width, settings.threshold, settings.tile_rows))
         totals = counts.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-        return nodes.drop("open").join(totals, "id", "left").fillna({"n_links": 0})
+        return nodes.join(totals, "id", "left").fillna({"n_links": 0})

@@ -93,6 +93,28 @@ def test_a_failed_audit_brings_more_trees(spark):
     assert recall >= 0.95 and found[0][-1] == pytest.approx(recall)
 
 
+def test_an_exactly_counted_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
+    rows = table(spark, enumerate(clusters(9, (600, 0.99999), *[(2, 0.97)] * 15, *[(1, 1)] * 300).tolist()))
+    with pytest.raises(CheckFailed, match="audited links"):
+        embedding_duplicates(rows, DescentSettings(trees=1, leaf_rows=1, max_steps=0, max_audits=1))
+
+
+def test_the_audit_grows_with_the_table_and_claims_no_recall_without_a_linked_probe(spark):
+    sparse = {"trees": 1, "leaf_rows": 8, "max_steps": 0, "max_audits": 1, "audit_vectors": 1}
+    rare = table(spark, enumerate(clusters(10, *[(2, 0.97)] * 300, *[(1, 1)] * 4400).tolist()))
+    with pytest.raises(CheckFailed, match="audited links"):
+        embedding_duplicates(rare, DescentSettings(**sparse))
+    unlinked = table(spark, enumerate(clusters(11, *[(1, 1)] * 100).tolist()))
+    assert embedding_duplicates(unlinked, DescentSettings(**sparse)).first().audited_recall is None
+
+
+def test_audit_blocks_hold_every_probe_once(spark):
+    vectors = clusters(12, *[(2, 0.97)] * 6)
+    settings = DescentSettings(trees=1, leaf_rows=1, max_steps=0, min_recall=0, audit_block_rows=1)
+    found = tuples(embedding_duplicates(table(spark, enumerate(vectors.tolist())), settings))
+    assert found[0][-1] == pytest.approx(sum(row[1] for row in found) / sum(row[1] for row in exact(vectors)))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf]] * 2
     rows = [*enumerate(unusable), (20, [3, 4]), (20, [3, 4]), (21, [3e37, 4e37]), (22, [3, 4, 0]), (None, [3, 4])]
