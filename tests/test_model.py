@@ -47,6 +47,38 @@ def test_converted_trees_predict_what_spark_ml_does(spark, tiny):
     assert list(both.converted) == pytest.approx(list(both.prediction))
 
 
+@pytest.mark.parametrize("nodes_per_pass", [128, 3])
+def test_boosting_grows_the_trees_that_spark_ml_does(spark, monkeypatch, nodes_per_pass):
+    features = ("recency", "frequency", "monetary")
+    columns = [f"xxhash64(id, {salt}) % 50 AS {name}" for salt, name in enumerate(features)]
+    rows = spark.range(70_000).selectExpr("id AS row_id", *columns)
+    rows = rows.withColumn(TARGET, F.expr("double(recency * frequency + 9 * abs(monetary) + xxhash64(row_id) % 300)"))
+    rows = rows.withColumn("monetary", F.expr("if(row_id % 7 = 0, NULL, monetary)"))
+    monkeypatch.setattr(boosting, "_NODES_PER_PASS", nodes_per_pass)
+    model = boosting.boost(rows, Scaler(features, (0.0,) * 3, (1.0,) * 3), TreeSettings(3, 7, 0.1, 4000))
+
+    cuts = split_points(rows, features)
+    points = rows.select(binned_features(cuts), (F.col(TARGET) - model.base_score).alias("label"))
+    trees = GBTRegressor(maxDepth=3, maxIter=7, stepSize=0.1, minInstancesPerNode=4000, seed=1).fit(points)
+    assert [pytest.approx(tuple(node)) for node in boosted_nodes(spark, trees, cuts)] == list(map(tuple, model.nodes))
+    assert model.train_rmse == pytest.approx(trees.transform(points).agg(rmse("label", "prediction")).first()[0])
+
+
+def test_a_tree_level_of_a_large_table_is_one_pass_without_a_shuffle(spark):
+    rows = spark.range(70_000).selectExpr("id AS row_id", "id AS recency", f"double(id) AS {TARGET}")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def stages(tree_count):
+        context.setLocalProperty("spark.jobGroup.id", group := f"{tree_count} stumps")
+        try:
+            train_model(rows, TreeSettings(max_depth=1, tree_count=tree_count))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group))
+
+    assert round((stages(21) - stages(1)) / 20) == 1
+
+
 def test_three_rows_are_enough_to_fit_save_and_predict(spark, out):
     three = [{"row_id": n, "recency": n, "tenure": n + 3, TARGET: 10.0 * n} for n in (1, 2, 3)]
     rows = frame(spark, "labelled_features", three)
