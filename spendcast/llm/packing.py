@@ -65,7 +65,8 @@ def cut_pieces(
     tokenizer = Tokenizer.from_file(vocabulary_path(tokenizer_file))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    cut = partial(_cut, docs.sparkSession.sparkContext.broadcast(tokenizer), capacity, end_id)
+    # A Python worker keeps a broadcast value from task to task, and with it the words that the encoder has learned.
+    cut = partial(_cut, docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer)), capacity, end_id)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
@@ -99,10 +100,8 @@ def assemble_sequences(packed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_i
     return sequences.withColumns({"ids": padded, "pieces": F.transform("pieces", lambda part: part.dropFields("ids"))})
 
 
-def _cut(
-    tokenizer: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    encoder, end, width = Encoder(tokenizer.value), np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
+def _cut(shared: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder, end, width = shared.value, np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
     numbers = [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")]
     piece_type = pa.struct([*numbers, ("ids", pa.binary())])
     for batch in batches:

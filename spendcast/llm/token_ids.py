@@ -1,16 +1,17 @@
 """Token ids of whole texts, tokenizing each distinct word only once."""
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from spendcast.llm.batches import flat_bytes
+from spendcast.llm.word_cache import MAX_WORDS, WordCache
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_BYTES = 2**25
-_REMEMBERED = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 _WORDS_PER_CALL = 256
 # The first bytes of the UTF-8 forms of white space beyond ASCII.
 _MAYBE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -24,8 +25,8 @@ class Encoder:
     texts under any other kind of tokenizer, are encoded uncut.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._remembered = tokenizer, _REMEMBERED.empty_table()
+    def __init__(self, tokenizer: Tokenizer, max_words: int = MAX_WORDS):
+        self._tokenizer, self._max_words = tokenizer, max_words
         self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         splitter = tokenizer.pre_tokenizer
         plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
@@ -59,15 +60,19 @@ class Encoder:
         return cuts
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words, as bytes. Arrow holds them in a quarter of the memory that a dict would take."""
-        known = self._remembered.filter(pc.is_in(self._remembered["word"], words))
-        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        """The ids of distinct words, as bytes."""
+        held, known = self._remembered.find(words)
+        new = words.filter(~held)
         calls = [self._tokenize(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL)]
-        learned = pa.table([new, pa.chunked_array(calls, pa.large_binary())], schema=_REMEMBERED).combine_chunks()
-        is_full = self._remembered.nbytes > _MAX_REMEMBERED_BYTES
-        self._remembered = pa.concat_tables([known if is_full else self._remembered, learned])
-        found = pa.concat_tables([known, learned])
-        return found["ids"].take(pc.index_in(words, found["word"])).combine_chunks()
+        learned = pa.chunked_array(calls, pa.large_binary()).combine_chunks()
+        self._remembered.add(new, learned)
+        places = np.where(held, held.cumsum(), len(known) + (~held).cumsum()) - 1
+        return pa.concat_arrays([known, learned]).take(places)
+
+    @cached_property
+    def _remembered(self) -> WordCache:
+        """Made on first use, so that a new encoder is small to send."""
+        return WordCache(self._max_words)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         """As one pre-split sequence, which costs far less than an encoding per word and starts no threads."""
