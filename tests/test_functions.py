@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from spendcast.functions import json_members
 from spendcast.functions.draws import standard_normal, uniform, unit_poisson
 from spendcast.functions.numbers import cents, finite, from_cents, parse_decimal
 from spendcast.functions.times import add_months, as_datetime, month_starts
@@ -114,6 +115,39 @@ def test_a_member_of_the_wrong_form_nulls_only_its_own_field(spark):
     ]
 
 
+FORMS = {name: getattr(json_members, f"as_{name}") for name in ("text", "integer", "id", "text_id", "timestamp")}
+FIELDS = {name: (name, form) for name, form in FORMS.items()}
+
+
+def test_plain_objects_need_no_parser(spark, monkeypatch):
+    parse = json_members.parse_object
+    monkeypatch.setattr(json_members, "parse_object", lambda text, members: parse(F.lit(""), members))
+    text = '{"id": "7", "other": true, "text":"", "integer": null, "timestamp": "2025-03-09T02:30:00.25Z"}'
+    read = json_members.with_members(small_frame(spark, [{"line": text}], "line string"), "line", FIELDS)
+    assert tuples(read.drop("line")) == [(True, "", None, 7, None, at("2025-03-09 02:30:00.25"))]
+
+
+def test_the_pattern_and_the_parser_read_the_same_members(spark):
+    # Made up for the test: objects of random members, some with a character replaced, added or dropped.
+    strings = ["", "null", " é}", "a,b:$1", "12", "007", "-0", "\\u0041", " ", "x" * 1001, "2025-02-30T00:00:00Z"]
+    strings += ["2025-03-09T02:30:00Z", "2025-03-09T02:30:00.1234567891Z", "0000-01-01T24:00:00Z"]
+    values = [*(f'"{text}"' for text in strings), *"null true 0 -0 -5 01 1.0 [1] {}".split(), 2**63 - 1, 2**63, 10**17]
+    draw, texts = random.Random(8), [None, "}", "{}\n", "\n\n\n\n\n}", "{" + '"a": 1, ' * 5000 + '"id": 2}']
+    for _ in range(20_000):
+        names = draw.choices([*FORMS, "other", "\\u0069d"], k=draw.randrange(4))
+        characters = list("{" + draw.choice([",", " , "]).join(f'"{n}": {draw.choice(values)}' for n in names) + "}")
+        if draw.random() < 0.3:
+            place = draw.randrange(len(characters) + 1)
+            characters[place : place + draw.randrange(2)] = draw.choice(["", *'{}",:\\ \t\n-0\0'])
+        texts.append("".join(characters))
+    lines = small_frame(spark, ({"number": n, "line": text} for n, text in enumerate(texts)), "number int, line string")
+    parsed, found = lines.withColumn("found", json_members.parse_object("line", list(FORMS))), F.col("found")
+    members = (form(found[name]).alias(name) for name, form in FORMS.items())
+    expected = parsed.select("number", "line", found.isNotNull(), *members)
+    for got, wanted in zip(tuples(json_members.with_members(lines, "line", FIELDS)), tuples(expected), strict=True):
+        assert got == wanted
+
+
 def test_calendar_arithmetic():
     assert add_months(date(2024, 2, 29), 12) == date(2025, 2, 28)
     assert add_months(date(2024, 1, 31), -2) == date(2023, 11, 30)
