late_row_restatement: add up invoices before they are shuffled

Symptom: The report shuffled 106 MB to process 30 MB of invoice lines.
Evidence: The shuffle by line id carried most lines' values twice (65 MB) and scattered each invoice over all tasks, so 1,707,808 rows (34 MB) were shuffled again by invoice.
Fix: Book every version of a line in the task that reads it, and use a narrower shuffle by line id only to reverse the replaced ones. Heavily repeated lines lose their copies first. Results are unchanged and nothing is broadcast.
Effect: at 1 GB of input CPU 348 -> 285 s, shuffle 1.17 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.60 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 570 -> 235 MB; at 6 GB of input CPU 1074 -> 780 s, shuffle 7.41 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 3.62 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 327 -> 320 s, shuffle 1.16 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.61 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 570 -> 269 MB.

@@ -2,42 +2,44 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcast.features.incremental import EXTRACT_DELAY
+from spendcast.functions.columns import holds
 from spendcast.functions.numbers import cents, from_cents
 from spendcast.functions.times import as_datetime, instant
+from spendcast.operators.newest import newest_per_key
 from spendcast.operators.reshape import one_row_each
+from spendcast.operators.skew import hot_keys
 from spendcast.sources.tables import load
 
-_VIEWS = ("known", "final")
 _REPORTING_DAY = date(2025, 2, 1)
 
 
 def restated_customers(lines: DataFrame, as_of: date, known_at: date) -> DataFrame:
     """Customers whose frequency or spend before `as_of` differs between the extracts up to `known_at` and all.
 
-    In either view a line counts once, as last extracted. Both views share one scan and the same shuffles.
+    In either view a line counts once, as last extracted: each version is booked when it arrives, and reversed when the
+    next one does. Bookings thus add up to invoices in the tasks that read them, and only reversals are shuffled again
+    after the shuffle by line. `lines` is read once for each, and its ids once more, so it must not change meanwhile.
     """
-    counted_for = F.when(F.col("invoice_date") < instant(as_of), F.col("customer_id"))
-    line = F.struct(counted_for.alias("customer_id"), "invoice_no", cents("sale_price").alias("cents"))
-    extracted = F.col("extracted_at")
-    versions = lines.groupBy("line_id").agg(
-        F.max_by(line, F.when(extracted <= instant(known_at), extracted)).alias("known"),
-        F.max_by(line, extracted).alias("final"),
-    )
-    in_views = versions.select(one_row_each("view", "line", {view: F.col(view) for view in _VIEWS}))
+    entries, sign = _bookings_and_reversals(_versions(lines), as_of), F.col("sign")
+    # The known view is the final one without the late entries, whose sums are mostly 0 and so cheap to shuffle.
+    signs = {"final": sign, "late": F.when(F.col("entered_at") > instant(known_at), sign).otherwise(0)}
+    in_views = entries.select("customer_id", "invoice_no", "cents", one_row_each("view", "sign", signs))
 
-    def cents_in(view: str) -> Column:
-        return F.sum(F.when(F.col("view") == view, F.col("cents"))).alias(view)
+    def totals_in(view: str) -> list[Column]:
+        weight = F.when(F.col("view") == view, sign)
+        return [F.sum(weight).alias(f"{view}_lines"), F.sum(weight * F.col("cents")).alias(f"{view}_cents")]
 
-    counted = in_views.select("view", "line.*").where(F.col("customer_id").isNotNull())
-    invoices = counted.groupBy("customer_id", "invoice_no").agg(*map(cents_in, _VIEWS))
+    invoices = in_views.groupBy("customer_id", "invoice_no").agg(*totals_in("final"), *totals_in("late"))
     numbered = F.col("invoice_no").isNotNull()
     customers = invoices.groupBy("customer_id").agg(
-        *(F.count_if(numbered & F.col(view).isNotNull()).alias(f"{view}_frequency") for view in _VIEWS),
-        *(from_cents(F.sum(view)).alias(f"{view}_spend") for view in _VIEWS),
+        F.count_if(numbered & (F.col("final_lines") - F.col("late_lines") > 0)).alias("known_frequency"),
+        F.count_if(numbered & (F.col("final_lines") > 0)).alias("final_frequency"),
+        from_cents(F.sum("final_cents") - F.sum("late_cents")).alias("known_spend"),
+        from_cents(F.sum("final_cents")).alias("final_spend"),
     )
     return customers.where("known_frequency != final_frequency OR known_spend != final_spend")
 
@@ -45,3 +47,27 @@ def restated_customers(lines: DataFrame, as_of: date, known_at: date) -> DataFra
 def late_row_restatement(spark: SparkSession, data_dir: str, as_of: date = _REPORTING_DAY) -> DataFrame:
     """Customers whose frequency or spend, as reported on the night of `as_of`, has since turned out wrong."""
     return restated_customers(load(spark, data_dir, "invoice_lines"), as_of, as_datetime(as_of) + EXTRACT_DELAY)
+
+
+def _versions(lines: DataFrame) -> DataFrame:
+    """The extracted rows. A line that repeats often enough to overload a task keeps only one copy per extract."""
+    keys, values = ["line_id", "extracted_at"], ["customer_id", "invoice_no", "invoice_date", "sale_price"]
+    rows = lines.select(*keys, *values).where(F.col("extracted_at").isNotNull())
+    is_hot = holds(F.col("line_id").isin(hot_keys(lines, "line_id")))
+    return rows.where(~is_hot).union(newest_per_key(rows.where(is_hot), keys, values))
+
+
+def _bookings_and_reversals(versions: DataFrame, as_of: date) -> DataFrame:
+    """An entry with `sign` 1 for each version that counts, and one with -1 from the time at which it was replaced."""
+    counts = F.col("customer_id").isNotNull() & (F.col("invoice_date") < instant(as_of))
+    values = {"customer_id": F.col("customer_id"), "invoice_no": F.col("invoice_no"), "cents": cents("sale_price")}
+    # A version that does not count still replaces the one before it, for which its id and time are enough.
+    counted = [F.when(counts, value).alias(name) for name, value in values.items()]
+    bookings = versions.where(counts).select(*counted, F.col("extracted_at").alias("entered_at"))
+    replaced_at = F.lead("extracted_at").over(Window.partitionBy("line_id").orderBy("extracted_at"))
+    reversals = (
+        versions.select("line_id", "extracted_at", *counted)
+        .select(*values, replaced_at.alias("entered_at"))
+        .dropna(subset=["customer_id", "entered_at"])
+    )
+    return bookings.withColumn("sign", F.lit(1)).union(reversals.withColumn("sign", F.lit(-1)))

@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -45,6 +46,12 @@ def plan_of(rows):
     return text.getvalue()
 
 
+def shuffled_rows(rows):
+    """Run a DataFrame, and return how many rows each shuffle of its plan moved, to three digits."""
+    rows.collect()
+    return [int(float(count)) for count in re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(rows))]
+
+
 def _sorted_rows(table):
     rows = [tuple(row.values()) for row in table.to_pylist()]
     return sorted(rows, key=lambda row: [(value is not None, _coarse(value)) for value in row])
