feature_validity_intervals: shuffle the history only once

Symptom: Compacting 13 MB of feature history shuffled 67 MB.
Evidence: All features were shuffled by customer and time to drop rewritten rows (31 MB), then again by customer for the windows, with a second copy of the tracked ones (36 MB).
Fix: Gather each ordinary customer's rows once and do every step there. Periods are closed by row position instead of an aggregate, which keeps that stage small. Hot customers are handled apart and stay spread over tasks. Results are unchanged and nothing is broadcast.
Effect: at 1 GB of input CPU 306 -> 258 s, shuffle 0.67 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 730 -> 616 s, shuffle 4.07 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.17 GB, longest task 13 -> 23 s, peak JVM execution memory of a task 906 -> 570 MB; with hot keys, at 1 GB of input CPU 377 -> 366 s, shuffle 0.89 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.32 GB, longest task 5 -> 12 s, peak JVM execution memory of a task 319 -> 168 MB.

@@ -1,12 +1,13 @@
-"""Looking back and ahead along each key's timeline: neighbouring values and as-of joins."""
+"""Looking back and ahead along each key's timeline: neighbouring values, positions and as-of joins."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcast.functions.columns import holds
+from spendcast.operators import ranking
 from spendcast.operators.ranges import RANGE, cut_into_ranges, with_opening_rows
 
 
@@ -15,11 +16,12 @@ class Timeline:
     """Rows ordered in time within each `key`.
 
     An ordinary key is one window partition, while the `hot` keys (see `skew.hot_keys`) are worked on by `ranges`. The
-    result is the same whichever keys are named hot.
+    result is the same whichever keys are named hot. `all_hot` names them all, which spares the scan for ordinary rows.
     """
 
     key: str
     hot: Sequence = ()
+    all_hot: bool = False
 
     def with_previous(self, rows: DataFrame, order: Sequence[str], name: str, value: Column) -> DataFrame:
         """Add `name`, the nearest non-null `value` among the key's earlier rows."""
@@ -29,6 +31,16 @@ class Timeline:
         """Add `name`, the nearest non-null `value` among the key's later rows."""
         return self._carry(rows, order, name, value, forward=False)
 
+    def with_positions(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Add `list_position`, counted from 1 in each key, and `group_size`. `order` must tell a key's rows apart."""
+        ordinary, hot = self._split(rows)
+        in_order = Window.partitionBy(self.key).orderBy(*order)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ordinary = ordinary.withColumns(
+            {"list_position": F.row_number().over(in_order).cast("bigint"), "group_size": F.count("*").over(whole)}
+        )
+        return ordinary if hot is None else ordinary.union(ranking.with_positions(hot, [self.key], order))
+
     def join_as_of(self, rows: DataFrame, row_time: str, versions: DataFrame, version_time: str) -> DataFrame:
         """Give each row the columns of its key's newest version at or before the row's time, or nulls.
 
@@ -45,16 +57,31 @@ class Timeline:
         carried = self.with_previous(merged, ["_time", "_is_row", "_hash"], "_found", F.col("_version"))
         return carried.where("_is_row").select(*rows.columns, "_found.*")
 
+    def in_one_shuffle(self, rows: DataFrame, steps: Callable[["Timeline", DataFrame], DataFrame]) -> DataFrame:
+        """The result of `steps(timeline, rows)`, whose aggregates and windows must all stay within a key.
+
+        Ordinary keys are gathered once, which then serves every step. Hot keys go through the steps apart from them,
+        so that they stay spread over tasks and do not cause the other rows to be shuffled again.
+        """
+        ordinary, hot = self._split(rows)
+        ordinary = steps(Timeline(self.key), ordinary.repartition(self.key))
+        return ordinary if hot is None else ordinary.union(steps(Timeline(self.key, all_hot=True), hot))
+
+    def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of hot keys if any are named."""
+        is_hot = F.lit(True) if self.all_hot else F.col(self.key).isin(list(self.hot))
+        return rows.where(~holds(is_hot)), rows.where(is_hot) if self.hot or self.all_hot else None
+
     def _carry(self, rows: DataFrame, order: Sequence[str], name: str, value: Column, forward: bool) -> DataFrame:
         direction, outermost = (F.asc, F.max_by) if forward else (F.desc, F.min_by)
         in_order = [direction(column) for column in order]
-        valued, is_hot = rows.withColumn("_value", value), F.col(self.key).isin(list(self.hot))
-        ordinary = valued.where(~holds(is_hot)).withColumn(name, _last_value([self.key], in_order)).drop("_value")
-        if not self.hot:
+        ordinary, hot = self._split(rows.withColumn("_value", value))
+        ordinary = ordinary.withColumn(name, _last_value([self.key], in_order)).drop("_value")
+        if hot is None:
             return ordinary
 
         part = [self.key, RANGE]
-        ranged = cut_into_ranges(valued.where(is_hot), [self.key, *order])
+        ranged = cut_into_ranges(hot, [self.key, *order])
         closing = outermost("_value", F.when(F.col("_value").isNotNull(), F.struct(*order)))
         openings = (
             ranged.groupBy(*part)

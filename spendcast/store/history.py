@@ -55,18 +55,7 @@ def validity_intervals(snapshots: DataFrame) -> DataFrame:
 
     `valid_to` is exclusive, and null for the period that still lasts.
     """
-    timeline, in_time = customer_timeline(snapshots), ["event_time"]
-    tracked = F.struct(*_TRACKED_FEATURES)
-    rows = timeline.with_previous(standing_snapshots(snapshots), in_time, "before", tracked)
-    changed_at = F.when(~tracked.eqNullSafe(F.col("before")), F.col("event_time"))
-    marked = rows.withColumn("changed_at", changed_at).drop("before")
-    ending = timeline.with_next(marked, in_time, "valid_to", F.col("changed_at"))
-    periods = ending.groupBy("customer_id", "valid_to").agg(
-        F.min("event_time").alias("valid_from"),
-        F.count("*").alias("snapshot_count"),
-        *(F.min_by(name, "event_time").alias(name) for name in ("write_id", *FEATURES)),
-    )
-    return periods.select("customer_id", "valid_from", "valid_to", "write_id", "snapshot_count", *FEATURES)
+    return customer_timeline(snapshots).in_one_shuffle(snapshots, _periods)
 
 
 def run_history_compaction(spark: SparkSession, *, snapshots: str, output: str) -> DataFrame:
@@ -88,3 +77,29 @@ def feature_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each customer's stored features did not change."""
     snapshots = table_path(data_dir, "feature_snapshots")
     return run_history_compaction(spark, snapshots=snapshots, output=new_run_folder(spark, "periods")).drop(*FEATURES)
+
+
+def _periods(timeline: Timeline, snapshots: DataFrame) -> DataFrame:
+    """Each period's first row, with its end and length read off the next one. Grouping would take more memory."""
+    in_time, tracked = ["event_time"], F.struct(*_TRACKED_FEATURES)
+    rows = timeline.with_positions(standing_snapshots(snapshots), in_time)
+    rows = timeline.with_previous(rows, in_time, "before", F.struct("event_time", tracked.alias("tracked")))
+    unchanged, position = tracked.eqNullSafe(F.col("before.tracked")), F.col("list_position")
+
+    # A row without a time sorts first and is only counted: its period takes the values of the next row in it, or nulls.
+    firsts = rows.where(~unchanged | F.col("before.event_time").isNull()).select(
+        "customer_id",
+        "event_time",
+        "group_size",
+        F.when(unchanged, position - 1).otherwise(position).alias("start"),
+        *(F.when(F.col("event_time").isNotNull(), F.col(name)).alias(name) for name in ("write_id", *FEATURES)),
+    )
+    periods = timeline.with_next(firsts, in_time, "next", F.struct("event_time", "start")).select(
+        "customer_id",
+        F.col("event_time").alias("valid_from"),
+        F.col("next.event_time").alias("valid_to"),
+        "write_id",
+        (F.coalesce("next.start", F.col("group_size") + 1) - F.col("start")).alias("snapshot_count"),
+        *FEATURES,
+    )
+    return periods.where(F.col("snapshot_count") > 0)

@@ -106,6 +106,17 @@ def test_a_timeline_gives_the_same_whichever_keys_are_hot(rows, hot):
     assert tuples(linked.select("id", "before", "after")) == tuples(rows.select("id", before, after))
 
 
+@pytest.mark.parametrize("hot", [[], [0], list(range(60))])
+def test_positions_on_a_timeline_equal_a_plain_window(rows, hot):
+    def placed(timeline, some):
+        return timeline.with_positions(some, ["time", "id"]).select("id", "list_position", "group_size")
+
+    timeline, key = Timeline("key", hot), Window.partitionBy("key")
+    expected = tuples(rows.select("id", F.row_number().over(key.orderBy("time", "id")), F.count("*").over(key)))
+    assert tuples(placed(timeline, rows)) == expected
+    assert tuples(timeline.in_one_shuffle(rows, placed)) == expected
+
+
 @pytest.mark.parametrize("hot", [[], [0]])
 def test_the_as_of_join_takes_the_newest_version_whole(rows, hot):
     probes = rows.select("id", "key", "time").dropna()
